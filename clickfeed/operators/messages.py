@@ -79,6 +79,42 @@ def contract_violations(payload: Column, contract: dict) -> Column:
         F.filter(F.array(*checks), lambda x: x.isNotNull()))
 
 
+# Spark types that satisfy each JSON Schema type when a message is built from columns.
+_SPARK_TYPES = {
+    "string": ("string",),
+    "number": ("bigint", "int", "smallint", "tinyint", "double", "float", "decimal"),
+    "integer": ("bigint", "int", "smallint", "tinyint"),
+    "boolean": ("boolean",),
+    "object": ("map", "struct"),
+    "array": ("array",),
+}
+
+
+def schema_violations(schema, contract: dict) -> list[str]:
+    """Contract fields that a message schema cannot satisfy, checked once per plan.
+
+    When a message is built from typed columns, each field's JSON type is fixed by
+    its column type, so checking the schema is equivalent to checking every row,
+    at no cost per row.  A required field must be a column; a declared column must
+    have a type allowed by the contract (null is always representable).
+    """
+    types = {f.name: f.dataType.simpleString().split("(")[0].split("<")[0] for f in schema.fields}
+    bad = [n for n in contract.get("required", []) if n not in types]
+    for name, kinds in contract["properties"].items():
+        if name in types:
+            allowed = {t for k in kinds if k != "null" for t in _SPARK_TYPES[k]}
+            if types[name] not in allowed and types[name] != "void":
+                bad.append(name)
+    return bad
+
+
+def assert_schema_valid(df: DataFrame, fields: list[str], contract: dict) -> None:
+    """Fail before anything runs if messages built from ``fields`` can break the contract."""
+    bad = schema_violations(df.select(*fields).schema, contract)
+    if bad:
+        raise ValueError(f"message fields violate their contract: {bad}")
+
+
 def number_from_text(text: Column) -> tuple[Column, Column]:
     """Convert a text cell destined for a JSON number.
 

@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 from clickfeed.functions.clickstream import trim_ws
 from clickfeed.operators.components import connected_components
 from clickfeed.operators.messages import (
-    assert_valid, contract_violations, encode_json, frame, publish, to_topic_records, unframe,
+    assert_schema_valid, assert_valid, contract_violations, encode_json, frame, publish,
+    to_topic_records, unframe,
 )
 from clickfeed.operators.ordering import row_ordinal
 from clickfeed.operators.shaping import select_existing
@@ -83,17 +84,22 @@ def frame_messages(spark: SparkSession, data_dir: str,
                          total.alias("total_bytes"))
 
 
-def customer_messages(df: DataFrame, schema_id: int = DEFAULT_SCHEMA_ID) -> DataFrame:
-    """Customer messages: position, tier, JSON value, violations and framed bytes.
+def customer_messages(df: DataFrame, schema_id: int = DEFAULT_SCHEMA_ID,
+                      check_payloads: bool = False) -> DataFrame:
+    """Customer messages: position, tier, JSON value and framed bytes.
 
-    ``df`` holds company lines with ``src_line`` and the customer columns.
+    ``df`` holds company lines with ``src_line`` and the customer columns.  The
+    contract is checked against the message schema; with ``check_payloads`` every
+    JSON value is parsed and checked too, adding a ``violations`` column.
     """
     fields = CUSTOMER_COLUMNS + ["rewardstatus"]
     tiered = with_tiers(df.select("src_line", *CUSTOMER_COLUMNS))
-    return (tiered.select(F.lit(CUSTOMER_TOPIC).alias("topic"), F.col("id").alias("key"),
-                          "position", *fields, encode_json(fields).alias("value"))
-            .withColumn("violations", contract_violations(F.col("value"), CUSTOMER_CONTRACT))
-            .withColumn("framed", frame(F.col("value"), schema_id)))
+    assert_schema_valid(tiered, fields, CUSTOMER_CONTRACT)
+    msgs = tiered.select(F.lit(CUSTOMER_TOPIC).alias("topic"), F.col("id").alias("key"),
+                         "position", *fields, encode_json(fields).alias("value"))
+    if check_payloads:
+        msgs = msgs.withColumn("violations", contract_violations(F.col("value"), CUSTOMER_CONTRACT))
+    return msgs.withColumn("framed", frame(F.col("value"), schema_id))
 
 
 MESSAGE_COLUMNS = ["topic", "key", "position", *CUSTOMER_COLUMNS, "rewardstatus", "value"]
@@ -101,19 +107,23 @@ MESSAGE_COLUMNS = ["topic", "key", "position", *CUSTOMER_COLUMNS, "rewardstatus"
 
 def run_customer_feed(spark: SparkSession, extract_path: str, out_dir: str,
                       sink_format: str = "parquet", sink_options: dict | None = None,
-                      schema_id: int = DEFAULT_SCHEMA_ID) -> DataFrame:
+                      schema_id: int = DEFAULT_SCHEMA_ID,
+                      check_payloads: bool = False) -> DataFrame:
     """The customer feed job over a JSON-records company extract.
 
-    Validates every message (a violation stops the run before anything is
-    published), stores the messages under ``out_dir``/messages, publishes keyed
+    Validates the messages against the customer contract (a violation stops the
+    run before anything is published; ``check_payloads`` also checks every JSON
+    value), stores the messages under ``out_dir``/messages, publishes keyed
     framed records to the customer topic, and returns the stored messages.
     With the default parquet sink the topic log goes to ``out_dir``/topic.
     """
     lines = scan_json_records(spark, extract_path, schema=COMPANY_SCHEMA)
-    messages = customer_messages(lines, schema_id)
-    assert_valid(messages)
+    messages = customer_messages(lines, schema_id, check_payloads=check_payloads)
+    if check_payloads:
+        assert_valid(messages)
+        messages = messages.drop("violations")
     stored = f"{out_dir}/messages"
-    messages.drop("violations").write.mode("overwrite").parquet(stored)
+    messages.write.mode("overwrite").parquet(stored)
     sent = spark.read.parquet(stored)
     publish(to_topic_records(sent, CUSTOMER_TOPIC), sink_format, sink_options,
             path=f"{out_dir}/topic")

@@ -47,18 +47,19 @@ def crawl_time(text) -> Column:
     return F.try_to_timestamp(F.col(text), F.lit("yyyy-MM-dd HH:mm:ss Z"))
 
 
-# Latest crawl first: greatest crawl time, then greatest sale price (null loses).
-LATEST_ORDER = [crawl_time("crawl_timestamp"), F.col("sale_price")]
+def latest_order() -> list[Column]:
+    """Latest crawl first: greatest crawl time, then greatest sale price (null loses)."""
+    return [crawl_time("crawl_timestamp"), F.col("sale_price")]
 
 
 def latest_listings(df: DataFrame) -> DataFrame:
     """The latest crawl of each listing (all columns)."""
-    return latest_by_key(df, "uniq_id", LATEST_ORDER)
+    return latest_by_key(df, "uniq_id", latest_order())
 
 
 def upsert_listings(spark: SparkSession, table_path: str, crawls: DataFrame) -> str:
     """Merge crawls into the keyed listing table; the later crawl wins."""
-    return merge_latest(spark, table_path, crawls, "uniq_id", LATEST_ORDER)
+    return merge_latest(spark, table_path, crawls, "uniq_id", latest_order())
 
 
 def listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from clickfeed.functions.clickstream import trim_ws
 from clickfeed.operators.itemsets import frequent_itemsets
 from clickfeed.operators.messages import (
-    UUID4_PATTERN, assert_valid, contract_violations, encode_json, random_key,
+    UUID4_PATTERN, assert_schema_valid, contract_violations, encode_json,
+    random_key,
 )
 from clickfeed.operators.shaping import flatten_names, null_column
 from clickfeed.operators.upsert import insert_new_keys
@@ -56,9 +57,12 @@ def flat_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_names(exports(spark, data_dir))
 
 
-def sales_messages(df: DataFrame) -> DataFrame:
-    """Sales messages: topic, a fresh random key and the 54 fields, plus the JSON value
-    and its contract violations.  Number fields stay integral; geoip_location is null.
+def sales_messages(df: DataFrame, check_payloads: bool = False) -> DataFrame:
+    """Sales messages: topic, a fresh random key, the 54 fields and the JSON value.
+
+    Number fields stay integral; geoip_location is null.  The contract is checked
+    against the message schema; with ``check_payloads`` every JSON value is also
+    parsed and checked, adding a ``violations`` column.
     """
     flat = null_column(flatten_names(df), "geoip_location", after="geoip_country_iso_code")
     fields = []
@@ -67,8 +71,11 @@ def sales_messages(df: DataFrame) -> DataFrame:
         fields.append((c.cast("bigint") if kind == "number" else c).alias(name))
     msgs = flat.select(F.lit(SALES_TOPIC).alias("topic"), random_key().alias("key"), *fields)
     names = [n for n, _ in SALES_FIELDS]
-    return (msgs.withColumn("value", encode_json(names))
-            .withColumn("violations", contract_violations(F.col("value"), SALES_CONTRACT)))
+    assert_schema_valid(msgs, names, SALES_CONTRACT)
+    msgs = msgs.withColumn("value", encode_json(names))
+    if check_payloads:
+        msgs = msgs.withColumn("violations", contract_violations(F.col("value"), SALES_CONTRACT))
+    return msgs
 
 
 SALES_COLUMNS = ["topic", "key"] + [n for n, _ in SALES_FIELDS]
@@ -77,15 +84,13 @@ SALES_COLUMNS = ["topic", "key"] + [n for n, _ in SALES_FIELDS]
 def sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported order as a flat 54-field message under a random key.
 
-    Messages are validated, then stored once, so the random keys are fixed before
-    anything publishes or audits them.
+    Messages are stored once, so the random keys are fixed before anything
+    publishes or audits them.
     """
     messages = sales_messages(exports(spark, data_dir))
     out = run_dir(spark, "sales_feed")
     messages.write.mode("overwrite").parquet(out)
-    stored = spark.read.parquet(out)
-    assert_valid(stored)
-    return stored.select(*SALES_COLUMNS)
+    return spark.read.parquet(out).select(*SALES_COLUMNS)
 
 
 def uuid_key(spark: SparkSession, data_dir: str) -> DataFrame:

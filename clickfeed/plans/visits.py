@@ -6,6 +6,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickfeed.functions.clickstream import (
     CART_ADD, CHECKOUT, PRODUCT_VIEW, PURCHASE, event_codes, event_seconds, holds_code,
@@ -138,7 +139,7 @@ def co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("p.product_a", "p.product_b").agg(F.count(F.lit(1)).alias("hits")))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_term(raw: pd.Series) -> pd.Series:
     """Decode a query value: '+' to space, %XX as UTF-8 (invalid escapes kept),
     then trim, lower-case and collapse inner white space."""
