@@ -46,17 +46,33 @@ def event_codes(event_list) -> Column:
     return F.transform(split_list(event_list), event_code)
 
 
+def _code_pattern(code: int) -> str:
+    """Regex matching one comma-separated token that, trimmed, is the integer ``code``.
+
+    ``\\s`` is exactly the trimmed white space; '+' and leading zeros are allowed as in
+    an integer literal.  Matching stays in the JVM with whole-stage code generation.
+    """
+    if code <= 0:
+        raise ValueError("event codes are positive")
+    return rf"(?<=^|,)\s*\+?0*{code}\s*(?=,|$)"
+
+
 def holds_code(event_list, code: int) -> Column:
     """True when some token of the event list is the integer ``code``.
 
     Null lists give false, so the result can be used directly as a filter or flag.
     """
-    return F.coalesce(F.array_contains(event_codes(event_list), F.lit(code)), F.lit(False))
+    return F.coalesce(_col(event_list).rlike(_code_pattern(code)), F.lit(False))
+
+
+def code_count(event_list, code: int) -> Column:
+    """How many tokens of the event list are the integer ``code`` (null for a null list)."""
+    return F.regexp_count(_col(event_list), F.lit(_code_pattern(code)))
 
 
 def purchase_tokens(event_list) -> Column:
     """One element per token equal to the purchase code; '1,1' gives two."""
-    return F.filter(event_codes(event_list), lambda c: c == PURCHASE)
+    return F.array_repeat(F.lit(PURCHASE), code_count(event_list, PURCHASE))
 
 
 def field(item, index: int, sep: str = ";") -> Column:

@@ -53,9 +53,12 @@ def tier(position) -> F.Column:
     return (F.when(p % 3 == 0, "Gold").when(p % 5 == 0, "Platinum").otherwise("Silver"))
 
 
-def with_tiers(df: DataFrame, order_col: str = "src_line") -> DataFrame:
-    """Add the gap-free file position (by ``order_col``) and the reward tier."""
-    return row_ordinal(df, [order_col], "position").withColumn("rewardstatus", tier("position"))
+def with_tiers(df: DataFrame, order_col: str = "src_line", offset: int = 0) -> DataFrame:
+    """Add the gap-free file position (by ``order_col``, from ``offset``) and the tier."""
+    positioned = row_ordinal(df, [order_col], "position")
+    if offset:
+        positioned = positioned.withColumn("position", F.col("position") + F.lit(offset))
+    return positioned.withColumn("rewardstatus", tier("position"))
 
 
 def reward_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,15 +88,16 @@ def frame_messages(spark: SparkSession, data_dir: str,
 
 
 def customer_messages(df: DataFrame, schema_id: int = DEFAULT_SCHEMA_ID,
-                      check_payloads: bool = False) -> DataFrame:
+                      check_payloads: bool = False, offset: int = 0) -> DataFrame:
     """Customer messages: position, tier, JSON value and framed bytes.
 
-    ``df`` holds company lines with ``src_line`` and the customer columns.  The
+    ``df`` holds company lines with ``src_line`` and the customer columns; positions
+    start at ``offset`` (the number of lines published before).  The
     contract is checked against the message schema; with ``check_payloads`` every
     JSON value is parsed and checked too, adding a ``violations`` column.
     """
     fields = CUSTOMER_COLUMNS + ["rewardstatus"]
-    tiered = with_tiers(df.select("src_line", *CUSTOMER_COLUMNS))
+    tiered = with_tiers(df.select("src_line", *CUSTOMER_COLUMNS), offset=offset)
     assert_schema_valid(tiered, fields, CUSTOMER_CONTRACT)
     msgs = tiered.select(F.lit(CUSTOMER_TOPIC).alias("topic"), F.col("id").alias("key"),
                          "position", *fields, encode_json(fields).alias("value"))

@@ -67,3 +67,10 @@ def ship_with_tasks(module_name: str) -> None:
     executors that do not have the package installed.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach (HDFS, S3, local)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
