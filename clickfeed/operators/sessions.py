@@ -2,9 +2,14 @@
 
 A plain window over each visitor would put a crawler's whole history into one task.
 Here each visitor's hits are cut into time buckets; gaps are found inside a bucket
-with a window, and buckets are stitched together through a small per-bucket summary
-(one row per visitor and bucket).  The visit numbers are exactly those of a single
-ordered pass over each visitor's hits.
+with a window, and buckets are stitched together through small per-bucket rows.
+The visit numbers are exactly those of a single ordered pass over each visitor's
+hits.
+
+``summarize_visits`` is the cheaper form for visit-level results: hits are reduced
+to visit fragments (the part of a visit inside one bucket) in the same stage as the
+bucket window, and only fragments are stitched, so the hits are read and shuffled
+once.  ``assign_visits`` labels every hit, for jobs that need hit-level detail.
 """
 
 from __future__ import annotations
@@ -47,3 +52,32 @@ def assign_visits(hits: DataFrame, visitor_cols=("ip", "user_agent"), t: str = "
             .withColumn(name, (F.col("_visits_before") + F.col("_opens")
                                + F.col("_breaks_upto")).cast("int"))
             .drop("_bucket", "_break", "_breaks_upto", "_opens", "_visits_before"))
+
+
+def summarize_visits(hits: DataFrame, aggs: list, merges: list, visitor_cols=("ip", "user_agent"),
+                     t: str = "t", tiebreak: str = "hit_id", gap: int = VISIT_GAP_SECONDS,
+                     bucket_seconds: int = 3600) -> DataFrame:
+    """One row per visit: ``_visitor``, ``visit_no``, ``start_t``, ``end_t`` and merged aggregates.
+
+    ``aggs`` are aggregate Columns over hits, computed per fragment; ``merges`` are
+    aggregate Columns over those fragment columns (for example ``F.sum("hits")`` for
+    a count, ``F.min`` for a first value), computed per visit.  Both must be
+    decomposable (sum, min, max, count).
+    """
+    v = (hits.withColumn("_visitor", F.struct(*visitor_cols))
+         .withColumn("_bucket", F.floor(F.col(t) / bucket_seconds)))
+    w = Window.partitionBy("_visitor", "_bucket").orderBy(t, tiebreak)
+    v = v.withColumn("_break", F.coalesce(
+        (F.col(t) - F.lag(t).over(w) > gap).cast("int"), F.lit(0)))
+    v = v.withColumn("_frag", F.sum("_break").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    frags = v.groupBy("_visitor", "_bucket", "_frag").agg(
+        F.min(t).alias("_frag_first"), F.max(t).alias("_frag_last"), *aggs)
+    wf = Window.partitionBy("_visitor").orderBy("_bucket", "_frag")
+    frags = (frags.withColumn("_prev_last", F.lag("_frag_last").over(wf))
+             .withColumn("_opens", (F.col("_prev_last").isNull()
+                                    | (F.col("_frag_first") - F.col("_prev_last") > gap)).cast("int"))
+             .withColumn("visit_no", F.sum("_opens").over(
+                 wf.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")))
+    return frags.groupBy("_visitor", "visit_no").agg(
+        F.min("_frag_first").alias("start_t"), F.max("_frag_last").alias("end_t"), *merges)

@@ -13,7 +13,7 @@ from clickfeed.functions.clickstream import (
 )
 from clickfeed.operators.ordering import prior_max
 from clickfeed.operators.sketches import misra_gries
-from clickfeed.session import run_dir
+from clickfeed.session import cut_lineage, run_dir
 from clickfeed.sources.files import read_hits
 
 PURCHASE_COLUMNS = ["events_types", "product_attributes", "Total_Revenue", "search1", "domain_name"]
@@ -142,6 +142,8 @@ def bot_traffic_share(spark: SparkSession, data_dir: str, min_share: float = 0.0
               .agg(F.count(F.lit(1)).alias("hits"),
                    F.count(F.when(holds_code("event_list", PURCHASE), 1)).alias("purchase_hits"),
                    F.countDistinct("user_agent").alias("agents")))
+    # Materialized once (one row per address), so the total and the report share it.
+    per_ip = cut_lineage(per_ip)
     total = per_ip.agg(F.sum("hits")).scalar()
     return (per_ip.where(F.col("ip").isNotNull() & (F.col("hits") > total * min_share))
             .select("ip", "hits", (F.col("hits") / total).cast("double").alias("share"),
@@ -228,8 +230,11 @@ def late_hit_report(spark: SparkSession, data_dir: str, max_lag_s: int = 3600) -
     """
     from clickfeed.functions.clickstream import event_seconds
     hits = unique_hits(hit_table(spark, data_dir), ["hit_time_gmt"])
-    timed = (hits.select("hit_id", event_seconds("hit_time_gmt").alias("t"))
-             .where(F.col("t").isNotNull()))
+    # The narrow deduplicated (hit_id, t) table is materialized once: the range
+    # bounds and both halves of the running maximum read it instead of
+    # deduplicating the log again.
+    timed = cut_lineage(hits.select("hit_id", event_seconds("hit_time_gmt").alias("t"))
+                        .where(F.col("t").isNotNull()))
     with_prior = prior_max(timed, "hit_id", "t")
     late = with_prior.where(F.col("prior_max") - F.col("t") > max_lag_s)
     return late.select("hit_id", F.timestamp_seconds("t").alias("event_time"),

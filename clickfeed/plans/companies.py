@@ -14,7 +14,7 @@ from clickfeed.operators.messages import (
     to_topic_records, unframe,
 )
 from clickfeed.operators.ordering import row_ordinal
-from clickfeed.operators.shaping import select_existing
+from clickfeed.operators.shaping import head_rows, select_existing
 from clickfeed.operators.upsert import merge_latest, read_versioned
 from clickfeed.schemas import (
     COMPANY_SCHEMA, CUSTOMER_COLUMNS, CUSTOMER_CONTRACT, CUSTOMER_TOPIC, DEFAULT_SCHEMA_ID,
@@ -112,9 +112,12 @@ MESSAGE_COLUMNS = ["topic", "key", "position", *CUSTOMER_COLUMNS, "rewardstatus"
 def run_customer_feed(spark: SparkSession, extract_path: str, out_dir: str,
                       sink_format: str = "parquet", sink_options: dict | None = None,
                       schema_id: int = DEFAULT_SCHEMA_ID,
-                      check_payloads: bool = False) -> DataFrame:
+                      check_payloads: bool = False, limit: int | None = None) -> DataFrame:
     """The customer feed job over a JSON-records company extract.
 
+    ``limit`` publishes only the first lines by src_line (a trial run); by default
+    every line is published.
+
     Validates the messages against the customer contract (a violation stops the
     run before anything is published; ``check_payloads`` also checks every JSON
     value), stores the messages under ``out_dir``/messages, publishes keyed
@@ -122,6 +125,8 @@ def run_customer_feed(spark: SparkSession, extract_path: str, out_dir: str,
     With the default parquet sink the topic log goes to ``out_dir``/topic.
     """
     lines = scan_json_records(spark, extract_path, schema=COMPANY_SCHEMA)
+    if limit is not None:
+        lines = head_rows(lines, ["src_line"], limit)
     messages = customer_messages(lines, schema_id, check_payloads=check_payloads)
     if check_payloads:
         assert_valid(messages)

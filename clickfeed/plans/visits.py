@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickfeed.functions.clickstream import (
-    CART_ADD, CHECKOUT, PRODUCT_VIEW, PURCHASE, event_codes, event_seconds, holds_code,
+    CART_ADD, CHECKOUT, PRODUCT_VIEW, PURCHASE, event_seconds, holds_code,
     product_name, referrer_domain, search_keyword, split_list,
 )
-from clickfeed.operators.sessions import assign_visits
+from clickfeed.operators.sessions import assign_visits, summarize_visits
 from clickfeed.plans.clickstream import hit_table, unique_hits
 from clickfeed.session import ship_with_tasks
 
@@ -30,7 +30,7 @@ def timed_hits(hits: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def visit_hits(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
-    """Distinct timed hits with their visit number."""
+    """Distinct timed hits with their visit number (hit-level detail)."""
     return assign_visits(timed_hits(hit_table(spark, data_dir), cols))
 
 
@@ -38,43 +38,43 @@ def _visitor_out():
     return [F.col("_visitor.ip").alias("ip"), F.col("_visitor.user_agent").alias("user_agent")]
 
 
+def _purchase_count():
+    return F.count(F.when(holds_code("event_list", PURCHASE), 1)).alias("purchase_hits")
+
+
 def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per visit: bounds, hit count and purchase hits."""
-    hits = visit_hits(spark, data_dir, ["event_list"])
-    visits = (hits.groupBy("_visitor", "visit_no")
-              .agg(F.min("t").alias("_start"), F.max("t").alias("_end"),
-                   F.count(F.lit(1)).alias("hits"),
-                   F.count(F.when(holds_code("event_list", PURCHASE), 1)).alias("purchase_hits")))
+    hits = timed_hits(hit_table(spark, data_dir), ["event_list"])
+    visits = summarize_visits(
+        hits, [F.count(F.lit(1)).alias("hits"), _purchase_count()],
+        [F.sum("hits").alias("hits"), F.sum("purchase_hits").alias("purchase_hits")])
     return visits.select(*_visitor_out(), "visit_no",
-                         F.timestamp_seconds("_start").alias("visit_start"),
-                         F.timestamp_seconds("_end").alias("visit_end"),
-                         "hits", "purchase_hits")
+                         F.timestamp_seconds("start_t").alias("visit_start"),
+                         F.timestamp_seconds("end_t").alias("visit_end"),
+                         F.col("hits").cast("bigint"), F.col("purchase_hits").cast("bigint"))
 
 
 def first_touch_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each buying visit to the first outside referrer of the visit."""
-    hits = visit_hits(spark, data_dir, ["event_list", "referrer"])
+    hits = timed_hits(hit_table(spark, data_dir), ["event_list", "referrer"])
     domain = referrer_domain("referrer")
     outside = F.col("referrer").isNotNull() & domain.isNotNull() & (domain != OWN_DOMAIN)
     first = F.min(F.when(outside, F.struct(
         F.col("t"), F.col("hit_id"), domain.alias("d"),
-        search_keyword("referrer").alias("s"))))
-    visits = (hits.groupBy("_visitor", "visit_no")
-              .agg(F.count(F.when(holds_code("event_list", PURCHASE), 1)).alias("purchase_hits"),
-                   first.alias("_first"))
-              .where(F.col("purchase_hits") > 0))
-    return visits.select(*_visitor_out(), "visit_no",
-                         F.col("_first.d").alias("first_domain"),
-                         F.col("_first.s").alias("first_search1"), "purchase_hits")
+        search_keyword("referrer").alias("s")))).alias("touch")
+    visits = summarize_visits(
+        hits, [_purchase_count(), first],
+        [F.sum("purchase_hits").alias("purchase_hits"), F.min("touch").alias("touch")])
+    return visits.where(F.col("purchase_hits") > 0).select(
+        *_visitor_out(), "visit_no", F.col("touch.d").alias("first_domain"),
+        F.col("touch.s").alias("first_search1"), F.col("purchase_hits").cast("bigint"))
 
 
 def _visit_flags(spark: SparkSession, data_dir: str, codes: dict[str, int]) -> DataFrame:
-    hits = visit_hits(spark, data_dir, ["event_list"]).withColumn(
-        "_codes", event_codes("event_list"))
-    return hits.groupBy("_visitor", "visit_no").agg(
-        F.min("t").alias("_start"),
-        *[F.max(F.coalesce(F.array_contains("_codes", F.lit(c)), F.lit(False))).alias(n)
-          for n, c in codes.items()])
+    hits = timed_hits(hit_table(spark, data_dir), ["event_list"])
+    return summarize_visits(
+        hits, [F.max(holds_code("event_list", c)).alias(n) for n, c in codes.items()],
+        [F.max(n).alias(n) for n in codes]).withColumnRenamed("start_t", "_start")
 
 
 # Shopping steps in funnel order, with the event code that marks each step.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickfeed.operators.components import connected_components
 from clickfeed.operators.itemsets import frequent_itemsets
-from clickfeed.operators.sessions import assign_visits
+from clickfeed.operators.sessions import assign_visits, summarize_visits
 from clickfeed.operators.sketches import misra_gries
 from clickfeed.operators.upsert import insert_new_keys, merge_latest, read_versioned
 
@@ -43,6 +43,23 @@ def test_visits_match_single_pass(spark):
         assert got == expected
 
 
+def test_visit_summaries_match_single_pass(spark):
+    rng = random.Random(8)
+    rows, t = [], 2_000_000
+    for i in range(600):
+        t += rng.choice([0, 30, 1799, 1800, 1801, 7000])
+        rows.append((i, rng.choice(["a", None]), rng.choice(["x", "y"]), t + rng.choice([0, -900])))
+    df = spark.createDataFrame(rows, "hit_id long, ip string, user_agent string, t long")
+    labels = brute_visits(rows)
+    expected = Counter()
+    for hit_id, ip, ua, _ in rows:
+        expected[(ip, ua, labels[hit_id])] += 1
+    for bucket in (300, 3600):
+        got = summarize_visits(df, [F.count(F.lit(1)).alias("n")], [F.sum("n").alias("n")],
+                               bucket_seconds=bucket).collect()
+        assert {(r._visitor.ip, r._visitor.user_agent, r.visit_no): r.n for r in got} == dict(expected)
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(9)
     nodes = [f"n{i:03d}" for i in range(120)]
