@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickfeed.session import cut_lineage
+
 # Broadcast the frequent-item list only below this many items; beyond it, use a
 # shuffle join.
 BROADCAST_ITEMS = 200_000
@@ -41,6 +43,9 @@ def frequent_itemsets(baskets: DataFrame, basket: str, items: str,
     ``baskets`` has one row per basket with an array column of items.  Returns
     ``items`` (sorted array), ``size`` and ``baskets``.
     """
+    # The baskets are read three times (count, singles, trimmed baskets); materialize
+    # them once so the work that built them (a dedup shuffle, say) is not repeated.
+    baskets = cut_lineage(baskets.select(basket, items))
     n_baskets = baskets.count()
     threshold = max(1, math.ceil(min_support * n_baskets))
     pairs = baskets.select(basket, F.explode(F.array_distinct(items)).alias("item"))
