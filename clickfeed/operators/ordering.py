@@ -15,10 +15,17 @@ from pyspark.sql import functions as F
 _CHUNK = "_chunk"
 
 
+# Upper bound on the number of ranges.  It keeps the quantile sketch small (its
+# relative error is 1 / (4 * chunks)) while each range stays a fraction of the data
+# that one task sorts with spilling.
+MAX_CHUNKS = 20_000
+
+
 def default_chunks(df: DataFrame) -> int:
-    """Number of chunks: at least the cluster's parallelism and the input's partitions."""
+    """Number of chunks: the cluster's parallelism or the input's partitions, capped."""
     spark = df.sparkSession
-    return max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions(), 1)
+    wanted = max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions(), 1)
+    return min(wanted, MAX_CHUNKS)
 
 
 def range_chunks(df: DataFrame, order_col: str, n_chunks: int | None = None) -> DataFrame:

@@ -97,6 +97,21 @@ def revenue_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     return _revenue_by(hit_table(spark, data_dir), "search1")
 
 
+def revenue_by_domain_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase rows and revenue per site-local day and referring domain.
+
+    Each hit counts once; the day is the date of date_time (null when the time is
+    missing or invalid, kept as its own group).
+    """
+    buying = unique_hits(hit_table(spark, data_dir),
+                         ["date_time", "event_list", "product_list", "referrer"],
+                         where=holds_code("event_list", PURCHASE))
+    rows = purchase_rows(buying, keep=("date_time",))
+    return (rows.groupBy(local_day("date_time").alias("day"), "domain_name")
+            .agg(F.count(F.lit(1)).alias("purchase_rows"),
+                 F.sum(revenue_amount("Total_Revenue")).cast("decimal(20,2)").alias("revenue")))
+
+
 def top_search_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` keywords behind the most purchase rows, ranked 1..n.
 

@@ -102,6 +102,19 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("rate", (F.col("abandoned") / F.col("cart_visits")).cast("double")))
 
 
+def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors who bought in more than one visit: visits, buying visits, purchase hits."""
+    hits = timed_hits(hit_table(spark, data_dir), ["event_list"])
+    visits = summarize_visits(hits, [_purchase_count()],
+                              [F.sum("purchase_hits").alias("purchase_hits")])
+    per_visitor = (visits.groupBy("_visitor")
+                   .agg(F.count(F.lit(1)).alias("visits"),
+                        F.count(F.when(F.col("purchase_hits") > 0, 1)).alias("buying_visits"),
+                        F.sum("purchase_hits").cast("bigint").alias("purchase_hits")))
+    return per_visitor.where(F.col("buying_visits") > 1).select(
+        *_visitor_out(), "visits", "buying_visits", "purchase_hits")
+
+
 def _hit_products(spark: SparkSession, data_dir: str, where) -> DataFrame:
     """(hit_id, event_list, product name) once per distinct name listed by a hit."""
     hits = unique_hits(hit_table(spark, data_dir), ["event_list", "product_list"], where=where)

@@ -18,6 +18,7 @@ QUERIES = {
     "hit_quarantine": clickstream.hit_quarantine,
     "revenue_by_domain": clickstream.revenue_by_domain,
     "revenue_by_keyword": clickstream.revenue_by_keyword,
+    "revenue_by_domain_daily": clickstream.revenue_by_domain_daily,
     "top_search_keywords": clickstream.top_search_keywords,
     "purchases_by_country": clickstream.purchases_by_country,
     "daily_purchase_hits": clickstream.daily_purchase_hits,
@@ -27,6 +28,7 @@ QUERIES = {
     "first_touch_referrals": visits.first_touch_referrals,
     "conversion_funnel": visits.conversion_funnel,
     "cart_abandonment": visits.cart_abandonment,
+    "repeat_buyers": visits.repeat_buyers,
     "product_conversion": visits.product_conversion,
     "co_purchase_pairs": visits.co_purchase_pairs,
     "customer_extract": companies.customer_extract,
