@@ -51,13 +51,17 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the shared checkpoint folder and cut its lineage.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a parquet table in the shared folder and read it back.
 
-    Reliable checkpoints survive executor loss, unlike local checkpoints.
+    The result has no lineage to recompute: lost executors re-read the files rather
+    than re-running the plan.  Unlike an RDD checkpoint, the plan runs only once, and
+    later reads get column pruning and filter pushdown.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ship_with_tasks(module_name: str) -> None:
