@@ -1,7 +1,7 @@
 """Command line: ``python -m clickfeed HIT_PATH [OUTPUT]``.
 
 Extracts one row per purchased product from a hit file (headered TSV) or a parquet
-hit table.  With OUTPUT the rows are written there as parquet; without it every
+hit table.  With OUTPUT (a new folder) the rows are written there as parquet; without it every
 row is printed as tab-separated text, streamed one partition at a time.
 """
 
@@ -22,7 +22,7 @@ def main(argv: list[str]) -> int:
     try:
         rows = extract_purchases(spark, argv[0])
         if len(argv) == 2:
-            rows.write.mode("overwrite").parquet(argv[1])
+            rows.write.parquet(argv[1])
         else:
             print("\t".join(rows.columns))
             for r in rows.toLocalIterator():

@@ -13,39 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfeed.operators.shaping import latest_by_key
-
-_PREFIX = "version="
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Complete versions (those with a _SUCCESS marker), oldest first."""
-    fs, root, jvm = _fs(spark, table_path)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(_PREFIX) and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[len(_PREFIX):]))
-    return sorted(found)
-
+from clickfeed.sources import versions
 
 def current_version(spark: SparkSession, table_path: str) -> str | None:
     """Folder of the newest complete version of a versioned table, or None."""
-    versions = _versions(spark, table_path)
-    return f"{table_path}/{_PREFIX}{versions[-1]:08d}" if versions else None
+    return versions.current(spark, table_path)
 
 
 def read_versioned(spark: SparkSession, table_path: str) -> DataFrame:
     """Read the newest complete version of a versioned table."""
-    path = current_version(spark, table_path)
+    path = versions.current(spark, table_path)
     if path is None:
         raise FileNotFoundError(f"no complete version under {table_path}")
     return spark.read.parquet(path)
@@ -58,14 +35,12 @@ def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame, key:
     Re-merging rows already merged changes nothing, and merging portions in order
     gives the same table as one pass.  Returns the folder of the new version.
     """
-    versions = _versions(spark, table_path)
+    current = versions.current(spark, table_path)
     combined = updates
-    if versions:
-        current = spark.read.parquet(f"{table_path}/{_PREFIX}{versions[-1]:08d}")
-        combined = current.select(*updates.columns).unionByName(updates)
-    merged = latest_by_key(combined, key, order)
-    target = f"{table_path}/{_PREFIX}{(versions[-1] + 1 if versions else 1):08d}"
-    merged.write.mode("overwrite").parquet(target)
+    if current is not None:
+        combined = spark.read.parquet(current).select(*updates.columns).unionByName(updates)
+    target = versions.next_path(spark, table_path)
+    latest_by_key(combined, key, order).write.parquet(target)
     return target
 
 
@@ -76,14 +51,14 @@ def insert_new_keys(spark: SparkSession, table_path: str, updates: DataFrame, ke
     rows already merged inserts nothing.
     """
     fresh = updates.dropDuplicates([key])
-    fs, root, _ = _fs(spark, table_path)
-    if fs.exists(root):
+    present = versions.exists(spark, table_path)
+    if present:
         existing = spark.read.parquet(table_path).select(key)
         fresh = fresh.join(existing, key, "left_anti")
     fresh = fresh.select(*updates.columns).cache()
     try:
         added = fresh.count()
-        if added or not fs.exists(root):
+        if added or not present:
             fresh.write.mode("append").parquet(table_path)
     finally:
         fresh.unpersist()

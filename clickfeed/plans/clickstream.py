@@ -226,7 +226,7 @@ def write_quarantine(hits: DataFrame, out_dir: str) -> tuple[str, str]:
     """
     tagged = quarantine_reasons(hits).withColumn(
         "table", F.when(F.size("reasons") > 0, "quarantine").otherwise("clean"))
-    tagged.write.mode("overwrite").partitionBy("table").parquet(out_dir)
+    tagged.write.partitionBy("table").parquet(out_dir)
     return f"{out_dir}/table=clean", f"{out_dir}/table=quarantine"
 
 

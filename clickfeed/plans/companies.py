@@ -20,7 +20,7 @@ from clickfeed.schemas import (
     COMPANY_SCHEMA, CUSTOMER_COLUMNS, CUSTOMER_CONTRACT, CUSTOMER_TOPIC, DEFAULT_SCHEMA_ID,
 )
 from clickfeed.session import run_dir, table
-from clickfeed.sources.files import scan_json_records, write_json_records
+from clickfeed.sources.files import read_json_records, replace_json_records, scan_json_records
 
 CUSTOMER_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CUSTOMER_COLUMNS])
 
@@ -35,16 +35,19 @@ def customer_columns(df: DataFrame) -> DataFrame:
     return select_existing(df, CUSTOMER_COLUMNS)
 
 
-def write_customer_extract(df: DataFrame, path: str) -> None:
-    """Write the six customer columns as JSON records, replacing earlier output."""
-    write_json_records(customer_columns(df), path)
+def write_customer_extract(df: DataFrame, path: str) -> str:
+    """Write the six customer columns as JSON records, replacing earlier output.
+
+    Returns the folder of the new version (see ``replace_json_records``).
+    """
+    return replace_json_records(customer_columns(df), path)
 
 
 def customer_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the company extract to the customer columns, write JSON, read it back."""
     out = run_dir(spark, "customer_extract")
     write_customer_extract(companies(spark, data_dir), out)
-    return scan_json_records(spark, out, schema=CUSTOMER_SCHEMA)
+    return read_json_records(spark, out, schema=CUSTOMER_SCHEMA)
 
 
 def tier(position) -> F.Column:
@@ -132,7 +135,7 @@ def run_customer_feed(spark: SparkSession, extract_path: str, out_dir: str,
         assert_valid(messages)
         messages = messages.drop("violations")
     stored = f"{out_dir}/messages"
-    messages.write.mode("overwrite").parquet(stored)
+    messages.write.parquet(stored)
     sent = spark.read.parquet(stored)
     publish(to_topic_records(sent, CUSTOMER_TOPIC), sink_format, sink_options,
             path=f"{out_dir}/topic")

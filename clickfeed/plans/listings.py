@@ -11,7 +11,7 @@ from clickfeed.functions.clickstream import trim_ws
 from clickfeed.operators.shaping import distinct_rows, latest_by_key
 from clickfeed.operators.upsert import merge_latest, read_versioned
 from clickfeed.session import run_dir, table
-from clickfeed.sources.files import scan_json_records, write_json_records
+from clickfeed.sources.files import read_json_records, replace_json_records
 
 # Catalogue column names for the listing columns.
 CATALOG_NAMES = {"uniq_id": "ProdID", "product_name": "ProdName", "list_price": "Price",
@@ -35,11 +35,16 @@ def catalog_rows(df: DataFrame) -> DataFrame:
     return distinct_rows(renamed, list(CATALOG_NAMES.values()))
 
 
+def write_catalog(df: DataFrame, path: str) -> str:
+    """Write catalogue rows as JSON records, replacing earlier output (a new version)."""
+    return replace_json_records(df, path)
+
+
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the product catalogue as JSON records (replacing earlier output), read back."""
+    """Write the product catalogue as JSON records and read it back."""
     out = run_dir(spark, "product_catalog")
-    write_json_records(catalog_rows(listings(spark, data_dir)), out)
-    return scan_json_records(spark, out, schema=CATALOG_SCHEMA)
+    write_catalog(catalog_rows(listings(spark, data_dir)), out)
+    return read_json_records(spark, out, schema=CATALOG_SCHEMA)
 
 
 def crawl_time(text) -> Column:

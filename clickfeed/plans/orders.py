@@ -89,7 +89,7 @@ def sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     messages = sales_messages(exports(spark, data_dir))
     out = run_dir(spark, "sales_feed")
-    messages.write.mode("overwrite").parquet(out)
+    messages.write.parquet(out)
     return spark.read.parquet(out).select(*SALES_COLUMNS)
 
 

@@ -75,6 +75,5 @@ def ship_with_tasks(module_name: str) -> None:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Spark can reach (HDFS, S3, local)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    from clickfeed.sources import versions
+    return versions.exists(spark, path)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfeed.schemas import HIT_COLUMNS, HIT_SCHEMA
+from clickfeed.sources import versions
 
 # Options shared by the delimited writers and readers: quote with '"', escape a
 # quote by doubling it, never trim, and write an empty string as an empty cell.
@@ -62,7 +63,7 @@ def read_hits(spark: SparkSession, path: str) -> DataFrame:
     return scan_tsv(spark, path)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Write a headered delimited text folder that reads back unchanged.
 
     Values are quoted as needed, quotes doubled, white space kept and nulls written
@@ -101,9 +102,23 @@ def scan_json_records(spark: SparkSession, path: str, schema=None,
     return reader.json(path)
 
 
-def write_json_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a folder of JSON Lines records, writing null fields explicitly.
+def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of JSON Lines records, writing null fields explicitly."""
+    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+
+
+def replace_json_records(df: DataFrame, path: str) -> str:
+    """Replace the JSON records published at ``path`` by ``df``.
 
-    The default mode replaces any earlier output at ``path``.
+    The records go to the next version folder under ``path``; earlier versions are
+    left in place and no longer read.  Returns the new version's folder.
     """
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    target = versions.next_path(df.sparkSession, path)
+    write_json_records(df, target)
+    return target
+
+
+def read_json_records(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read the newest complete version of JSON records published with
+    ``replace_json_records`` (or a plain JSON folder when it has no versions)."""
+    return scan_json_records(spark, versions.current(spark, path) or path, schema=schema)

@@ -40,3 +40,19 @@ def scratch(spark: SparkSession, name: str) -> tuple[str, str]:
     """A fresh (output, checkpoint) folder pair in the shared folder."""
     base = run_dir(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
+
+
+def write_batch_once(batch: DataFrame, path: str) -> bool:
+    """Write one micro-batch's output to its own folder, exactly once.
+
+    A replayed batch (after a restart) finds its folder already complete and skips
+    the write: the batch's content is the same, so nothing is lost or repeated.  A
+    folder left by an interrupted write holds only uncommitted temporary files,
+    which readers ignore, so the new write appends beside them without deleting
+    anything.  Returns whether it wrote.
+    """
+    from clickfeed.sources import versions
+    if versions.complete(batch.sparkSession, path):
+        return False
+    batch.write.mode("append").parquet(path)
+    return True

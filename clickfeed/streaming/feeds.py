@@ -13,7 +13,9 @@ from clickfeed.plans.orders import SALES_COLUMNS, sales_messages
 from clickfeed.plans.ratings import RATING_FEED_COLUMNS, rating_messages
 from clickfeed.schemas import COMPANY_SCHEMA, DEFAULT_SCHEMA_ID, RATING_SCHEMA
 from clickfeed.session import path_exists
-from clickfeed.streaming.common import append_files, drain, read_files, scratch
+from clickfeed.streaming.common import (
+    append_files, drain, read_files, scratch, write_batch_once,
+)
 
 
 def _files(data_dir: str, table: str) -> str:
@@ -28,23 +30,25 @@ def start_customer_stream(spark: SparkSession, source: str, out_dir: str, checkp
 
     Positions continue across micro-batches: each batch adds the line count of all
     earlier batches, read from a small per-batch count table kept next to the
-    output.  Every batch overwrites its own output folder, so a batch replayed
-    after a restart replaces, never repeats, its messages.
+    output.  Every batch writes its own output folder once, so a batch replayed
+    after a restart finds its messages already there and never repeats them.
     """
     lines = read_files(spark, source, COMPANY_SCHEMA, fmt, max_files)
     counts_dir, messages_dir = f"{out_dir}/batch_counts", f"{out_dir}/messages"
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        earlier = 0
-        if path_exists(session, counts_dir):
-            earlier = (session.read.parquet(counts_dir).where(F.col("batch_id") < batch_id)
-                       .agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0])
         target = f"{messages_dir}/batch_id={batch_id}"
-        customer_messages(batch, schema_id, offset=earlier).write.mode("overwrite").parquet(target)
+        count_path = f"{counts_dir}/batch_id={batch_id}"
+        if not path_exists(session, f"{target}/_SUCCESS"):
+            earlier = 0
+            if path_exists(session, counts_dir):
+                earlier = (session.read.parquet(counts_dir).where(F.col("batch_id") < batch_id)
+                           .agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0])
+            write_batch_once(customer_messages(batch, schema_id, offset=earlier), target)
         written = session.read.parquet(target).count()
-        (session.createDataFrame([(batch_id, written)], "batch_id long, lines long")
-         .write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}"))
+        write_batch_once(session.createDataFrame([(batch_id, written)], "batch_id long, lines long"),
+                         count_path)
 
     writer = lines.writeStream.foreachBatch(publish_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

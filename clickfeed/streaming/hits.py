@@ -14,7 +14,9 @@ from clickfeed.operators.shaping import latest_by_key
 from clickfeed.plans.clickstream import PURCHASE_COLUMNS, purchase_rows
 from clickfeed.schemas import HIT_SCHEMA, HIT_TABLE_SCHEMA
 from clickfeed.sources.files import conform_hits
-from clickfeed.streaming.common import append_files, drain, read_files, scratch
+from clickfeed.streaming.common import (
+    append_files, drain, read_files, scratch, write_batch_once,
+)
 
 
 def hit_stream(spark: SparkSession, source: str, fmt: str = "parquet",
@@ -88,7 +90,7 @@ def start_hourly_counts(spark: SparkSession, source: str, out: str, checkpoint:
               .select(F.col("window.start").alias("window_start"), "hits", "purchase_hits"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        write_batch_once(batch, f"{out}/batch_id={batch_id}")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

@@ -9,7 +9,8 @@ from clickfeed.operators.messages import audit_totals, delivery_audit, schema_vi
 from clickfeed.plans.companies import CUSTOMER_SCHEMA, customer_messages
 from clickfeed.schemas import CUSTOMER_CONTRACT, HIT_COLUMNS
 from clickfeed.sources.files import (
-    scan_csv_inferred, scan_json_records, scan_tsv, write_delimited, write_json_records,
+    read_json_records, replace_json_records, scan_csv_inferred, scan_json_records, scan_tsv,
+    write_delimited, write_json_records,
 )
 
 # Made-up cell values with tabs, quotes, commas, Unicode, padding, empties and nulls.
@@ -23,8 +24,8 @@ def _blank_as_null(row):
 def test_tsv_round_trip(spark, scratch_dir):
     rows = [tuple(ODD_CELLS[(i + j) % len(ODD_CELLS)] for j in range(12)) for i in range(16)]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in HIT_COLUMNS))
-    write_delimited(df, scratch_dir, sep="\t")
-    back = scan_tsv(spark, scratch_dir)
+    write_delimited(df, f"{scratch_dir}/hits", sep="\t")
+    back = scan_tsv(spark, f"{scratch_dir}/hits")
     assert back.columns == HIT_COLUMNS
     assert Counter(tuple(r) for r in back.collect()) == Counter(map(_blank_as_null, rows))
 
@@ -32,8 +33,8 @@ def test_tsv_round_trip(spark, scratch_dir):
 def test_csv_inferred_round_trip(spark, scratch_dir):
     rows = list(zip(ODD_CELLS, ["4", " 4 ", "4.5", "five", "", None, "7", "n/a"]))
     df = spark.createDataFrame(rows, "CustomerId string, Rating string")
-    write_delimited(df, scratch_dir)
-    back = scan_csv_inferred(spark, scratch_dir)
+    write_delimited(df, f"{scratch_dir}/ratings")
+    back = scan_csv_inferred(spark, f"{scratch_dir}/ratings")
     assert back.dtypes == [("CustomerId", "string"), ("Rating", "string")]
     assert Counter(tuple(r) for r in back.collect()) == Counter(map(_blank_as_null, rows))
 
@@ -41,10 +42,20 @@ def test_csv_inferred_round_trip(spark, scratch_dir):
 def test_json_records_keep_nulls(spark, scratch_dir):
     rows = [("x", None, "i", 'q"uote', None, "ü")]
     df = spark.createDataFrame(rows, CUSTOMER_SCHEMA)
-    write_json_records(df, scratch_dir)
-    text = spark.read.text(scratch_dir).first()[0]
+    out = f"{scratch_dir}/customers"
+    write_json_records(df, out)
+    text = spark.read.text(out).first()[0]
     assert '"id":null' in text and '"locality":null' in text
-    assert [tuple(r) for r in scan_json_records(spark, scratch_dir, schema=CUSTOMER_SCHEMA).collect()] == rows
+    assert [tuple(r) for r in scan_json_records(spark, out, schema=CUSTOMER_SCHEMA).collect()] == rows
+
+
+def test_replacing_json_records_keeps_old_files(spark, scratch_dir):
+    out = f"{scratch_dir}/extract"
+    first = replace_json_records(spark.createDataFrame([("a",)], "id string"), out)
+    second = replace_json_records(spark.createDataFrame([("b",), ("c",)], "id string"), out)
+    assert first != second
+    assert sorted(r.id for r in read_json_records(spark, out, schema="id string").collect()) == ["b", "c"]
+    assert [r.id for r in spark.read.schema("id string").json(first).collect()] == ["a"]
 
 
 def test_customer_messages_satisfy_contract(spark):
