@@ -31,7 +31,7 @@ def default_chunks(df: DataFrame) -> int:
 def range_chunks(df: DataFrame, order_col: str, n_chunks: int | None = None) -> DataFrame:
     """Add ``_chunk``: the index of the contiguous range of ``order_col`` a row falls in.
 
-    Range bounds come from ``approxQuantile`` (one pass; the driver receives only the
+    Range bounds come from ``approxQuantile`` (one pass; Spark's driver receives only the
     ``n_chunks - 1`` bounds).  The chunk index never decreases as the order key grows,
     so chunks are contiguous in key order.  ``order_col`` must not be null.
     """

@@ -1,4 +1,4 @@
-"""Distributed order operators against single-machine references."""
+"""Distributed order operators against plain single-machine computations."""
 
 import random
 
