@@ -24,20 +24,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     ``nodes`` has the column ``node``; ``edges`` has ``node`` and ``attr``.  Returns
     ``node`` and ``component``.
     """
-    e = cut_lineage(edges.select(node, attr).distinct())
-    labels = cut_lineage(nodes.select(node).distinct().withColumn("label", F.col(node)))
+    e = cut_lineage(edges.select(node, attr).distinct(), "component_edges")
+    labels = nodes.select(node).distinct().withColumn("label", F.col(node))
     for _ in range(max_rounds):
-        attr_min = (e.join(labels, node).groupBy(attr).agg(F.min("label").alias("_al")))
-        node_min = (e.join(attr_min, attr).groupBy(node).agg(F.min("_al").alias("_nl")))
+        attr_min = e.join(labels, node).groupBy(attr).agg(F.min("label").alias("_al"))
+        node_min = e.join(attr_min, attr).groupBy(node).agg(F.min("_al").alias("_nl"))
         stepped = (labels.join(node_min, node, "left")
-                   .select(node, F.least("label", F.coalesce("_nl", "label")).alias("label")))
+                   .select(node, F.col("label").alias("_old"),
+                           F.least("label", F.coalesce("_nl", "label")).alias("label")))
         parent = stepped.select(F.col(node).alias("_p"), F.col("label").alias("_pl"))
         jumped = (stepped.join(parent, stepped["label"] == parent["_p"], "left")
-                  .select(node, F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), node)
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
+                  .select(node, "_old", F.least("label", F.coalesce("_pl", "label")).alias("label")))
+        jumped = cut_lineage(jumped, "component_labels")
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if not changed:
             break
     else:
