@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 from clickfeed.functions.clickstream import trim_ws
 from clickfeed.operators.components import connected_components
 from clickfeed.operators.messages import (
-    assert_schema_valid, assert_valid, contract_violations, encode_json, frame, publish,
-    to_topic_records, unframe,
+    assert_schema_valid, assert_valid, contract_violations, delivery_audit, encode_json, frame,
+    publish, to_topic_records, unframe,
 )
 from clickfeed.operators.ordering import row_ordinal
 from clickfeed.operators.shaping import head_rows, select_existing
@@ -142,6 +142,25 @@ def run_customer_feed(spark: SparkSession, extract_path: str, out_dir: str,
     return sent.select(*MESSAGE_COLUMNS)
 
 
+def audit_customer_feed(spark: SparkSession, out_dir: str,
+                        topic_log: DataFrame | None = None) -> DataFrame:
+    """Delivery of every message of a customer feed run, one row per message.
+
+    ``topic_log`` holds the records read back from the topic (topic, key, value,
+    partition, offset), for example ``spark.read.format("kafka")`` output; by
+    default the parquet topic log the run wrote is used, with the file's row
+    position standing in for the offset.
+    """
+    sent = spark.read.parquet(f"{out_dir}/messages").select(
+        "position", F.lit(CUSTOMER_TOPIC).alias("topic"), F.encode("key", "UTF-8").alias("key"),
+        F.col("framed").alias("value"))
+    if topic_log is None:
+        topic_log = (spark.read.parquet(f"{out_dir}/topic")
+                     .withColumn("partition", F.lit(0))
+                     .withColumn("offset", F.monotonically_increasing_id()))
+    return delivery_audit(sent, topic_log)
+
+
 def upsert_companies(spark: SparkSession, table_path: str, lines: DataFrame) -> str:
     """Merge extract lines into the keyed company table: the largest src_line wins."""
     return merge_latest(spark, table_path, lines.select(*COMPANY_SCHEMA.names), "id", ["src_line"])

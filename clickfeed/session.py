@@ -17,6 +17,20 @@ log = logging.getLogger(__name__)
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Settings these jobs are designed for, to pass to spark-submit (--conf k=v) or the
+# session builder.  Adaptive execution sizes shuffle partitions at run time and
+# splits skewed join partitions; RocksDB keeps large streaming state off the heap.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, streaming checkpoints and outputs.
 

@@ -11,7 +11,7 @@ from clickfeed.plans.clickstream import purchase_rows
 from clickfeed.plans.companies import tier
 from clickfeed.schemas import RATING_CONTRACT
 
-# (event_list, product_list, referrer) -> rows of
+# Made-up hits: (event_list, product_list, referrer) -> rows of
 # (product_attributes, Total_Revenue, search1, domain_name); events_types is always 1.
 PURCHASE_CASES = [
     ("1", "Toys;Kite;1;290;", "http://www.find.example/s?hl=en&q=Red+Kite&x=1",

@@ -79,7 +79,7 @@ def test_schema_violation_detected(spark):
 
 
 def test_delivery_audit_finds_planted_gaps(spark):
-    # Three identical messages of which the log holds two, plus a null key.
+    # Made-up messages: three identical ones of which the log holds two, plus a null key.
     sent = [(i, "customer", b"k1" if i < 3 else (None if i == 5 else b"k%d" % i), b"v" if i < 3 else b"w%d" % i)
             for i in range(8)]
     sent_df = spark.createDataFrame(sent, "position long, topic string, key binary, value binary")
@@ -93,3 +93,20 @@ def test_delivery_audit_finds_planted_gaps(spark):
         [True, True, True, False, True]
     assert all((r.partition is None) == (not r.delivered) for r in rows)
     assert tuple(audit_totals(audit).first()) == (8, 6, 2)
+
+
+def test_customer_feed_run_and_audit(spark, scratch_dir):
+    from clickfeed.plans.companies import audit_customer_feed, run_customer_feed
+    from clickfeed.schemas import COMPANY_SCHEMA
+    # Made-up company lines, with a repeated line and nulls.
+    lines = [(f"co-{i % 5}", f"Name {i}", None, None, None, None, "r", "c", "it", None, 10 - i)
+             for i in range(8)] + [("co-1", "Name 1", None, None, None, None, "r", "c", "it", None, 9)]
+    extract = f"{scratch_dir}/extract"
+    write_json_records(spark.createDataFrame(lines, COMPANY_SCHEMA), extract)
+    out = f"{scratch_dir}/run"
+    sent = run_customer_feed(spark, extract, out).collect()
+    assert sorted(r.position for r in sent) == list(range(len(lines)))
+    audit = audit_customer_feed(spark, out).collect()
+    assert len(audit) == len(lines) and all(r.delivered for r in audit)
+    limited = run_customer_feed(spark, extract, f"{scratch_dir}/trial", limit=3).collect()
+    assert sorted(r.position for r in limited) == [0, 1, 2]
