@@ -211,7 +211,8 @@ def quarantine_reasons(hits: DataFrame) -> DataFrame:
     bad_time = F.col("hit_time_gmt").isNull() | ~t.rlike(r"^[0-9]+$")
     bad_date_time = local_time("date_time").isNull()
     bad_event = ((F.col("event_list") != "")
-                 & F.exists(split_list("event_list"), lambda tok: event_code(tok).isNull()))
+                 & F.exists(split_list("event_list"),
+                            lambda tok: ~tok.rlike(r"^\s*[+-]?[0-9]+\s*$")))
     no_url = F.col("page_url").isNull()
     checks = [bad_date_time, bad_event, bad_time, no_url]
     flags = [F.when(F.coalesce(c, F.lit(False)), F.lit(r))

@@ -3,8 +3,7 @@ SELECT hit_id, reasons FROM (
   SELECT hit_id, list_filter([
       CASE WHEN try_strptime(date_time, '%Y-%m-%d %H:%M:%S') IS NULL THEN 'bad_date_time' END,
       CASE WHEN event_list <> '' AND len(list_filter(string_split(event_list, ','),
-                lambda x: NOT regexp_matches(x, '^\s*[+-]?[0-9]+\s*$')
-                     OR TRY_CAST(regexp_extract(x, '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) IS NULL)) > 0 THEN 'bad_event' END,
+                lambda x: NOT regexp_matches(x, '^\s*[+-]?[0-9]+\s*$'))) > 0 THEN 'bad_event' END,
       CASE WHEN hit_time_gmt IS NULL
                 OR NOT regexp_matches(regexp_replace(hit_time_gmt, '^\s+|\s+$', '', 'g'), '^[0-9]+$')
            THEN 'bad_time' END,

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from clickfeed.plans.clickstream import purchase_rows, quarantine_reasons
 from clickfeed.plans.ratings import checked_ratings
 
-TOKENS = st.sampled_from(["1", " 1", "1 ", "01", "+1", "1.0", "10", "x", "", "2", "12", "-1", "\t1"])
+TOKENS = st.sampled_from(["1", " 1", "1 ", "01", "+1", "1.0", "10", "x", "", "2", "12", "-1", "\t1",
+                         "99999999999"])
 ITEMS = st.sampled_from(["A;a;1;5;", "A;a", "B;b;2;", "C;c;3;7.5;x", "", ";;;", "D;Nuts; bolts"])
 REFERRERS = st.sampled_from([None, "http://a.example/x?q=k&p=z", "a.example?k=", "https://b.example",
                              "//c.example/p=1", "x?Q=up&q=down", "http://d.example:81?k=v#f"])
