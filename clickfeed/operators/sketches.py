@@ -32,15 +32,22 @@ def _reduce(summary: pd.Series, k: int) -> pd.Series:
 def misra_gries(df: DataFrame, col: str, k: int = 1000) -> DataFrame:
     """Estimated counts of frequent values of ``col`` (nulls skipped).
 
-    Returns ``value`` and ``estimate`` (double) for every value that keeps a counter.
-    Any value whose true count exceeds N / (k + 1) is guaranteed to be present.
+    Returns ``value`` and ``estimate`` (double) for every value that keeps a counter,
+    plus one row with a null ``value`` whose ``estimate`` is N, the exact number of
+    counted values, so callers need no second pass for the total.  Any value whose
+    true count exceeds N / (k + 1) is guaranteed to be present.
     """
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="float64")
+        seen = 0
         for batch in batches:
-            counts = batch[col].dropna().value_counts().astype("float64")
+            values = batch[col].dropna()
+            seen += len(values)
+            counts = values.value_counts().astype("float64")
             summary = _reduce(summary.add(counts, fill_value=0.0), k)
-        yield pd.DataFrame({"value": summary.index.astype(str), "estimate": summary.values})
+        out = pd.DataFrame({"value": summary.index.astype(str), "estimate": summary.values})
+        yield pd.concat([out, pd.DataFrame({"value": [None], "estimate": [float(seen)]})],
+                        ignore_index=True)
 
     partial = df.select(F.col(col).cast("string").alias(col)).where(F.col(col).isNotNull())
     return (partial.mapInPandas(summarize, "value string, estimate double")

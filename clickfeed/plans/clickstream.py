@@ -127,6 +127,21 @@ def top_search_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> Data
         .cast("int").alias("rank"), "search1", "purchase_rows")
 
 
+def keyword_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search keyword of the referrer: hits, purchase hits and their ratio.
+
+    Each hit counts once; hits without a keyword (null or '') are left out.
+    """
+    hits = unique_hits(hit_table(spark, data_dir), ["event_list", "referrer"])
+    keyed = (hits.select(search_keyword("referrer").alias("search1"),
+                         holds_code("event_list", PURCHASE).alias("bought"))
+             .where(F.col("search1").isNotNull() & (F.col("search1") != "")))
+    return (keyed.groupBy("search1")
+            .agg(F.count(F.lit(1)).alias("hits"),
+                 F.count(F.when(F.col("bought"), 1)).alias("purchase_hits"))
+            .withColumn("conversion", (F.col("purchase_hits") / F.col("hits")).cast("double")))
+
+
 def purchases_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase hits and distinct buying addresses per country."""
     buying = unique_hits(hit_table(spark, data_dir), ["geo_country", "ip"],
@@ -277,7 +292,10 @@ def heavy_keywords_approx(spark: SparkSession, data_dir: str, support: float = 0
     """
     hits = hit_table(spark, data_dir).select(search_keyword("referrer").alias("search1"))
     hits = hits.where(F.col("search1").isNotNull() & (F.col("search1") != ""))
-    total = hits.agg(F.count(F.lit(1))).scalar()
-    sketch = misra_gries(hits, "search1", k)
-    return (sketch.where(F.col("estimate") >= total * (0.75 * support))
+    # The sketch (at most k rows per task, plus the exact total) is written once;
+    # the total and the report both read it, so the hit log is scanned once.
+    sketch = cut_lineage(misra_gries(hits, "search1", k), "keyword_sketch")
+    total = sketch.where(F.col("value").isNull()).agg(F.sum("estimate")).scalar()
+    return (sketch.where(F.col("value").isNotNull()
+                         & (F.col("estimate") >= total * (0.75 * support)))
             .select(F.col("value").alias("search1"), F.col("estimate").alias("approx_hits")))

@@ -109,9 +109,11 @@ def test_misra_gries_bounds(spark):
               for _ in range(20_000)]
     df = spark.createDataFrame([(v,) for v in values], "s string").repartition(4)
     k = 50
-    est = {r.value: r.estimate for r in misra_gries(df, "s", k).collect()}
+    rows = misra_gries(df, "s", k).collect()
+    est = {r.value: r.estimate for r in rows if r.value is not None}
     truth = Counter(values)
     n = len(values)
+    assert [r.estimate for r in rows if r.value is None] == [n]
     for v, c in truth.items():
         e = est.get(v, 0.0)
         assert c - n / (k + 1) - 1e-9 <= e <= c

@@ -21,6 +21,7 @@ QUERIES = {
     "revenue_by_domain_daily": clickstream.revenue_by_domain_daily,
     "top_search_keywords": clickstream.top_search_keywords,
     "purchases_by_country": clickstream.purchases_by_country,
+    "keyword_conversion": clickstream.keyword_conversion,
     "daily_purchase_hits": clickstream.daily_purchase_hits,
     "bot_traffic_share": clickstream.bot_traffic_share,
     "late_hit_report": clickstream.late_hit_report,
