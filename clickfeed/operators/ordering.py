@@ -8,10 +8,15 @@ which are small (one row per chunk) and therefore safe to broadcast.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickfeed.session import cut_lineage
+
 _CHUNK = "_chunk"
 
 
@@ -31,17 +36,36 @@ def default_chunks(df: DataFrame) -> int:
 def range_chunks(df: DataFrame, order_col: str, n_chunks: int | None = None) -> DataFrame:
     """Add ``_chunk``: the index of the contiguous range of ``order_col`` a row falls in.
 
-    Range bounds come from ``approxQuantile`` (one pass; Spark's driver receives only the
-    ``n_chunks - 1`` bounds).  The chunk index never decreases as the order key grows,
-    so chunks are contiguous in key order.  ``order_col`` must not be null.
+    Range bounds come from ``approxQuantile`` (one pass; Spark's driver receives only
+    the ``n_chunks - 1`` bounds).  The chunk index never decreases as the order key
+    grows, so chunks are contiguous in key order.  A single key value holding more
+    rows than a chunk (it repeats among the bounds, as a large group of copies
+    does) is spread over as many sub-chunks as it spans, by a per-row id; its rows
+    are tied in key order, so any split keeps the order.  The tagged rows are then
+    materialized, so every later read sees the same split.  ``order_col`` must not
+    be null.
     """
     n = n_chunks or default_chunks(df)
     probs = [i / n for i in range(1, n)]
     bounds = df.approxQuantile(order_col, probs, 1.0 / (4 * n)) if probs else []
-    splits = [float("-inf")] + sorted({float(b) for b in bounds if b is not None}) + [float("inf")]
+    bounds = [float(b) for b in bounds if b is not None]
+    spans = {v: m + 1 for v, m in Counter(bounds).items() if m > 1}
+    # A spread value gets a bucket of its own: [v, next double after v).
+    edges = set(bounds) | {math.nextafter(v, math.inf) for v in spans}
+    splits = [float("-inf")] + sorted(edges) + [float("inf")]
     keyed = df.withColumn("_chunk_key", F.col(order_col).cast("double"))
-    tagged = Bucketizer(splits=splits, inputCol="_chunk_key", outputCol=_CHUNK).transform(keyed)
-    return tagged.drop("_chunk_key").withColumn(_CHUNK, F.col(_CHUNK).cast("int"))
+    tagged = Bucketizer(splits=splits, inputCol="_chunk_key", outputCol="_bucket").transform(keyed)
+    if not spans:
+        return tagged.drop("_chunk_key").withColumn(_CHUNK, F.col("_bucket").cast("bigint")) \
+            .drop("_bucket")
+    width = max(spans.values())
+    sub = F.lit(0)
+    for value, span in spans.items():
+        sub = F.when(F.col("_chunk_key") == F.lit(value),
+                     F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(span))).otherwise(sub)
+    spread = tagged.withColumn(
+        _CHUNK, (F.col("_bucket").cast("bigint") * width + sub).cast("bigint"))
+    return cut_lineage(spread.drop("_chunk_key", "_bucket"), "ordered_chunks")
 
 
 def _chunk_window(*order: str | Column):
@@ -87,15 +111,17 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, name: str = "prior_
 
 
 def rank_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[str],
-                       name: str = "rank", salts: int = 64) -> DataFrame:
+                       name: str = "rank", salts: int | None = None) -> DataFrame:
     """Add a gap-free 1-based rank inside each group, safe for very large groups.
 
-    Each group is spread over ``salts`` sub-groups by a hash of the order columns;
+    Each group is spread over ``salts`` sub-groups (by default as many as the
+    cluster's parallelism or the input's partitions) by a hash of the order columns;
     rows are numbered inside a sub-group and offset by the sizes of the earlier
     sub-groups.  Ranks inside a group are a one-to-one numbering 1..n, stable across
     reruns, but not in ``order_cols`` order across sub-groups.  Group keys may be
     null; nulls form their own group.
     """
+    salts = salts or default_chunks(df)
     g = F.struct(*group_cols)
     salted = (df.withColumn("_g", g)
               .withColumn("_salt", F.pmod(F.xxhash64(*order_cols), F.lit(salts))))

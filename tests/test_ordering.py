@@ -40,3 +40,16 @@ def test_rank_within_groups_is_one_to_one(spark):
     for ranks in groups.values():
         assert sorted(ranks) == list(range(1, len(ranks) + 1))
     assert len(out) == len(rows)
+
+
+def test_row_ordinal_splits_a_hot_key(spark):
+    # A third of the rows share one order key, as a large group of copies would.
+    rows = [(7, "copy")] * 300 + [(i, f"r{i}") for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, v string")
+    out = row_ordinal(df, ["k"], n_chunks=12)
+    assert sorted(r.position for r in out.collect()) == list(range(900))
+    ordered = sorted(out.collect(), key=lambda r: r.position)
+    assert [r.k for r in ordered] == sorted(k for k, _ in rows)
+    from clickfeed.operators.ordering import range_chunks
+    chunks = range_chunks(df, "k", 12).where("k = 7").select("_chunk").distinct().count()
+    assert chunks > 1
