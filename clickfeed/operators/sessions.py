@@ -1,7 +1,9 @@
 """Visits: consecutive hits of one visitor with no gap longer than a threshold.
 
 A plain window over each visitor would put a crawler's whole history into one task.
-Here each visitor's hits are cut into time buckets; gaps are found inside a bucket
+Here each visitor's hits are cut into time buckets (five minutes by default, so
+even a visitor sending a large share of all hits spreads over many tasks); gaps
+are found inside a bucket
 with a window, and buckets are stitched together through small per-bucket rows.
 The visit numbers are exactly those of a single ordered pass over each visitor's
 hits.
@@ -22,7 +24,7 @@ from clickfeed.functions.clickstream import VISIT_GAP_SECONDS
 
 def assign_visits(hits: DataFrame, visitor_cols=("ip", "user_agent"), t: str = "t",
                   tiebreak: str = "hit_id", gap: int = VISIT_GAP_SECONDS,
-                  bucket_seconds: int = 3600, name: str = "visit_no") -> DataFrame:
+                  bucket_seconds: int = 300, name: str = "visit_no") -> DataFrame:
     """Add ``visit_no`` (1-based per visitor, in time order) to each hit.
 
     ``t`` is epoch seconds (non-null); hits are ordered by (t, tiebreak).  A visit
@@ -56,7 +58,7 @@ def assign_visits(hits: DataFrame, visitor_cols=("ip", "user_agent"), t: str = "
 
 def summarize_visits(hits: DataFrame, aggs: list, merges: list, visitor_cols=("ip", "user_agent"),
                      t: str = "t", tiebreak: str = "hit_id", gap: int = VISIT_GAP_SECONDS,
-                     bucket_seconds: int = 3600) -> DataFrame:
+                     bucket_seconds: int = 300) -> DataFrame:
     """One row per visit: ``_visitor``, ``visit_no``, ``start_t``, ``end_t`` and merged aggregates.
 
     ``aggs`` are aggregate Columns over hits, computed per fragment; ``merges`` are
