@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfeed.functions.clickstream import VISIT_GAP_SECONDS
+from clickfeed.session import cut_lineage
 
 
 def assign_visits(hits: DataFrame, visitor_cols=("ip", "user_agent"), t: str = "t",
@@ -39,6 +40,9 @@ def assign_visits(hits: DataFrame, visitor_cols=("ip", "user_agent"), t: str = "
         (F.col(t) - F.lag(t).over(w) > gap).cast("int"), F.lit(0)))
     v = v.withColumn("_breaks_upto", F.sum("_break").over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Both the bucket summary and the final join read the windowed hits; writing
+    # them once keeps the input from being scanned and shuffled twice.
+    v = cut_lineage(v, "visit_hits")
 
     per_bucket = Window.partitionBy("_visitor").orderBy("_bucket")
     buckets = (v.groupBy("_visitor", "_bucket")

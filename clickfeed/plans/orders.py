@@ -101,6 +101,12 @@ def uuid_key(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.count(F.when(F.col("key").rlike(UUID4_PATTERN), 1)).alias("well_formed"))
 
 
+def repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders exported more than once: order id and number of export rows."""
+    return (exports(spark, data_dir).groupBy("order_id").agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1))
+
+
 def order_lines_of(df: DataFrame) -> DataFrame:
     """One row per order and product line from the packed product columns.
 

@@ -78,3 +78,15 @@ def customer_rfm(spark: SparkSession, data_dir: str, as_of: str = "2026-05-01")
             .withColumn("recency_days",
                         F.datediff(F.lit(day), F.to_date("last_purchase")).cast("int"))
             .select("CustomerID", "last_purchase", "recency_days", "frequency", "monetary"))
+
+
+def stock_description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes carrying more than one description (exact text), with how many
+    remain after trimming and upper-casing, to separate real conflicts from padding
+    and case variants."""
+    lines = stock_lines(spark, data_dir).select("StockCode", "Description")
+    return (lines.groupBy("StockCode")
+            .agg(F.countDistinct("Description").alias("descriptions"),
+                 F.countDistinct(F.upper(F.trim("Description"))).alias("normalized_descriptions"),
+                 F.count(F.lit(1)).alias("lines"))
+            .where(F.col("descriptions") > 1))

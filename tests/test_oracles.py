@@ -54,6 +54,8 @@ QUERIES = {
     "stock_returns_by_country": stock.stock_returns_by_country,
     "invoice_totals": stock.invoice_totals,
     "customer_rfm": stock.customer_rfm,
+    "stock_description_variants": stock.stock_description_variants,
+    "repeated_exports": orders.repeated_exports,
 }
 
 SCALES = ["sf0.01", "odd"]
