@@ -123,3 +123,17 @@ def test_hourly_counts_within_bounds(spark, small, scratch_dir):
         if low:
             assert low <= got.get(w.to_pydatetime(), 0) <= n
     assert all(got[w] <= total.get(pd.Timestamp(w), 0) for w in got)
+
+
+def test_visit_stream_emits_batch_visits(spark, small, scratch_dir):
+    from clickfeed.plans.visits import visit_sessions
+    table = pd.read_parquet(os.path.join(small, "hit_log.parquet"), dtype_backend="pyarrow")
+    src, out, cp = (f"{scratch_dir}/{n}" for n in ("src", "out", "cp"))
+    _two_runs(lambda s, o, c: hits.start_visit_stream(spark, s, o, c, lateness="30 days",
+                                                       max_files=1),
+              src, _split(table, "hit_id", 4), out, cp)
+    cols = ["ip", "user_agent", "visit_start", "visit_end", "hits", "purchase_hits"]
+    streamed = Counter(map(tuple, spark.read.parquet(out).select(*cols).collect()))
+    batch = Counter(map(tuple, visit_sessions(spark, small).select(*cols).collect()))
+    assert streamed
+    assert not streamed - batch
