@@ -10,7 +10,6 @@ appended.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickfeed.operators.shaping import latest_by_key
 from clickfeed.sources import versions

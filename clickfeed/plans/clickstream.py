@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickfeed.functions.clickstream import (
-    PURCHASE, event_code, holds_code, local_day, local_time, product_revenue,
+    PURCHASE, event_code, event_seconds, holds_code, local_day, local_time, product_revenue,
     purchase_tokens, referrer_domain, revenue_amount, search_keyword, split_list, trim_ws,
 )
 from clickfeed.operators.ordering import prior_max
@@ -259,7 +259,6 @@ def late_hit_report(spark: SparkSession, data_dir: str, max_lag_s: int = 3600) -
     Arrival order is hit_id order; the running maximum is computed per range of
     hit ids and stitched across ranges, so no task holds the whole log.
     """
-    from clickfeed.functions.clickstream import event_seconds
     hits = unique_hits(hit_table(spark, data_dir), ["hit_time_gmt"])
     # The narrow deduplicated (hit_id, t) table is materialized once: the range
     # bounds and both halves of the running maximum read it instead of

@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from clickfeed.operators.ordering import prior_max, rank_within_groups, row_ordinal
 
