@@ -137,3 +137,26 @@ def test_visit_stream_emits_batch_visits(spark, small, scratch_dir):
     batch = Counter(map(tuple, visit_sessions(spark, small).select(*cols).collect()))
     assert streamed
     assert not streamed - batch
+
+
+def test_streams_read_text_files(spark, small, scratch_dir):
+    from clickfeed.schemas import HIT_COLUMNS
+    from clickfeed.sources.files import write_delimited
+    hits_table = spark.read.parquet(os.path.join(small, "hit_log.parquet"))
+    tsv = f"{scratch_dir}/tsv"
+    for i, part in enumerate(hits_table.randomSplit([0.5, 0.5], seed=3)):
+        write_delimited(part.select(*HIT_COLUMNS), f"{tsv}/drop={i}", sep="\t")
+    out, cp = f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    drain(hits.start_purchase_stream(spark, f"{tsv}/*", out, cp, fmt="tsv"))
+    batch = purchase_rows(conform_hits(hits_table))
+    assert Counter(map(tuple, spark.read.parquet(out).collect())) == Counter(map(tuple, batch.collect()))
+
+    ratings = spark.read.parquet(os.path.join(small, "rating_rows.parquet"))
+    csv = f"{scratch_dir}/csv"
+    write_delimited(ratings, f"{csv}/drop=0")
+    r_out, r_cp = f"{scratch_dir}/r_out", f"{scratch_dir}/r_cp"
+    drain(feeds.start_rating_stream(spark, f"{csv}/*", r_out, r_cp, fmt="csv"))
+    cols = ["key", "CustomerId", "Rating"]
+    got = spark.read.parquet(r_out).select(*cols, F.col("accepted").cast("boolean"))
+    want = rating_messages(ratings.na.replace("", None)).select(*cols, "accepted")
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
