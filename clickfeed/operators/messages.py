@@ -63,7 +63,9 @@ def contract_violations(payload: Column, contract: dict) -> Column:
 
     A required field must be present (JSON null counts as present).  A declared
     field, when present, must have one of its allowed JSON types.  Undeclared fields
-    pass.  A payload that is not a JSON object violates '$'.
+    pass.  A payload that is not a JSON object violates '$'.  As one Column the
+    payload is parsed once per field; over a DataFrame use ``with_contract_violations``,
+    which parses it once per row.
     """
     v = F.try_parse_json(payload)
     is_object = F.coalesce(_type_of(v) == "OBJECT", F.lit(False))
@@ -79,6 +81,33 @@ def contract_violations(payload: Column, contract: dict) -> Column:
         F.filter(F.array(*checks), lambda x: x.isNotNull()))
 
 
+def with_contract_violations(df: DataFrame, payload: str, contract: dict,
+                             name: str = "violations") -> DataFrame:
+    """Add ``name``: the contract fields each JSON payload violates (empty when valid).
+
+    Same rules as ``contract_violations``, written as a DataFrame transform so the
+    payload is parsed once per row (into its own column) and each field's type is
+    read once, however many fields the contract declares.
+    """
+    required = set(contract.get("required", []))
+    fields = list(contract["properties"])
+    parsed = df.withColumn("_payload", F.try_parse_json(F.col(payload)))
+    kinds = parsed.select(
+        "*", _type_of(F.col("_payload")).alias("_root"),
+        *[_type_of(F.try_variant_get(F.col("_payload"), f"$['{f}']", "variant")).alias(f"_k{i}")
+          for i, f in enumerate(fields)])
+    checks = []
+    for i, f in enumerate(fields):
+        kind = F.col(f"_k{i}")
+        allowed = [t for k in contract["properties"][f] for t in _JSON_TYPES[k]]
+        ok = F.when(kind.isNotNull(), kind.isin(*allowed)).otherwise(F.lit(f not in required))
+        checks.append(F.when(~ok, F.lit(f)))
+    is_object = F.coalesce(F.col("_root") == "OBJECT", F.lit(False))
+    out = kinds.withColumn(name, F.when(~is_object, F.array(F.lit("$"))).otherwise(
+        F.filter(F.array(*checks), lambda x: x.isNotNull())))
+    return out.drop("_payload", "_root", *[f"_k{i}" for i in range(len(fields))])
+
+
 # Spark types that satisfy each JSON Schema type when a message is built from columns.
 _SPARK_TYPES = {
     "string": ("string",),

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from clickfeed.functions.clickstream import trim_ws
 from clickfeed.operators.components import connected_components
 from clickfeed.operators.messages import (
-    assert_schema_valid, assert_valid, contract_violations, delivery_audit, encode_json, frame,
+    assert_schema_valid, assert_valid, with_contract_violations, delivery_audit, encode_json, frame,
     publish, to_topic_records, unframe,
 )
 from clickfeed.operators.ordering import row_ordinal
@@ -105,7 +105,7 @@ def customer_messages(df: DataFrame, schema_id: int = DEFAULT_SCHEMA_ID,
     msgs = tiered.select(F.lit(CUSTOMER_TOPIC).alias("topic"), F.col("id").alias("key"),
                          "position", *fields, encode_json(fields).alias("value"))
     if check_payloads:
-        msgs = msgs.withColumn("violations", contract_violations(F.col("value"), CUSTOMER_CONTRACT))
+        msgs = with_contract_violations(msgs, "value", CUSTOMER_CONTRACT)
     return msgs.withColumn("framed", frame(F.col("value"), schema_id))
 
 

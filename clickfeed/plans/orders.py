@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickfeed.functions.clickstream import trim_ws
 from clickfeed.operators.itemsets import frequent_itemsets
 from clickfeed.operators.messages import (
-    UUID4_PATTERN, assert_schema_valid, contract_violations, encode_json,
+    UUID4_PATTERN, assert_schema_valid, with_contract_violations, encode_json,
     random_key,
 )
 from clickfeed.operators.shaping import flatten_names, null_column
@@ -74,7 +74,7 @@ def sales_messages(df: DataFrame, check_payloads: bool = False) -> DataFrame:
     assert_schema_valid(msgs, names, SALES_CONTRACT)
     msgs = msgs.withColumn("value", encode_json(names))
     if check_payloads:
-        msgs = msgs.withColumn("violations", contract_violations(F.col("value"), SALES_CONTRACT))
+        msgs = with_contract_violations(msgs, "value", SALES_CONTRACT)
     return msgs
 
 

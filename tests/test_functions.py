@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from clickfeed.functions.clickstream import (
     event_code, holds_code, referrer_domain, search_keyword,
 )
-from clickfeed.operators.messages import contract_violations, frame, unframe
+from clickfeed.operators.messages import (
+    contract_violations, frame, unframe, with_contract_violations,
+)
 from clickfeed.plans.clickstream import purchase_rows
 from clickfeed.plans.companies import tier
 from clickfeed.schemas import RATING_CONTRACT
@@ -115,6 +117,15 @@ def test_rating_contract(spark, payload, violations):
     assert df.select(contract_violations(F.col("p"), RATING_CONTRACT)).first()[0] == violations
 
 
+def test_rating_contract_over_a_frame(spark):
+    cases = [('{"CustomerId":"acme","Rating":3}', []), ('{"Rating":3}', ["CustomerId"]),
+             ('{"CustomerId":7,"Rating":"3"}', ["CustomerId", "Rating"]), ('[1]', ["$"])]
+    df = spark.createDataFrame(cases, "p string, want array<string>")
+    out = with_contract_violations(df, "p", RATING_CONTRACT).collect()
+    assert all(r.violations == r.want for r in out)
+    assert out[0].asDict().keys() == {"p", "want", "violations"}
+
+
 def test_frame(spark):
     df = spark.createDataFrame([("{}",)], "j string")
     framed = df.select(frame(F.col("j"), 100001).alias("f"))
