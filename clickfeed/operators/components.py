@@ -26,8 +26,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     """
     e = cut_lineage(edges.select(node, attr).distinct(), "component_edges")
     labels = nodes.select(node).distinct().withColumn("label", F.col(node))
+    first = True
     for _ in range(max_rounds):
-        attr_min = e.join(labels, node).groupBy(attr).agg(F.min("label").alias("_al"))
+        if first:
+            # Every label starts as the node itself: no join needed in the first round.
+            attr_min = e.groupBy(attr).agg(F.min(node).alias("_al"))
+            first = False
+        else:
+            attr_min = e.join(labels, node).groupBy(attr).agg(F.min("label").alias("_al"))
         node_min = e.join(attr_min, attr).groupBy(node).agg(F.min("_al").alias("_nl"))
         stepped = (labels.join(node_min, node, "left")
                    .select(node, F.col("label").alias("_old"),
