@@ -59,13 +59,13 @@ def range_chunks(df: DataFrame, order_col: str, n_chunks: int | None = None) ->
         return tagged.drop("_chunk_key").withColumn(_CHUNK, F.col("_bucket").cast("bigint")) \
             .drop("_bucket")
     width = max(spans.values())
-    sub = F.lit(0)
-    for value, span in spans.items():
-        sub = F.when(F.col("_chunk_key") == F.lit(value),
-                     F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(span))).otherwise(sub)
-    spread = tagged.withColumn(
-        _CHUNK, (F.col("_bucket").cast("bigint") * width + sub).cast("bigint"))
-    return cut_lineage(spread.drop("_chunk_key", "_bucket"), "ordered_chunks")
+    # One row per spread value, fewer than the chunk count: a bounded broadcast.
+    span_table = df.sparkSession.createDataFrame(
+        [(v, m) for v, m in spans.items()], "_chunk_key double, _span int")
+    sub = F.coalesce(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_span")), F.lit(0))
+    spread = (tagged.join(F.broadcast(span_table), "_chunk_key", "left")
+              .withColumn(_CHUNK, (F.col("_bucket").cast("bigint") * width + sub).cast("bigint")))
+    return cut_lineage(spread.drop("_chunk_key", "_bucket", "_span"), "ordered_chunks")
 
 
 def _chunk_window(*order: str | Column):
