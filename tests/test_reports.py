@@ -205,3 +205,31 @@ def test_rating_model_no_worse_than_mean(spark, sf):
 
 def test_propensity_beats_chance(spark, sf):
     assert models.propensity_quality(spark, sf)["auc"] > 0.6
+
+
+def test_listing_merges_in_any_order(spark, sf, scratch_dir):
+    from clickfeed.operators.upsert import read_versioned
+    from clickfeed.plans import listings
+    crawls = listings.listings(spark, sf)
+    one = f"{scratch_dir}/one"
+    listings.upsert_listings(spark, one, crawls)
+    parts = crawls.randomSplit([0.3, 0.3, 0.4], seed=5)
+    many = f"{scratch_dir}/many"
+    for part in (parts[2], parts[0], parts[1], parts[0]):
+        listings.upsert_listings(spark, many, part)
+    a = Counter(map(tuple, read_versioned(spark, one).collect()))
+    b = Counter(map(tuple, read_versioned(spark, many).collect()))
+    assert a == b
+    assert sum(a.values()) == crawls.select("uniq_id").distinct().count()
+
+
+def test_order_table_merges_are_idempotent(spark, sf, scratch_dir):
+    export = orders.exports(spark, sf)
+    path = f"{scratch_dir}/orders"
+    halves = export.randomSplit([0.5, 0.5], seed=9)
+    orders.upsert_orders(spark, path, halves[1])
+    orders.upsert_orders(spark, path, halves[0])
+    assert orders.upsert_orders(spark, path, export) == 0
+    got = spark.read.parquet(path)
+    assert got.count() == export.select("order_id").distinct().count()
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, export.distinct().collect()))
