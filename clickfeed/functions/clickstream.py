@@ -107,16 +107,21 @@ def referrer_domain(referrer) -> Column:
     return F.get(F.split(F.get(F.split(_col(referrer), "//"), 1), "/"), 0)
 
 
-def event_time(hit_time_gmt) -> Column:
-    """Event time from epoch-seconds text: trimmed digits only, else null."""
-    t = trim_ws(hit_time_gmt)
-    return F.when(t.rlike(r"^[0-9]+$"), F.timestamp_seconds(t.try_cast("bigint")))
+# Latest epoch second a timestamp can hold (9999-12-31 23:59:59 UTC); larger digit
+# runs cannot be times and are treated as invalid instead of failing the query.
+MAX_EPOCH_SECONDS = 253402300799
 
 
 def event_seconds(hit_time_gmt) -> Column:
     """Event time as epoch seconds (bigint) from text; trimmed digits only, else null."""
     t = trim_ws(hit_time_gmt)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    secs = t.try_cast("bigint")
+    return F.when(t.rlike(r"^[0-9]+$") & (secs <= MAX_EPOCH_SECONDS), secs)
+
+
+def event_time(hit_time_gmt) -> Column:
+    """Event time from epoch-seconds text: trimmed digits only, else null."""
+    return F.timestamp_seconds(event_seconds(hit_time_gmt))
 
 
 def local_time(date_time) -> Column:

@@ -145,8 +145,9 @@ def order_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
                            ["taxful_total_price", "products_taxful_price"])
     items = F.transform(F.split("products_taxful_price", PACKED_SEP), lambda x: price(x))
     line_total = F.when(~F.exists(items, lambda x: x.isNull()),
-                        F.aggregate(items, F.lit(0).cast("decimal(12,2)"),
-                                    lambda acc, x: (acc + x).cast("decimal(12,2)")))
+                        F.aggregate(items, F.lit(0).cast("decimal(22,2)"),
+                                    lambda acc, x: (acc + x).cast("decimal(22,2)"))
+                        .try_cast("decimal(12,2)"))
     checked = orders.select("order_id", price("taxful_total_price").alias("stated_total"),
                             line_total.alias("line_total"))
     issue = (F.when(F.col("stated_total").isNull(), "missing_total")

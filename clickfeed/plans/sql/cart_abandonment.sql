@@ -3,7 +3,8 @@ WITH h AS (SELECT DISTINCT * FROM hit_log),
 timed AS (
   SELECT *, TRY_CAST(regexp_replace(hit_time_gmt, '^\s+|\s+$', '', 'g') AS BIGINT) AS t,
          list_transform(string_split(event_list, ','), lambda x: TRY_CAST(regexp_extract(x, '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER)) AS codes
-  FROM h WHERE regexp_matches(regexp_replace(hit_time_gmt, '^\s+|\s+$', '', 'g'), '^[0-9]+$')),
+  FROM h WHERE regexp_matches(regexp_replace(hit_time_gmt, '^\s+|\s+$', '', 'g'), '^[0-9]+$')
+    AND TRY_CAST(regexp_replace(hit_time_gmt, '^\s+|\s+$', '', 'g') AS BIGINT) <= 253402300799),
 flagged AS (
   SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > 1800 THEN 1 ELSE 0 END AS opens
   FROM timed WINDOW w AS (PARTITION BY ip, user_agent ORDER BY t, hit_id)),

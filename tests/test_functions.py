@@ -133,3 +133,11 @@ def test_frame(spark):
     header, payload, total = unframe(F.col("f"))
     row = framed.select(header, payload, total).first()
     assert tuple(row) == ("00000186A1", "{}", 7)
+
+
+def test_event_time_rejects_out_of_range_digits(spark):
+    from clickfeed.functions.clickstream import event_seconds, event_time
+    df = spark.createDataFrame([("99999999999999999",), (" 12 ",), ("x",), (None,)], "h string")
+    got = [(r.s, r.t is None) for r in df.select(event_seconds("h").alias("s"),
+                                                  event_time("h").alias("t")).collect()]
+    assert got == [(None, True), (12, False), (None, True), (None, True)]
