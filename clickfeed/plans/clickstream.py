@@ -84,7 +84,7 @@ def _revenue_by(hits: DataFrame, key: str) -> DataFrame:
     rows = unique_purchase_rows(hits)
     return (rows.groupBy(key)
             .agg(F.count(F.lit(1)).alias("purchase_rows"),
-                 F.sum(revenue_amount("Total_Revenue")).cast("decimal(20,2)").alias("revenue")))
+                 F.sum(revenue_amount("Total_Revenue")).try_cast("decimal(20,2)").alias("revenue")))
 
 
 def revenue_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def revenue_by_domain_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = purchase_rows(buying, keep=("date_time",))
     return (rows.groupBy(local_day("date_time").alias("day"), "domain_name")
             .agg(F.count(F.lit(1)).alias("purchase_rows"),
-                 F.sum(revenue_amount("Total_Revenue")).cast("decimal(20,2)").alias("revenue")))
+                 F.sum(revenue_amount("Total_Revenue")).try_cast("decimal(20,2)").alias("revenue")))
 
 
 def top_search_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

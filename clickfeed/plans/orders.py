@@ -172,7 +172,7 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = order_lines(spark, data_dir)
     return (lines.groupBy("category")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
-                 F.sum("taxful_price").cast("decimal(20,2)").alias("revenue")))
+                 F.sum("taxful_price").try_cast("decimal(20,2)").alias("revenue")))
 
 
 def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +181,7 @@ def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     total = price("taxful_total_price")
     return (orders.groupBy("day_of_week_i")
             .agg(F.count(F.lit(1)).alias("orders"),
-                 F.sum(total).cast("decimal(20,2)").alias("revenue"),
+                 F.sum(total).try_cast("decimal(20,2)").alias("revenue"),
                  (F.sum(total) / F.count(total)).cast("double").alias("avg_order")))
 
 
@@ -198,7 +198,7 @@ def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.min(order_time("order_date")).alias("first_order"),
                  F.max(order_time("order_date")).alias("last_order"),
-                 F.sum(price("taxful_total_price")).cast("decimal(20,2)").alias("revenue")))
+                 F.sum(price("taxful_total_price")).try_cast("decimal(20,2)").alias("revenue")))
 
 
 def manufacturer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def manufacturer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = order_lines(spark, data_dir).where(
         F.col("category").isNotNull() & F.col("manufacturer").isNotNull())
     totals = (lines.groupBy("category", "manufacturer")
-              .agg(F.coalesce(F.sum("taxful_price"), F.lit(0)).cast("decimal(20,2)")
+              .agg(F.coalesce(F.sum("taxful_price"), F.lit(0)).try_cast("decimal(20,2)")
                    .alias("revenue")))
     return totals.withColumn("rank", F.dense_rank().over(
         Window.partitionBy("category").orderBy(F.desc("revenue"))).cast("int"))
