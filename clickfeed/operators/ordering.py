@@ -52,6 +52,9 @@ def range_chunks(df: DataFrame, order_col: str, n_chunks: int | None = None) ->
     spans = {v: m + 1 for v, m in Counter(bounds).items() if m > 1}
     # A spread value gets a bucket of its own: [v, next double after v).
     edges = set(bounds) | {math.nextafter(v, math.inf) for v in spans}
+    if not edges:
+        # Empty input or a single chunk: every row is in chunk 0.
+        return df.withColumn(_CHUNK, F.lit(0).cast("bigint"))
     splits = [float("-inf")] + sorted(edges) + [float("inf")]
     keyed = df.withColumn("_chunk_key", F.col(order_col).cast("double"))
     tagged = Bucketizer(splits=splits, inputCol="_chunk_key", outputCol="_bucket").transform(keyed)

@@ -59,7 +59,15 @@ def customer_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer messages published by the streaming customer feed."""
     out, cp = scratch(spark, "customer_stream")
     drain(start_customer_stream(spark, _files(data_dir, "company_records"), out, cp))
-    return spark.read.parquet(f"{out}/messages").select(*MESSAGE_COLUMNS)
+    return read_customer_stream(spark, out)
+
+
+def read_customer_stream(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The messages a customer stream has published so far (none before its first batch)."""
+    if not path_exists(spark, f"{out_dir}/messages"):
+        empty = spark.createDataFrame([], COMPANY_SCHEMA)
+        return customer_messages(empty).select(*MESSAGE_COLUMNS)
+    return spark.read.parquet(f"{out_dir}/messages").select(*MESSAGE_COLUMNS)
 
 
 def start_rating_stream(spark: SparkSession, source: str, out: str, checkpoint: str,

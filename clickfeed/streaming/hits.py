@@ -13,6 +13,7 @@ from clickfeed.functions.clickstream import PURCHASE, VISIT_GAP_SECONDS, event_t
 from clickfeed.operators.shaping import latest_by_key
 from clickfeed.plans.clickstream import PURCHASE_COLUMNS, purchase_rows
 from clickfeed.schemas import HIT_SCHEMA, HIT_TABLE_SCHEMA
+from clickfeed.session import path_exists
 from clickfeed.sources.files import conform_hits
 from clickfeed.streaming.common import (
     append_files, drain, read_files, scratch, write_batch_once,
@@ -100,6 +101,8 @@ def start_hourly_counts(spark: SparkSession, source: str, out: str, checkpoint:
 
 def hourly_counts_table(spark: SparkSession, out: str) -> DataFrame:
     """The current count of every window: its row from the latest batch that changed it."""
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], "window_start timestamp, hits bigint, purchase_hits bigint")
     updates = spark.read.parquet(out)
     return latest_by_key(updates, "window_start", ["batch_id"]).drop("batch_id")
 

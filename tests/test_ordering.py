@@ -52,3 +52,11 @@ def test_row_ordinal_splits_a_hot_key(spark):
     from clickfeed.operators.ordering import range_chunks
     chunks = range_chunks(df, "k", 12).where("k = 7").select("_chunk").distinct().count()
     assert chunks > 1
+
+
+def test_row_ordinal_on_empty_and_single_chunk(spark):
+    empty = spark.createDataFrame([], "k long")
+    assert row_ordinal(empty, ["k"]).count() == 0
+    df = spark.createDataFrame([(3,), (1,), (2,)], "k long")
+    got = sorted((r.k, r.position) for r in row_ordinal(df, ["k"], n_chunks=1).collect())
+    assert got == [(1, 0), (2, 1), (3, 2)]
