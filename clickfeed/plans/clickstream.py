@@ -235,22 +235,34 @@ def quarantine_reasons(hits: DataFrame) -> DataFrame:
     return hits.withColumn("reasons", F.filter(F.array(*flags), lambda r: r.isNotNull()))
 
 
+def tag_quarantine(hits: DataFrame) -> DataFrame:
+    """Add ``reasons`` and ``table``: 'quarantine' for failing hits, else 'clean'."""
+    return quarantine_reasons(hits).withColumn(
+        "table", F.when(F.size("reasons") > 0, "quarantine").otherwise("clean"))
+
+
 def write_quarantine(hits: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write clean hits and failing hits with their reasons in one pass.
 
-    Returns the folders of the clean table and of the quarantine table.
+    Returns the folders of the clean table and of the quarantine table (a folder is
+    absent when no hit belongs to it).
     """
-    tagged = quarantine_reasons(hits).withColumn(
-        "table", F.when(F.size("reasons") > 0, "quarantine").otherwise("clean"))
-    tagged.write.partitionBy("table").parquet(out_dir)
+    tag_quarantine(hits).write.partitionBy("table").parquet(out_dir)
     return f"{out_dir}/table=clean", f"{out_dir}/table=quarantine"
 
 
+def read_quarantine(spark: SparkSession, out_dir: str, hits_schema) -> DataFrame:
+    """The quarantined hits written by ``write_quarantine`` (empty when there are none)."""
+    return (spark.read.schema(hits_schema).parquet(out_dir)
+            .where(F.col("table") == "quarantine").drop("table"))
+
+
 def hit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine failing hits (each distinct hit once) and return them with reasons."""
     hits = hit_table(spark, data_dir).dropDuplicates(["hit_id"])
-    _, quarantine = write_quarantine(hits, run_dir(spark, "hit_quarantine"))
-    return spark.read.parquet(quarantine).select("hit_id", "reasons")
+    out = run_dir(spark, "hit_quarantine")
+    write_quarantine(hits, out)
+    return read_quarantine(spark, out, tag_quarantine(hits).schema).select("hit_id", "reasons")
 
 
 def late_hit_report(spark: SparkSession, data_dir: str, max_lag_s: int = 3600) -> DataFrame:
