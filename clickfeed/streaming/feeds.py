@@ -89,8 +89,13 @@ def rating_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating messages (accepted and rejected) written by the streaming rating feed."""
     out, cp = scratch(spark, "rating_stream")
     drain(start_rating_stream(spark, _files(data_dir, "rating_rows"), out, cp))
-    stored = spark.read.parquet(out).withColumn("accepted", F.col("accepted").cast("boolean"))
-    return stored.select(*RATING_FEED_COLUMNS)
+    return read_rating_stream(spark, out).select(*RATING_FEED_COLUMNS)
+
+
+def read_rating_stream(spark: SparkSession, out: str) -> DataFrame:
+    """Everything a rating stream has written, with its schema fixed (also when empty)."""
+    schema = rating_messages(spark.createDataFrame([], RATING_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(out)
 
 
 def start_sales_stream(spark: SparkSession, source: str, out: str, checkpoint: str,

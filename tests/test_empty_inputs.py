@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickfeed.plans import clickstream, companies, listings, orders, ratings, stock, visits
+from clickfeed.streaming import feeds, hits
 from conftest import data_root
 
 TABLES = ["hit_log", "company_records", "rating_rows", "order_exports", "product_listings",
@@ -33,6 +34,9 @@ JOBS = [
     ratings.rating_summary_by_company, ratings.ratings_unmatched, ratings.contract_reject_report,
     orders.sales_feed, orders.order_lines, orders.frequent_product_sets, orders.order_upsert,
     listings.listing_upsert, listings.product_catalog, stock.invoice_totals, stock.customer_rfm,
+    hits.purchase_referrals_stream, hits.hit_dedup_stream, hits.hit_counts_windowed_stream,
+    hits.visit_sessions_stream, feeds.customer_feed_stream, feeds.rating_feed_stream,
+    feeds.sales_feed_stream,
 ]
 
 
