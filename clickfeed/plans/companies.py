@@ -3,7 +3,9 @@ company table and duplicate-company groups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +24,8 @@ from clickfeed.schemas import (
 from clickfeed.session import run_dir, table
 from clickfeed.sources.files import read_json_records, replace_json_records, scan_json_records
 
+log = logging.getLogger(__name__)
+
 CUSTOMER_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CUSTOMER_COLUMNS])
 
 
@@ -137,8 +141,11 @@ def run_customer_feed(spark: SparkSession, extract_path: str, out_dir: str,
     stored = f"{out_dir}/messages"
     messages.write.parquet(stored)
     sent = spark.read.parquet(stored)
-    publish(to_topic_records(sent, CUSTOMER_TOPIC), sink_format, sink_options,
-            path=f"{out_dir}/topic")
+    published = Observation("customer_feed")
+    records = to_topic_records(sent, CUSTOMER_TOPIC).observe(
+        published, F.count(F.lit(1)).alias("records"))
+    publish(records, sink_format, sink_options, path=f"{out_dir}/topic")
+    log.info("customer feed published %s records", published.get.get("records"))
     return sent.select(*MESSAGE_COLUMNS)
 
 

@@ -80,6 +80,8 @@ def rating_model(spark: SparkSession, data_dir: str):
     data = _rating_inputs(rating_training_set(spark, data_dir))
     test = data.where(held_out(F.col("id")))
     train = data.where(~held_out(F.col("id")))
+    if train.limit(1).count() == 0:
+        raise ValueError("no valid ratings of known companies to train on")
     features = rating_features().fit(train)
     prepared = features.transform(train).select("features", "label").cache()
     regression = rating_regression().fit(prepared).bestModel
@@ -149,6 +151,8 @@ def propensity_model(spark: SparkSession, data_dir: str):
                             F.col("visit_no").cast("string"))
     test = data.where(held_out(visit_key))
     train = data.where(~held_out(visit_key))
+    if train.select("label").distinct().count() < 2:
+        raise ValueError("training visits must include both buying and non-buying visits")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),

@@ -253,6 +253,8 @@ def customer_spend_clusters(spark: SparkSession, data_dir: str, k: int = 4,
                 F.coalesce(F.sum(price("taxful_total_price")), F.lit(0)).cast("double").alias("s"))
            .select("customer_id", F.log1p("n").alias("x1"), F.log1p("s").alias("x2")))
     per = per.cache()
+    if per.limit(k).count() < k:
+        raise ValueError(f"k-means needs at least {k} customers")
     vec = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(per)
     model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0, featuresCol="features",
                    predictionCol="cluster").fit(vec)

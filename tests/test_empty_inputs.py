@@ -6,7 +6,9 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from clickfeed.plans import clickstream, companies, listings, orders, ratings, stock, visits
+from clickfeed.plans import (
+    clickstream, companies, listings, models, orders, ratings, stock, visits,
+)
 from clickfeed.streaming import feeds, hits
 from conftest import data_root
 
@@ -49,3 +51,10 @@ def test_funnel_lists_every_step_on_empty_tables(spark, empty_dir):
     rows = visits.conversion_funnel(spark, empty_dir).collect()
     assert [(r.step, r.visits) for r in rows] == [("view", 0), ("cart", 0), ("checkout", 0),
                                                   ("purchase", 0)]
+
+
+@pytest.mark.parametrize("job", [orders.customer_spend_clusters, models.rating_prediction,
+                                 models.purchase_propensity], ids=lambda j: j.__name__)
+def test_models_refuse_empty_tables(spark, empty_dir, job):
+    with pytest.raises(ValueError):
+        job(spark, empty_dir)
