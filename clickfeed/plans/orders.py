@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from clickfeed.functions.clickstream import trim_ws
 from clickfeed.operators.itemsets import frequent_itemsets
 from clickfeed.operators.messages import (
-    UUID4_PATTERN, assert_schema_valid, with_contract_violations, encode_json,
-    random_key,
+    UUID4_PATTERN, assert_schema_valid, delivery_audit, encode_json, frame, publish,
+    random_key, to_topic_records, with_contract_violations,
 )
 from clickfeed.operators.shaping import flatten_names, null_column
 from clickfeed.operators.upsert import insert_new_keys
-from clickfeed.schemas import SALES_CONTRACT, SALES_FIELDS, SALES_TOPIC
+from clickfeed.schemas import DEFAULT_SCHEMA_ID, SALES_CONTRACT, SALES_FIELDS, SALES_TOPIC
 from clickfeed.session import run_dir, table
 
 # Separator of the per-product values packed into one export cell.
@@ -81,16 +81,46 @@ def sales_messages(df: DataFrame, check_payloads: bool = False) -> DataFrame:
 SALES_COLUMNS = ["topic", "key"] + [n for n, _ in SALES_FIELDS]
 
 
-def sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every exported order as a flat 54-field message under a random key.
+def run_sales_feed(spark: SparkSession, export: DataFrame, out_dir: str,
+                   sink_format: str = "parquet", sink_options: dict | None = None,
+                   schema_id: int = DEFAULT_SCHEMA_ID) -> DataFrame:
+    """The sales feed job: build, store, frame and publish one message per export row.
+
+    Messages are stored once under ``out_dir``/messages, so their random keys are
+    fixed before anything publishes or audits them; framed records then go to the
+    sales topic (with the default parquet sink, a topic log under ``out_dir``/topic).
+    Returns the stored messages.
+    """
+    messages = sales_messages(export).withColumn("framed", frame(F.col("value"), schema_id))
+    stored = f"{out_dir}/messages"
+    messages.write.parquet(stored)
+    sent = spark.read.parquet(stored)
+    publish(to_topic_records(sent, SALES_TOPIC), sink_format, sink_options,
+            path=f"{out_dir}/topic")
+    return sent.select(*SALES_COLUMNS)
+
 
-    Messages are stored once, so the random keys are fixed before anything
-    publishes or audits them.
+def audit_sales_feed(spark: SparkSession, out_dir: str,
+                     topic_log: DataFrame | None = None) -> DataFrame:
+    """Delivery of every message of a sales feed run (see ``delivery_audit``).
+
+    Messages are numbered by their stored order; ``topic_log`` defaults to the
+    parquet topic log the run wrote.
     """
-    messages = sales_messages(exports(spark, data_dir))
-    out = run_dir(spark, "sales_feed")
-    messages.write.parquet(out)
-    return spark.read.parquet(out).select(*SALES_COLUMNS)
+    sent = (spark.read.parquet(f"{out_dir}/messages")
+            .select(F.monotonically_increasing_id().alias("position"),
+                    F.lit(SALES_TOPIC).alias("topic"), F.encode("key", "UTF-8").alias("key"),
+                    F.col("framed").alias("value")))
+    if topic_log is None:
+        topic_log = (spark.read.parquet(f"{out_dir}/topic")
+                     .withColumn("partition", F.lit(0))
+                     .withColumn("offset", F.monotonically_increasing_id()))
+    return delivery_audit(sent, topic_log)
+
+
+def sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported order as a flat 54-field message under a random key, published."""
+    return run_sales_feed(spark, exports(spark, data_dir), run_dir(spark, "sales_feed"))
 
 
 def uuid_key(spark: SparkSession, data_dir: str) -> DataFrame:

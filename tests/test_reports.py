@@ -10,6 +10,7 @@ from urllib.parse import unquote_plus
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from clickfeed.plans import clickstream, companies, models, orders, visits
 from conftest import data_root
@@ -233,3 +234,13 @@ def test_order_table_merges_are_idempotent(spark, sf, scratch_dir):
     got = spark.read.parquet(path)
     assert got.count() == export.select("order_id").distinct().count()
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, export.distinct().collect()))
+
+
+def test_sales_feed_publishes_every_message(spark, sf, scratch_dir):
+    out = f"{scratch_dir}/sales"
+    sent = orders.run_sales_feed(spark, orders.exports(spark, sf), out)
+    audit = orders.audit_sales_feed(spark, out).collect()
+    assert len(audit) == sent.count() == len(table(sf, "order_exports"))
+    assert all(r.delivered for r in audit)
+    framed = spark.read.parquet(f"{out}/topic").select(F.hex(F.substring("value", 1, 5))).distinct()
+    assert [r[0] for r in framed.collect()] == ["00000186A1"]
