@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfeed.functions.clickstream import trim_ws
-from clickfeed.operators.messages import DECIMAL_LITERAL, encode_json, number_from_text
+from clickfeed.operators.messages import (
+    DECIMAL_LITERAL, delivery_audit, encode_json, frame, number_from_text, publish,
+    to_topic_records,
+)
 from clickfeed.operators.shaping import latest_by_key
-from clickfeed.schemas import RATING_TOPIC
-from clickfeed.session import table
+from clickfeed.schemas import DEFAULT_SCHEMA_ID, RATING_TOPIC
+from clickfeed.session import run_dir, table
 from clickfeed.sources.files import scan_csv_inferred
 
 STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -70,8 +73,46 @@ RATING_FEED_COLUMNS = ["topic", "key", "CustomerId", "Rating", "Timestamp", "acc
 
 
 def rating_feed(spark: SparkSession, data_dir: str, now: str | None = None) -> DataFrame:
-    """Every rating as a time-stamped message keyed by customer id."""
-    return rating_messages(ratings(spark, data_dir), now).select(*RATING_FEED_COLUMNS)
+    """Every rating as a time-stamped message keyed by customer id: rejected ones
+    quarantined, accepted ones published (see ``run_rating_feed``)."""
+    return run_rating_feed(spark, ratings(spark, data_dir), run_dir(spark, "rating_feed"),
+                           now=now)
+
+
+def run_rating_feed(spark: SparkSession, ratings_df: DataFrame, out_dir: str,
+                    sink_format: str = "parquet", sink_options: dict | None = None,
+                    schema_id: int = DEFAULT_SCHEMA_ID, now: str | None = None) -> DataFrame:
+    """The rating feed job: check, quarantine, frame and publish every rating.
+
+    All messages are stored once under ``out_dir``/messages (so the stamp is fixed);
+    rejected rows with their violations go to ``out_dir``/quarantine; accepted ones
+    are framed and published keyed by CustomerId (with the default parquet sink, a
+    topic log under ``out_dir``/topic).  Returns the stored messages.
+    """
+    msgs = rating_messages(ratings_df, now).withColumn(
+        "framed", F.when(F.col("accepted"), frame(F.col("value"), schema_id)))
+    stored = f"{out_dir}/messages"
+    msgs.write.parquet(stored)
+    sent = spark.read.parquet(stored)
+    (sent.where(~F.col("accepted")).select("CustomerId", "raw", "violations")
+     .write.parquet(f"{out_dir}/quarantine"))
+    publish(to_topic_records(sent.where("accepted"), RATING_TOPIC), sink_format, sink_options,
+            path=f"{out_dir}/topic")
+    return sent.select(*RATING_FEED_COLUMNS)
+
+
+def audit_rating_feed(spark: SparkSession, out_dir: str,
+                      topic_log: DataFrame | None = None) -> DataFrame:
+    """Delivery of every accepted rating message of a run (see ``delivery_audit``)."""
+    sent = (spark.read.parquet(f"{out_dir}/messages").where("accepted")
+            .select(F.monotonically_increasing_id().alias("position"),
+                    F.lit(RATING_TOPIC).alias("topic"), F.encode("key", "UTF-8").alias("key"),
+                    F.col("framed").alias("value")))
+    if topic_log is None:
+        topic_log = (spark.read.parquet(f"{out_dir}/topic")
+                     .withColumn("partition", F.lit(0))
+                     .withColumn("offset", F.monotonically_increasing_id()))
+    return delivery_audit(sent, topic_log)
 
 
 def contract_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,3 +110,18 @@ def test_customer_feed_run_and_audit(spark, scratch_dir):
     assert len(audit) == len(lines) and all(r.delivered for r in audit)
     limited = run_customer_feed(spark, extract, f"{scratch_dir}/trial", limit=3).collect()
     assert sorted(r.position for r in limited) == [0, 1, 2]
+
+
+def test_rating_feed_run_quarantines_and_audits(spark, scratch_dir):
+    from clickfeed.plans.ratings import audit_rating_feed, run_rating_feed
+    # Made-up rating cells, good and bad, with repeated rows.
+    rows = [("acme", "4"), ("acme", "4"), ("beta", "five"), (None, " 3 "), ("gam", ""), ("d", "NaN")]
+    df = spark.createDataFrame(rows, "CustomerId string, Rating string")
+    out = f"{scratch_dir}/ratings"
+    sent = run_rating_feed(spark, df, out, now="2026-05-01 00:00:00").collect()
+    assert len(sent) == 6 and {r.Timestamp for r in sent} == {"2026-05-01 00:00:00"}
+    quarantined = spark.read.parquet(f"{out}/quarantine").collect()
+    assert sorted(r.raw for r in quarantined) == ["NaN", "five"]
+    assert all(r.violations == ["Rating"] for r in quarantined)
+    audit = audit_rating_feed(spark, out).collect()
+    assert len(audit) == 4 and all(r.delivered for r in audit)
