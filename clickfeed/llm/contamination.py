@@ -22,7 +22,7 @@ from clickfeed.session import cut_lineage, table
 
 #: Words between the starts of passages; a passage is two steps long.
 STEP = 20
-DIMENSIONS = 224
+DIMENSIONS = 128
 #: Least cosine of a candidate, and least share of an item's words in common order.
 COSINE = 0.45
 SHARED = 0.6
