@@ -22,13 +22,23 @@ from clickfeed.session import cut_lineage, table
 
 #: Bits of a fingerprint: parity of the shingles that fall on each bit.
 BITS = 1024
+#: Sets of at least this size have a second, wider fingerprint.
+LARGE, WIDE_BITS = 800, 16384
 #: Most documents of one segment on each side of a block, and rows of a task's blocks.
 BLOCK = 2_000
 TASK_ROWS = 20_000
 #: A shingle counts as frequent from this many documents of one piece of a task.
 FREQUENT = 3
 
-_INFO = "doc_id long, n int, code_a long, code_b long, print binary, cells array<int>, uses array<int>"
+_PAIR = "a long, b long, n_a int, n_b int"
+_INFO = "doc_id long, n int, code_a long, code_b long, print binary, wide binary, cells array<int>, uses array<int>"
+
+
+def _parities(document: np.ndarray, bits: np.ndarray, documents: int, size: int) -> list[bytes]:
+    """For each document, which bits an odd number of its shingles fall on."""
+    place = document * size + (bits % np.uint64(size)).astype(np.int64)
+    odd = np.bincount(place, minlength=documents * size).astype(np.uint8) & 1
+    return [x.tobytes() for x in np.packbits(odd.reshape(-1, size), axis=1)]
 
 
 def _describe(batches):
@@ -43,18 +53,23 @@ def _describe(batches):
                 sums = np.zeros(len(sets) + 1, dtype=np.uint64)
                 np.cumsum(buffers.mix64(sets + np.uint64(salt)), out=sums[1:])
                 codes.append((sums[firsts[1:]] - sums[firsts[:-1]]).astype(np.int64))
-            bits = (buffers.mix64(sets) % np.uint64(BITS)).astype(np.int64)
-            parity = np.bincount(document * BITS + bits, minlength=len(sizes) * BITS) & 1
-            prints = np.packbits(parity.astype(np.uint8).reshape(-1, BITS), axis=1)
+            bits = buffers.mix64(sets) % np.uint64(WIDE_BITS)
+            prints = _parities(document, bits, len(sizes), BITS)
+            large = sizes >= LARGE
+            number = np.cumsum(large) - 1
+            kept = large[document]
+            some = _parities(number[document[kept]], bits[kept], int(large.sum()), WIDE_BITS)
+            wide = [some[k] if own else None for k, own in zip(number.tolist(), large.tolist(), strict=True)]
             seen, uses = np.unique(sets, return_counts=True)
             often = uses >= FREQUENT
             lists = [[shingles.cells(seen[often]).tolist(), uses[often].tolist()]] + [[[], []]] * (len(sizes) - 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(rows.start, len(sizes)), pa.array(sizes, pa.int32()),
-                 pa.array(codes[0]), pa.array(codes[1]), pa.array([p.tobytes() for p in prints], pa.binary()),
+                 pa.array(codes[0]), pa.array(codes[1]), pa.array(prints, pa.binary()),
+                 pa.array(wide, pa.binary()),
                  pa.array([c for c, _ in lists], pa.list_(pa.int32())),
                  pa.array([u for _, u in lists], pa.list_(pa.int32()))],
-                names=["doc_id", "n", "code_a", "code_b", "print", "cells", "uses"])
+                names=["doc_id", "n", "code_a", "code_b", "print", "wide", "cells", "uses"])
 
 
 def _frequency(info: DataFrame) -> np.ndarray:
@@ -94,22 +109,30 @@ def _index(frequency: np.ndarray):
     return index
 
 
-def _within(prints_a: np.ndarray, prints_b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Whether fingerprints differ in no more bits than similar sets have differences."""
-    most = (shingles.SIMILAR[1] - shingles.SIMILAR[0]) * sizes // sum(shingles.SIMILAR)
-    return np.bitwise_count(prints_a ^ prints_b).sum(axis=1) <= most
+def _within(prints_a: np.ndarray, prints_b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes and fingerprints may be similar.
 
+    Fingerprints differ in no more bits than the sets do in shingles.
+    """
+    part, whole = shingles.SIMILAR
+    most = (whole - part) * (n_a.astype(np.int64) + n_b) // (whole + part)
+    sized = whole * np.minimum(n_a, n_b).astype(np.int64) >= part * np.maximum(n_a, n_b).astype(np.int64)
+    return sized & (np.bitwise_count(prints_a ^ prints_b).sum(axis=1) <= most)
 
-def _prints(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint64).reshape(-1, BITS // 64)
 
+def _prints(column, bits: int = BITS) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint64).reshape(-1, bits // 64)
 
-def _near_prints(batches):
-    for batch in batches:
-        if batch.num_rows:
-            sizes = batch.column("n_a").to_numpy().astype(np.int64) + batch.column("n_b").to_numpy()
-            near = _within(_prints(batch.column("print_a")), _prints(batch.column("print_b")), sizes)
-            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+def _near_prints(name: str, bits: int):
+    def near(batches):
+        for batch in batches:
+            if batch.num_rows:
+                prints = (_prints(batch.column(f"{name}_{side}"), bits) for side in "ab")
+                sizes = (batch.column(f"n_{side}").to_numpy() for side in "ab")
+                yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(_within(*prints, *sizes)))
+
+    return near
 
 
 def _block_pairs(rows: pa.Table) -> pa.Table:
@@ -123,14 +146,16 @@ def _block_pairs(rows: pa.Table) -> pa.Table:
     new[1:] = (code[1:] != code[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
     starts = np.flatnonzero(new)
     ends = np.repeat(np.append(starts[1:], len(ids)), np.diff(np.append(starts, len(ids))))
-    found, left, step = [np.zeros((0, 2), dtype=np.int64)], np.arange(len(ids)), 1
+    found, left, step = [np.zeros((0, 4), dtype=np.int64)], np.arange(len(ids)), 1
     while len(left := left[left + step < ends[left]]):
         at = left[component[left] != component[left + step]]
-        near = _within(prints[at], prints[at + step], sizes[at].astype(np.int64) + sizes[at + step])
-        found.append(np.sort(np.column_stack([ids[at[near]], ids[at[near] + step]]), axis=1))
+        near = _within(prints[at], prints[at + step], sizes[at], sizes[at + step])
+        at = at[near]  # ordered by id, so the smaller comes first
+        found.append(np.column_stack([ids[at], ids[at + step], sizes[at], sizes[at + step]]))
         step += 1
     pairs = np.unique(np.concatenate(found), axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "n_a": pairs[:, 2].astype(np.int32),
+                     "n_b": pairs[:, 3].astype(np.int32)})
 
 
 def _sets(batches):
@@ -160,8 +185,12 @@ def _on_both(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+def _similar_pairs(docs: DataFrame, pairs: DataFrame, info: DataFrame) -> DataFrame:
+    """The pairs whose whole sets are similar enough; large ones pass a wider test first."""
+    large = F.least("n_a", "n_b") >= LARGE
+    wide = _on_both(pairs.where(large).select("a", "b"), info.where("wide is not null"), "n", "wide")
+    pairs = cut_lineage(pairs.where(~large).select("a", "b").union(
+        wide.mapInArrow(_near_prints("wide", WIDE_BITS), _PAIR).select("a", "b")).distinct(), "near-pairs")
     ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
     compared, _ = bloom.split_by_keys(docs, "doc_id", ids)
     sets = cut_lineage(compared.mapInArrow(_sets, "doc_id long, s binary"), "compared-sets")
@@ -184,14 +213,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     by_code = Window.partitionBy("code")
     shared = cut_lineage(
         indexed.withColumn("plainest", F.first("doc_id").over(by_code.orderBy("odd", "doc_id")))
-        .withColumn("n", F.count("*").over(by_code)).where("n > 1").select("code", "doc_id", "plainest"),
+        .withColumn("n", F.count("*").over(by_code)).where("n > 1").select("code", "doc_id", "plainest", "n"),
         "shared-segments")
 
     # First round: each document with the plainest one under the same segment.
     stars = (shared.where("doc_id != plainest")
              .select(F.least("doc_id", "plainest").alias("a"), F.greatest("doc_id", "plainest").alias("b")).distinct())
-    near = _on_both(stars, info, "n", "print").mapInArrow(_near_prints, "a long, b long").distinct()
-    links = _similar_pairs(docs, cut_lineage(near, "star-pairs"))
+    near = _on_both(stars, info, "n", "print").mapInArrow(_near_prints("print", BITS), _PAIR)
+    links = _similar_pairs(docs, cut_lineage(near, "star-pairs"), info)
 
     copies = info.where("n > 0 and doc_id is not null")
     sets = ["code_a", "code_b", "n"]
@@ -204,13 +233,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     # Second round: documents under one segment whose groups are still apart.
     component = F.coalesce("component", "doc_id")
-    rest = shared.where("doc_id != plainest").join(first, "doc_id", "left").select("code", "doc_id", component.alias("component"))
-    apart = (rest.groupBy("code").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                      F.count("*").alias("times"))
-             .where("least < most").select("code", F.ceil(F.col("times") / BLOCK).cast("int").alias("blocks")))
+    rest = (shared.where("doc_id != plainest and n > 2").join(first, "doc_id", "left")
+            .select("code", "doc_id", component.alias("component"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    apart = F.min("component").over(by_code) < F.max("component").over(by_code)
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     blocks = cut_lineage(
-        rest.join(apart, "code").withColumn("block", block)
+        rest.withColumn("apart", apart).where("apart").withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("code", "doc_id", "component", F.least("block", "other").alias("low"),
                 F.greatest("block", "other").alias("high")), "blocks")
@@ -218,8 +246,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     task = F.pmod(F.xxhash64("code", "low", "high"), F.lit(tasks))
     prints = info.where("doc_id is not null").select("doc_id", "n", "print")
     pairs = (blocks.join(prints, "doc_id").groupBy(task.alias("task"))
-             .applyInArrow(_block_pairs, "a long, b long").distinct())
-    more = _similar_pairs(docs, cut_lineage(pairs, "block-pairs"))
+             .applyInArrow(_block_pairs, _PAIR).distinct())
+    more = _similar_pairs(docs, cut_lineage(pairs, "block-pairs"), info)
     groups = _joined(first, more)
     return (info.join(groups, "doc_id", "left")
             .select("doc_id", F.col("n").cast("long").alias("n_shingles"), component.alias("component_id")))
