@@ -1,7 +1,8 @@
 """Texts as sequences of distinct chunks, for tokenizers that split before single spaces.
 
 Byte-level BPE tokens never reach across a single space between two visible characters,
-so a text may be cut there and each distinct chunk encoded once for a whole batch.
+nor from an ASCII letter to a punctuation mark, so a text may be cut there and each
+distinct chunk encoded once for a whole batch.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ def _table(values) -> np.ndarray:
 
 _BLANK = _table([*range(33), 127])
 _LEAD = _table(_WIDE_SPACES)
+_LETTER = _table([*range(65, 91), *range(97, 123)])
+_MARK = _table([*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])
 
 
 def chunk_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -34,6 +37,7 @@ def chunk_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         lead = _LEAD[data]
         cut[2:] &= ~lead[:-2]
         cut[3:] &= ~lead[:-3]
+    cut[1:] |= _MARK[data[1:]] & _LETTER[data[:-1]]
     cut[bounds[:-1][bounds[:-1] < len(data)]] = True
     return np.flatnonzero(cut)
 

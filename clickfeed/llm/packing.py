@@ -39,6 +39,7 @@ END = 2
 ROUNDS = 3
 RULES_PER_ROUND = 2048
 LEAST_USES = 24  # a rule must replace that many pairs
+WORDS = 1024  # encoded in one go
 _CELLS = 20  # bits of the table that counts pairs
 
 _BLOCK = ("part int, before long, tokens long, vocabulary int, doc_ids binary, unnamed binary, "
@@ -117,6 +118,37 @@ def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, vocabula
     return chunks.gather(ids, bounds, symbols)[0]
 
 
+def _encode(encoder, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all chunks, and the bounds of each chunk in them.
+
+    Words are encoded many at a time, one a line: the tokenizer splits at line ends, and
+    the line ends' own id tells the words apart again.
+    """
+    texts = [chunk.decode() for chunk in found]
+    word = np.array([t[:1] == " " and len(t.split()) == 1 and not t[-1].isspace() for t in texts], dtype=bool)
+    line_end = encoder.encode("\n", add_special_tokens=False).ids
+    order = np.concatenate([np.flatnonzero(word), np.flatnonzero(~word)])
+    words, rest = ([texts[i] for i in np.flatnonzero(x)] for x in (word, ~word))
+    joined = ["\n".join(words[i:i + WORDS]) + "\n" for i in range(0, len(words), WORDS)]
+    flat = _ids(encoder, joined)[0]
+    ends = np.flatnonzero(flat == line_end[0])
+    if len(line_end) != 1 or len(ends) != len(words):
+        raise ValueError("the tokenizer does not keep line ends apart from the words between them")
+    codes, offsets = _ids(encoder, rest)
+    sizes = np.concatenate([np.diff(ends, prepend=-1) - 1, np.diff(offsets)]).astype(np.int64)
+    codes = np.concatenate([flat[flat != line_end[0]], codes])
+    place = np.empty(len(order), dtype=np.int64)
+    place[order] = np.arange(len(order))
+    return chunks.gather(codes, np.concatenate([[0], np.cumsum(sizes)]), place)
+
+
+def _ids(encoder, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    found = [np.array(x.ids, dtype=np.int32) for start in range(0, len(texts), 10_000)
+             for x in encoder.encode_batch_fast(texts[start:start + 10_000], add_special_tokens=False)]
+    return (np.concatenate([np.zeros(0, dtype=np.int32), *found]),
+            np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64))
+
+
 def _packer(tokenizer: str):
     """Function from batches of texts in document order to blocks."""
     def pack(batches):
@@ -127,13 +159,7 @@ def _packer(tokenizer: str):
         vocabulary, before = encoder.get_vocab_size(), 0
         for batch in batches:
             chunked = chunks.ChunkedBatch(batch)
-            found = [x.ids for start in range(0, len(chunked.chunks), 10_000)
-                     for x in encoder.encode_batch_fast(
-                         [c.decode() for c in chunked.chunks[start:start + 10_000]], add_special_tokens=False)]
-            offsets = np.zeros(len(found) + 1, dtype=np.int64)
-            np.cumsum([len(x) for x in found], out=offsets[1:])
-            codes = np.fromiter((i for x in found for i in x), dtype=np.int32, count=int(offsets[-1]))
-            del found
+            codes, offsets = _encode(encoder, chunked.chunks)
             row = 0
             for ids, bounds in chunked.texts(codes, offsets):
                 names = batch.column("doc_id").slice(row, len(bounds) - 1)
