@@ -118,11 +118,29 @@ def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, vocabula
     return chunks.gather(ids, bounds, symbols)[0]
 
 
-def _encode(encoder, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all chunks, and the bounds of each chunk in them.
+#: Ids of common chunks, kept by a worker from task to task; bounded.
+_KNOWN: dict[bytes, bytes] = {}
+MOST_KNOWN = 200_000
+
 
-    Words are encoded many at a time, one a line: the tokenizer splits at line ends, and
-    the line ends' own id tells the words apart again.
+def _encode(encoder, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all chunks, and the bounds of each chunk in them."""
+    values = [_KNOWN.get(chunk) for chunk in found]
+    missing = [i for i, value in enumerate(values) if value is None]
+    codes, bounds = _encode_new(encoder, [found[i] for i in missing])
+    raw, edges = codes.tobytes(), (bounds * 4).tolist()
+    for i, start, end in zip(missing, edges[:-1], edges[1:], strict=True):
+        values[i] = raw[start:end]
+    for i in missing[:max(0, MOST_KNOWN - len(_KNOWN))]:
+        _KNOWN[found[i]] = values[i]
+    return (np.frombuffer(b"".join(values), dtype=np.int32),
+            np.concatenate([[0], np.cumsum([len(v) // 4 for v in values])]).astype(np.int64))
+
+
+def _encode_new(encoder, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Encode chunks, words many at a time, one a line.
+
+    The tokenizer splits at line ends, and the line ends' own id tells the words apart.
     """
     texts = [chunk.decode() for chunk in found]
     word = np.array([t[:1] == " " and len(t.split()) == 1 and not t[-1].isspace() for t in texts], dtype=bool)
@@ -156,6 +174,9 @@ def _packer(tokenizer: str):
         from tokenizers import Tokenizer
         encoder = Tokenizer.from_str(tokenizer)
         encoder.encode_special_tokens = True  # their strings in a text are ordinary text
+        if _KNOWN.get(b"") != tokenizer.encode():
+            _KNOWN.clear()
+            _KNOWN[b""] = tokenizer.encode()  # no chunk is empty
         vocabulary, before = encoder.get_vocab_size(), 0
         for batch in batches:
             chunked = chunks.ChunkedBatch(batch)

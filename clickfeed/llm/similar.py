@@ -23,7 +23,7 @@ from clickfeed.session import cut_lineage, table
 #: Bits of a fingerprint: parity of the shingles that fall on each bit.
 BITS = 1024
 #: Sets of at least this size have a second, wider fingerprint.
-LARGE, WIDE_BITS = 800, 16384
+LARGE, WIDE_BITS = 800, 4096
 #: Most documents of one segment on each side of a block, and rows of a task's blocks.
 BLOCK = 2_000
 TASK_ROWS = 20_000
@@ -142,6 +142,9 @@ def _block_pairs(rows: pa.Table) -> pa.Table:
     order = np.lexsort((ids, high, low, code))
     code, low, high, component, ids, sizes = (x[order] for x in (code, low, high, component, ids, sizes))
     prints = _prints(rows.column("print"))[order]
+    wide = rows.column("wide").take(pa.array(order))
+    number = np.cumsum(wide.is_valid().to_numpy()) - 1
+    wide = _prints(wide.drop_null(), WIDE_BITS)
     new = np.ones(len(ids), dtype=bool)
     new[1:] = (code[1:] != code[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
     starts = np.flatnonzero(new)
@@ -150,6 +153,11 @@ def _block_pairs(rows: pa.Table) -> pa.Table:
     while len(left := left[left + step < ends[left]]):
         at = left[component[left] != component[left + step]]
         near = _within(prints[at], prints[at + step], sizes[at], sizes[at + step])
+        at = at[near]
+        both = np.flatnonzero(np.minimum(sizes[at], sizes[at + step]) >= LARGE)
+        x, y = at[both], at[both] + step
+        near = np.ones(len(at), dtype=bool)
+        near[both] = _within(wide[number[x]], wide[number[y]], sizes[x], sizes[y])
         at = at[near]  # ordered by id, so the smaller comes first
         found.append(np.column_stack([ids[at], ids[at + step], sizes[at], sizes[at + step]]))
         step += 1
@@ -244,7 +252,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                 F.greatest("block", "other").alias("high")), "blocks")
     tasks = max(1, blocks.count() // TASK_ROWS)
     task = F.pmod(F.xxhash64("code", "low", "high"), F.lit(tasks))
-    prints = info.where("doc_id is not null").select("doc_id", "n", "print")
+    prints = info.where("doc_id is not null").select("doc_id", "n", "print", "wide")
     pairs = (blocks.join(prints, "doc_id").groupBy(task.alias("task"))
              .applyInArrow(_block_pairs, _PAIR).distinct())
     more = _similar_pairs(docs, cut_lineage(pairs, "block-pairs"), info)
