@@ -10,7 +10,7 @@ from clickfeed.plans import (
     clickstream, companies, listings, models, orders, ratings, stock, visits,
 )
 from clickfeed.streaming import feeds, hits
-from conftest import data_root
+from compare import data_root
 
 TABLES = ["hit_log", "company_records", "rating_rows", "order_exports", "product_listings",
           "stock_lines"]

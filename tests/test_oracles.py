@@ -5,8 +5,7 @@ import os
 import pytest
 
 from clickfeed.plans import clickstream, companies, listings, orders, ratings, stock, visits
-from compare import assert_same, sql_text
-from conftest import data_root
+from compare import assert_same, data_root, sql_text
 
 QUERIES = {
     "purchase_referrals": clickstream.purchase_referrals,

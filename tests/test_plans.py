@@ -8,7 +8,7 @@ import re
 import pytest
 
 from clickfeed.plans import clickstream, orders, ratings, stock, visits
-from conftest import data_root
+from compare import data_root
 
 
 @pytest.fixture(scope="module")

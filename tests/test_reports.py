@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickfeed.plans import clickstream, companies, models, orders, visits
-from conftest import data_root
+from compare import data_root
 
 
 @pytest.fixture(scope="module")

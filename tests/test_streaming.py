@@ -13,7 +13,7 @@ from clickfeed.plans.ratings import rating_messages
 from clickfeed.sources.files import conform_hits
 from clickfeed.streaming import feeds, hits
 from clickfeed.streaming.common import drain
-from conftest import data_root
+from compare import data_root
 
 
 def _split(df: pd.DataFrame, order: str, parts: int):
