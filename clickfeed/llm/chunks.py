@@ -50,7 +50,7 @@ class ChunkedBatch:
         self.chunks: list[bytes] = []
         order: list[np.ndarray] = []
         self.documents: list[tuple[np.ndarray, np.ndarray]] = []
-        for _, data, bounds in buffers.pieces(batch, text):
+        for _, data, bounds in buffers.pieces(batch, text, 2 * buffers.PIECE_BYTES):
             starts = chunk_bounds(data, bounds)
             ends = np.append(starts[1:], len(data))
             codes, first, where = np.unique(buffers.span_hashes(data, starts, ends),

@@ -17,12 +17,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from clickfeed.llm import chunks
+from clickfeed.llm import buffers, chunks
 from clickfeed.session import table
 
 #: Splits a text into the pieces that merges never cross; belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Text whose distinct pieces are held at once.
+BATCH_BYTES = 8 << 20
+
 _NONE = np.iinfo(np.int32).max
 
 
@@ -166,8 +169,9 @@ class Codec:
 
     def encode_batch(self, batch: pa.RecordBatch):
         """Per piece of the batch: the ids of its texts, and the bounds of each text."""
-        chunked = chunks.ChunkedBatch(batch)
-        yield from chunked.texts(*self.encode_chunks(chunked.chunks))
+        for part in buffers.parts(batch, BATCH_BYTES):
+            chunked = chunks.ChunkedBatch(part)
+            yield from chunked.texts(*self.encode_chunks(chunked.chunks))
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that ids stand for, and the bounds of each text in them."""

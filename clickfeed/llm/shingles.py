@@ -56,11 +56,6 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return total[new], np.searchsorted(document[new], np.arange(len(words) + 1))
 
 
-def similar(size_a: int, size_b: int, both: int) -> bool:
-    """Whether the similarity of two sets that share ``both`` shingles reaches the limit."""
-    return both > 0 and SIMILAR[1] * both >= SIMILAR[0] * (size_a + size_b - both)
-
-
 def cells(shingles: np.ndarray) -> np.ndarray:
     """Cell of each shingle in the table of frequent shingles."""
     return (shingles >> np.uint64(44)).astype(np.int64)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickfeed.llm import bloom, buffers, shingles
@@ -168,21 +168,18 @@ def _block_pairs(rows: pa.Table) -> pa.Table:
 
 def _sets(batches):
     for batch in batches:
-        out = []
-        for _, data, bounds in buffers.pieces(batch):
+        for rows, data, bounds in buffers.pieces(batch):
             sets, firsts = shingles.shingle_sets(data, bounds)
-            out += [sets[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.binary())], names=["doc_id", "s"])
+            lists = pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(sets.view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(rows.start, len(lists)), lists], names=["doc_id", "s"])
 
 
-def _links(batches):
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("s_a").to_pylist(), batch.column("s_b").to_pylist(), strict=True):
-            x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True)) if len(x) and len(y) else 0
-            keep.append(shingles.similar(len(x), len(y), both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _linked() -> Column:
+    """Whether the sets s_a and s_b are similar enough."""
+    part, whole = shingles.SIMILAR
+    both = F.size(F.array_intersect("s_a", "s_b"))
+    return (both > 0) & (whole * both >= part * (F.size("s_a") + F.size("s_b") - both))
 
 
 def _on_both(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
@@ -201,8 +198,8 @@ def _similar_pairs(docs: DataFrame, pairs: DataFrame, info: DataFrame) -> DataFr
         wide.mapInArrow(_near_prints("wide", WIDE_BITS), _PAIR).select("a", "b")).distinct(), "near-pairs")
     ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
     compared, _ = bloom.split_by_keys(docs, "doc_id", ids)
-    sets = cut_lineage(compared.mapInArrow(_sets, "doc_id long, s binary"), "compared-sets")
-    return cut_lineage(_on_both(pairs, sets, "s").mapInArrow(_links, "a long, b long").distinct(), "links")
+    sets = cut_lineage(compared.mapInArrow(_sets, "doc_id long, s array<long>"), "compared-sets")
+    return cut_lineage(_on_both(pairs, sets, "s").where(_linked()).select("a", "b").distinct(), "links")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
