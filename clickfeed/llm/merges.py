@@ -24,7 +24,7 @@ from clickfeed.session import table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Text whose distinct pieces are held at once.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 _NONE = np.iinfo(np.int32).max
 
