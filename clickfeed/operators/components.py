@@ -18,7 +18,7 @@ from clickfeed.session import cut_lineage
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         attr: str = "attr", max_rounds: int = 100) -> DataFrame:
+                         attr: str = "attr") -> DataFrame:
     """Label each node with the smallest node of its component.
 
     ``nodes`` has the column ``node``; ``edges`` has ``node`` and ``attr``.  Returns
@@ -27,7 +27,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     e = cut_lineage(edges.select(node, attr).distinct(), "component_edges")
     labels = nodes.select(node).distinct().withColumn("label", F.col(node))
     first = True
-    for _ in range(max_rounds):
+    while True:
         if first:
             # Every label starts as the node itself: no join needed in the first round.
             attr_min = e.groupBy(attr).agg(F.min(node).alias("_al"))
@@ -46,6 +46,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         labels = jumped.drop("_old")
         if not changed:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")

@@ -1,17 +1,12 @@
 """Order-dependent operators that stay distributed.
 
 A window without PARTITION BY runs in a single task.  These operators instead cut
-the data into contiguous ranges of the order key ("chunks", balanced by approximate
-quantiles), work inside each chunk in parallel, and combine the per-chunk totals,
+the data into contiguous ranges of the order key ("chunks", by range partitioning), work inside each chunk in parallel, and combine the per-chunk totals,
 which are small (one row per chunk) and therefore safe to broadcast.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,55 +15,18 @@ from clickfeed.session import cut_lineage
 _CHUNK = "_chunk"
 
 
-# Upper bound on the number of ranges.  It keeps the quantile sketch small (its
-# relative error is 1 / (4 * chunks)) while each range stays a fraction of the data
-# that one task sorts with spilling.
-MAX_CHUNKS = 20_000
-
-
-def default_chunks(df: DataFrame) -> int:
-    """Number of chunks: the cluster's parallelism or the input's partitions, capped."""
-    spark = df.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions(), 1)
-    return min(wanted, MAX_CHUNKS)
-
-
-def range_chunks(df: DataFrame, order_col: str, n_chunks: int | None = None) -> DataFrame:
-    """Add ``_chunk``: the index of the contiguous range of ``order_col`` a row falls in.
+def range_chunks(df: DataFrame, order_cols: list[str], n_chunks: int | None = None) -> DataFrame:
+    """Add ``_chunk``: the index of the contiguous range of the order keys a row falls in.
 
-    Range bounds come from ``approxQuantile`` (one pass; Spark's driver receives only
-    the ``n_chunks - 1`` bounds).  The chunk index never decreases as the order key
-    grows, so chunks are contiguous in key order.  A single key value holding more
-    rows than a chunk (it repeats among the bounds, as a large group of copies
-    does) is spread over as many sub-chunks as it spans, by a per-row id; its rows
-    are tied in key order, so any split keeps the order.  The tagged rows are then
-    materialized, so every later read sees the same split.  ``order_col`` must not
-    be null.
+    Spark's range partitioning on the keys themselves cuts the ranges, so keys of any
+    sortable type and size keep their order, and null keys come first.  A per-row
+    tie-breaker lets it spread a key that many rows share over several ranges.  The
+    tagged rows are materialized, so every later read sees the same split.
     """
-    n = n_chunks or default_chunks(df)
-    probs = [i / n for i in range(1, n)]
-    bounds = df.approxQuantile(order_col, probs, 1.0 / (4 * n)) if probs else []
-    bounds = [float(b) for b in bounds if b is not None]
-    spans = {v: m + 1 for v, m in Counter(bounds).items() if m > 1}
-    # A spread value gets a bucket of its own: [v, next double after v).
-    edges = set(bounds) | {math.nextafter(v, math.inf) for v in spans}
-    if not edges:
-        # Empty input or a single chunk: every row is in chunk 0.
-        return df.withColumn(_CHUNK, F.lit(0).cast("bigint"))
-    splits = [float("-inf")] + sorted(edges) + [float("inf")]
-    keyed = df.withColumn("_chunk_key", F.col(order_col).cast("double"))
-    tagged = Bucketizer(splits=splits, inputCol="_chunk_key", outputCol="_bucket").transform(keyed)
-    if not spans:
-        return tagged.drop("_chunk_key").withColumn(_CHUNK, F.col("_bucket").cast("bigint")) \
-            .drop("_bucket")
-    width = max(spans.values())
-    # One row per spread value, fewer than the chunk count: a bounded broadcast.
-    span_table = df.sparkSession.createDataFrame(
-        [(v, m) for v, m in spans.items()], "_chunk_key double, _span int")
-    sub = F.coalesce(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_span")), F.lit(0))
-    spread = (tagged.join(F.broadcast(span_table), "_chunk_key", "left")
-              .withColumn(_CHUNK, (F.col("_bucket").cast("bigint") * width + sub).cast("bigint")))
-    return cut_lineage(spread.drop("_chunk_key", "_bucket", "_span"), "ordered_chunks")
+    tied = df.withColumn("_tie", F.xxhash64(F.monotonically_increasing_id()))
+    keys = [*order_cols, "_tie"]
+    ranged = tied.repartitionByRange(n_chunks, *keys) if n_chunks else tied.repartitionByRange(*keys)
+    return cut_lineage(ranged.withColumn(_CHUNK, F.spark_partition_id()).drop("_tie"), "ordered_chunks")
 
 
 def _chunk_window(*order: str | Column):
@@ -83,7 +41,7 @@ def row_ordinal(df: DataFrame, order_cols: list[str], name: str = "position",
     all earlier chunks.  The result does not depend on how the input is partitioned.
     Rows tied on all order columns get consecutive positions in an unspecified order.
     """
-    chunked = range_chunks(df, order_cols[0], n_chunks)
+    chunked = range_chunks(df, order_cols, n_chunks)
     local = chunked.withColumn("_rn", F.row_number().over(_chunk_window(*order_cols)))
     offsets = (chunked.groupBy(_CHUNK).agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(F.sum("_n").over(
@@ -101,7 +59,7 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, name: str = "prior_
 
     Null for the first row.  Rows are assumed unique in ``order_col``.
     """
-    chunked = range_chunks(df, order_col, n_chunks)
+    chunked = range_chunks(df, [order_col], n_chunks)
     before = _chunk_window(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = chunked.withColumn("_local", F.max(value_col).over(before))
     prefix = (chunked.groupBy(_CHUNK).agg(F.max(value_col).alias("_cmax"))

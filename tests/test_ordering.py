@@ -50,7 +50,7 @@ def test_row_ordinal_splits_a_hot_key(spark):
     ordered = sorted(out.collect(), key=lambda r: r.position)
     assert [r.k for r in ordered] == sorted(k for k, _ in rows)
     from clickfeed.operators.ordering import range_chunks
-    chunks = range_chunks(df, "k", 12).where("k = 7").select("_chunk").distinct().count()
+    chunks = range_chunks(df, ["k"], 12).where("k = 7").select("_chunk").distinct().count()
     assert chunks > 1
 
 
@@ -60,3 +60,14 @@ def test_row_ordinal_on_empty_and_single_chunk(spark):
     df = spark.createDataFrame([(3,), (1,), (2,)], "k long")
     got = sorted((r.k, r.position) for r in row_ordinal(df, ["k"], n_chunks=1).collect())
     assert got == [(1, 0), (2, 1), (3, 2)]
+
+
+def test_positions_with_null_large_and_tied_keys(spark):
+    """No row is lost or misplaced: null keys first, ids above 2**53, one key on many rows."""
+    keys = [None, None, *range(2**60, 2**60 + 500), *[2**60 + 600] * 700]
+    rows = [(k, i) for i, k in enumerate(keys)]
+    random.Random(3).shuffle(rows)
+    df = spark.createDataFrame(rows, "k long, i long").repartition(7)
+    found = sorted((r["position"], r["k"]) for r in row_ordinal(df, ["k"], n_chunks=6).collect())
+    assert [p for p, _ in found] == list(range(len(keys)))
+    assert [k for _, k in found] == keys
