@@ -12,12 +12,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 PIECE_BYTES = 1 << 20
+#: Most bytes that Spark hands to a Python task at once (a longer text comes alone).
+BATCH_BYTES = 4 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to cut batches for Python tasks by their bytes.
+
+    Whole texts make large rows: by Spark's own limit each task would hold 64 MB a batch,
+    several times over, in the executor and in its Python worker.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers, one to one."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -95,7 +95,7 @@ def learn(docs: DataFrame, most: int = LEARN_FROM) -> tuple[list[str], np.ndarra
     Learns from ``text`` and non-null ``lang`` of about ``most`` documents.  Without any
     labelled text there are no languages.
     """
-    sample = bounded_sample(docs.where("lang is not null").select("doc_id", "text", "lang"),
+    sample = bounded_sample(buffers.in_small_batches(docs).where("lang is not null").select("doc_id", "text", "lang"),
                             "doc_id", most)
     counted = (sample.select("text", "lang").mapInArrow(_count, "lang string, bucket int, n long")
                .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())

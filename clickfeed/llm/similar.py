@@ -211,7 +211,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     are linked with nothing.  Rows with the same doc_id are one document with the links of
     each; rows with a null doc_id belong to no component.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = buffers.in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     info = cut_lineage(docs.mapInArrow(_describe, _INFO), "shingle-sets")
     named = docs.where("doc_id is not null")
     indexed = named.mapInArrow(_index(_frequency(info)), "code long, odd int, doc_id long")
