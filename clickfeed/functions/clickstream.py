@@ -38,7 +38,8 @@ def split_list(c) -> Column:
 
 def event_code(token) -> Column:
     """A token's integer code: trimmed, base-10, optional sign, 32-bit; else null."""
-    return trim_ws(token).try_cast("int")
+    t = trim_ws(token)
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
 
 
 def event_codes(event_list) -> Column:

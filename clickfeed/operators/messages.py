@@ -201,6 +201,8 @@ def delivery_audit(sent: DataFrame, log: DataFrame) -> DataFrame:
     Returns position, key (text), delivered, partition and offset.
     """
     group = ["topic", "key", "value"]
+    # Values are compared by their SHA-256, so whole messages are never shuffled.
+    sent, log = (side.withColumn("value", F.sha2("value", 256)) for side in (sent, log))
     s = rank_within_groups(sent.select("position", *group), group, ["position"], "_k")
     lg = rank_within_groups(log.select(*group, "partition", "offset"), group, ["offset"], "_k")
     records = lg.select(F.struct(*group).alias("_m"), F.col("_k").alias("_lk"),
@@ -212,6 +214,13 @@ def delivery_audit(sent: DataFrame, log: DataFrame) -> DataFrame:
                           F.col("partition").cast("int"), F.col("offset").cast("bigint"))
 
 
+def store_delivery(audit: DataFrame, out_dir: str) -> None:
+    """Keep a run's delivery report (``out_dir``/delivery) and totals (``out_dir``/delivery_totals)."""
+    audit.write.parquet(f"{out_dir}/delivery")
+    stored = audit.sparkSession.read.parquet(f"{out_dir}/delivery")
+    audit_totals(stored).write.parquet(f"{out_dir}/delivery_totals")
+
+
 def audit_totals(audit: DataFrame) -> DataFrame:
     """One row: sent, delivered and missing message counts."""
     return audit.agg(F.count(F.lit(1)).alias("sent"),

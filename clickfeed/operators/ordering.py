@@ -76,13 +76,13 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[st
     """Add a gap-free 1-based rank inside each group, safe for very large groups.
 
     Each group is spread over ``salts`` sub-groups (by default as many as the
-    cluster's parallelism or the input's partitions) by a hash of the order columns;
+    cluster's parallelism) by a hash of the order columns;
     rows are numbered inside a sub-group and offset by the sizes of the earlier
     sub-groups.  Ranks inside a group are a one-to-one numbering 1..n, stable across
     reruns, but not in ``order_cols`` order across sub-groups.  Group keys may be
     null; nulls form their own group.
     """
-    salts = salts or default_chunks(df)
+    salts = salts or df.sparkSession.sparkContext.defaultParallelism
     g = F.struct(*group_cols)
     salted = (df.withColumn("_g", g)
               .withColumn("_salt", F.pmod(F.xxhash64(*order_cols), F.lit(salts))))

@@ -9,9 +9,8 @@ The visit numbers are exactly those of a single ordered pass over each visitor's
 hits.
 
 ``summarize_visits`` is the cheaper form for visit-level results: hits are reduced
-to visit fragments (the part of a visit inside one bucket) in the same stage as the
-bucket window, and only fragments are stitched, so the hits are read and shuffled
-once.  ``assign_visits`` labels every hit, for jobs that need hit-level detail.
+to one row per visitor and bucket, partly before the shuffle, and only those rows are
+stitched.  ``assign_visits`` labels every hit, for jobs that need hit-level detail.
 """
 
 from __future__ import annotations
@@ -61,29 +60,30 @@ def assign_visits(hits: DataFrame, visitor_cols=("ip", "user_agent"), t: str = "
 
 
 def summarize_visits(hits: DataFrame, aggs: list, merges: list, visitor_cols=("ip", "user_agent"),
-                     t: str = "t", tiebreak: str = "hit_id", gap: int = VISIT_GAP_SECONDS,
+                     t: str = "t", gap: int = VISIT_GAP_SECONDS,
                      bucket_seconds: int = 300) -> DataFrame:
     """One row per visit: ``_visitor``, ``visit_no``, ``start_t``, ``end_t`` and merged aggregates.
 
-    ``aggs`` are aggregate Columns over hits, computed per fragment; ``merges`` are
-    aggregate Columns over those fragment columns (for example ``F.sum("hits")`` for
+    ``aggs`` are aggregate Columns over hits, computed per bucket; ``merges`` are
+    aggregate Columns over those bucket columns (for example ``F.sum("hits")`` for
     a count, ``F.min`` for a first value), computed per visit.  Both must be
-    decomposable (sum, min, max, count).
+    decomposable (sum, min, max, count).  A bucket may be no longer than the gap, so
+    that no visit ends inside one.
     """
-    v = (hits.withColumn("_visitor", F.struct(*visitor_cols))
-         .withColumn("_bucket", F.floor(F.col(t) / bucket_seconds)))
-    w = Window.partitionBy("_visitor", "_bucket").orderBy(t, tiebreak)
-    v = v.withColumn("_break", F.coalesce(
-        (F.col(t) - F.lag(t).over(w) > gap).cast("int"), F.lit(0)))
-    v = v.withColumn("_frag", F.sum("_break").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    frags = v.groupBy("_visitor", "_bucket", "_frag").agg(
-        F.min(t).alias("_frag_first"), F.max(t).alias("_frag_last"), *aggs)
-    wf = Window.partitionBy("_visitor").orderBy("_bucket", "_frag")
-    frags = (frags.withColumn("_prev_last", F.lag("_frag_last").over(wf))
-             .withColumn("_opens", (F.col("_prev_last").isNull()
-                                    | (F.col("_frag_first") - F.col("_prev_last") > gap)).cast("int"))
-             .withColumn("visit_no", F.sum("_opens").over(
-                 wf.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")))
-    return frags.groupBy("_visitor", "visit_no").agg(
-        F.min("_frag_first").alias("start_t"), F.max("_frag_last").alias("end_t"), *merges)
+    if bucket_seconds > gap + 1:
+        raise ValueError("a bucket may be no longer than the gap between visits")
+    fragments = (hits.withColumn("_visitor", F.struct(*visitor_cols))
+                 .groupBy("_visitor", F.floor(F.col(t) / bucket_seconds).alias("_bucket"))
+                 .agg(F.min(t).alias("_first"), F.max(t).alias("_last"), *aggs))
+    return stitch_visits(fragments, merges, gap)
+
+
+def stitch_visits(fragments: DataFrame, merges: list, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Join each visitor's buckets (``_visitor``, ``_bucket``, ``_first``, ``_last``) into visits."""
+    w = Window.partitionBy("_visitor").orderBy("_bucket")
+    opens = F.coalesce(F.col("_first") - F.lag("_last").over(w) > gap, F.lit(True))
+    numbered = (fragments.withColumn("_opens", opens.cast("int"))
+                .withColumn("visit_no", F.sum("_opens").over(
+                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")))
+    return numbered.groupBy("_visitor", "visit_no").agg(
+        F.min("_first").alias("start_t"), F.max("_last").alias("end_t"), *merges)

@@ -11,7 +11,7 @@ from clickfeed.functions.clickstream import trim_ws
 from clickfeed.operators.components import connected_components
 from clickfeed.operators.messages import (
     assert_schema_valid, assert_valid, with_contract_violations, delivery_audit, encode_json, frame,
-    publish, to_topic_records, unframe,
+    publish, store_delivery, to_topic_records, unframe,
 )
 from clickfeed.operators.ordering import row_ordinal
 from clickfeed.operators.shaping import head_rows, select_existing
@@ -114,31 +114,31 @@ MESSAGE_COLUMNS = ["topic", "key", "position", *CUSTOMER_COLUMNS, "rewardstatus"
 
 def run_customer_feed(spark: SparkSession, extract_path: str, out_dir: str,
                       sink_format: str = "parquet", sink_options: dict | None = None,
-                      schema_id: int = DEFAULT_SCHEMA_ID,
-                      check_payloads: bool = False, limit: int | None = None) -> DataFrame:
+                      schema_id: int = DEFAULT_SCHEMA_ID, limit: int | None = None) -> DataFrame:
     """The customer feed job over a JSON-records company extract.
 
     ``limit`` publishes only the first lines by src_line (a trial run); by default
     every line is published.
 
-    Validates the messages against the customer contract (a violation stops the
-    run before anything is published; ``check_payloads`` also checks every JSON
-    value), stores the messages under ``out_dir``/messages, publishes keyed
+    Checks every record of the extract, as it was written, against the customer contract
+    (a violation or a broken line stops the run before anything is published), stores the
+    messages under ``out_dir``/messages, publishes keyed
     framed records to the customer topic, and returns the stored messages.
     With the default parquet sink the topic log goes to ``out_dir``/topic.
     """
+    records = spark.read.text(extract_path).where(trim_ws("value") != "")
+    assert_valid(with_contract_violations(records, "value", CUSTOMER_CONTRACT))
     lines = scan_json_records(spark, extract_path, schema=COMPANY_SCHEMA)
     if limit is not None:
         lines = head_rows(lines, ["src_line"], limit)
-    messages = customer_messages(lines, schema_id, check_payloads=check_payloads)
-    if check_payloads:
-        assert_valid(messages)
-        messages = messages.drop("violations")
+    messages = customer_messages(lines, schema_id)
     stored = f"{out_dir}/messages"
     messages.write.parquet(stored)
     sent = spark.read.parquet(stored)
     publish(to_topic_records(sent, CUSTOMER_TOPIC), sink_format, sink_options,
             path=f"{out_dir}/topic")
+    if sink_format == "parquet":  # other topics are read back first, see audit_customer_feed
+        store_delivery(audit_customer_feed(spark, out_dir), out_dir)
     return sent.select(*MESSAGE_COLUMNS)
 
 

@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from clickfeed.functions.clickstream import (
     CART_ADD, CHECKOUT, PRODUCT_VIEW, PURCHASE, holds_code, referrer_domain, search_keyword,
 )
+from clickfeed.operators.sessions import summarize_visits
+from clickfeed.plans.clickstream import hit_table
 from clickfeed.plans.ratings import company_key, latest_companies, ratings, valid_rating
-from clickfeed.plans.visits import OWN_DOMAIN, visit_hits
+from clickfeed.plans.visits import OWN_DOMAIN, timed_hits
+from clickfeed.session import cut_lineage
 
 
 def held_out(key: Column, share: float = 0.2) -> Column:
@@ -108,56 +111,51 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
                          .alias("predicted_rating"))
 
 
-# A visit's early hits are those within this many seconds of its first hit.
-EARLY_SECONDS = 300
+PROPENSITY_FEATURES = ["viewed", "carted", "checked_out", "search_referred", "outside_referred",
+                       "start_hour", "mobile"]
 
-PROPENSITY_FEATURES = ["early_hits", "early_views", "early_carts", "early_checkouts",
-                       "search_referred", "outside_referred", "mobile", "start_hour"]
 
+def visit_features(hits: DataFrame) -> DataFrame:
+    """Per visit: features of its landing hit, whether it bought, and ``open``.
 
-def visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per visit: features from its early hits (purchase events excluded) and whether
-    it bought.  Hits are joined to one row per visit; a hot visit is split by the
-    adaptive skew-join handling rather than sent whole to one task."""
-    hits = visit_hits(spark, data_dir, ["event_list", "referrer"])
-    key = ["_visitor", "visit_no"]
-    visits = hits.groupBy(*key).agg(
-        F.min("t").alias("start_t"),
-        F.max(holds_code("event_list", PURCHASE).cast("int")).alias("label"))
-    early = (hits.join(visits.select(*key, "start_t"), key)
-             .where(F.col("t") <= F.col("start_t") + EARLY_SECONDS))
+    ``open`` visits have a hit before their first purchase, so there is something to
+    predict from.  A visit that begins with its purchase has only the visitor's own
+    feature (``mobile``): a purchase hit never adds to the features.
+    """
     domain = referrer_domain("referrer")
-    agent = F.col("_visitor.user_agent")
-    feats = early.groupBy(*key).agg(
-        F.count(F.lit(1)).cast("double").alias("early_hits"),
-        F.count(F.when(holds_code("event_list", PRODUCT_VIEW), 1)).cast("double").alias("early_views"),
-        F.count(F.when(holds_code("event_list", CART_ADD), 1)).cast("double").alias("early_carts"),
-        F.count(F.when(holds_code("event_list", CHECKOUT), 1)).cast("double")
-        .alias("early_checkouts"),
-        F.max((search_keyword("referrer").isNotNull()).cast("double")).alias("search_referred"),
-        F.max((domain.isNotNull() & (domain != OWN_DOMAIN)).cast("double"))
-        .alias("outside_referred"),
-        F.max(agent.rlike("(?i)mobile|android|iphone").cast("double")).alias("mobile"))
-    out = (feats.join(visits, key)
-           .withColumn("start_hour", F.hour(F.timestamp_seconds("start_t")).cast("double"))
-           .withColumn("label", F.col("label").cast("double")))
-    return out.fillna(0.0, subset=PROPENSITY_FEATURES)
+    landing = F.struct(
+        "t", "hit_id", holds_code("event_list", PRODUCT_VIEW).alias("viewed"),
+        holds_code("event_list", CART_ADD).alias("carted"),
+        holds_code("event_list", CHECKOUT).alias("checked_out"),
+        search_keyword("referrer").isNotNull().alias("search_referred"),
+        (domain.isNotNull() & (domain != OWN_DOMAIN)).alias("outside_referred"),
+        F.hour(F.timestamp_seconds("t")).alias("start_hour"))
+    bought = F.when(holds_code("event_list", PURCHASE), F.struct("t", "hit_id"))
+    visits = summarize_visits(timed_hits(hits, ["event_list", "referrer"]),
+                              [F.min(landing).alias("landing"), F.min(bought).alias("bought")],
+                              [F.min("landing").alias("landing"), F.min("bought").alias("bought")])
+    early = F.col("bought").isNull() | (F.col("bought.hit_id") != F.col("landing.hit_id"))
+    return visits.select(
+        "_visitor", "visit_no", early.alias("open"),
+        *[F.when(early, F.col(f"landing.{c}").cast("double")).otherwise(0.0).alias(c)
+          for c in PROPENSITY_FEATURES[:-1]],
+        F.coalesce(F.col("_visitor.user_agent").rlike("(?i)mobile|android|iphone"), F.lit(False))
+        .cast("double").alias("mobile"),
+        F.col("bought").isNotNull().cast("double").alias("label"))
 
 
 def propensity_model(spark: SparkSession, data_dir: str):
-    """Fit logistic regression on the training visits; returns (model, train, test)."""
-    data = visit_features(spark, data_dir).cache()
-    visit_key = F.concat_ws("|", F.col("_visitor.ip"), F.col("_visitor.user_agent"),
-                            F.col("visit_no").cast("string"))
-    test = data.where(held_out(visit_key))
-    train = data.where(~held_out(visit_key))
-    if train.select("label").distinct().count() < 2:
-        raise ValueError("training visits must include both buying and non-buying visits")
+    """Fit logistic regression on the open visits of most visitors.
+
+    Returns (model, all visits, held-out open visits); a visitor is never on both sides.
+    """
+    data = cut_lineage(visit_features(hit_table(spark, data_dir)), "visit_features")
+    test = held_out(F.col("_visitor"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
-    return pipeline.fit(train), train, test
+    return pipeline.fit(data.where(F.col("open") & ~test)), data, data.where(F.col("open") & test)
 
 
 def propensity_quality(spark: SparkSession, data_dir: str) -> dict:
@@ -169,9 +167,9 @@ def propensity_quality(spark: SparkSession, data_dir: str) -> dict:
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visit's purchase probability from its early hits, and whether it bought."""
-    model, train, test = propensity_model(spark, data_dir)
-    scored = model.transform(train.unionByName(test))
+    """Every visit's purchase probability from its landing hit, and whether it bought."""
+    model, visits, _ = propensity_model(spark, data_dir)
+    scored = model.transform(visits)
     return scored.select(F.col("_visitor.ip").alias("ip"),
                          F.col("_visitor.user_agent").alias("user_agent"), "visit_no",
                          vector_to_array("probability")[1].alias("purchase_probability"),

@@ -11,7 +11,7 @@ from clickfeed.functions.clickstream import trim_ws
 from clickfeed.operators.itemsets import frequent_itemsets
 from clickfeed.operators.messages import (
     UUID4_PATTERN, assert_schema_valid, delivery_audit, encode_json, frame, publish,
-    random_key, to_topic_records, with_contract_violations,
+    random_key, store_delivery, to_topic_records, with_contract_violations,
 )
 from clickfeed.operators.shaping import flatten_names, null_column
 from clickfeed.operators.upsert import insert_new_keys
@@ -97,6 +97,8 @@ def run_sales_feed(spark: SparkSession, export: DataFrame, out_dir: str,
     sent = spark.read.parquet(stored)
     publish(to_topic_records(sent, SALES_TOPIC), sink_format, sink_options,
             path=f"{out_dir}/topic")
+    if sink_format == "parquet":  # other topics are read back first, see audit_sales_feed
+        store_delivery(audit_sales_feed(spark, out_dir), out_dir)
     return sent.select(*SALES_COLUMNS)
 
 

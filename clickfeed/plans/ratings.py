@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickfeed.functions.clickstream import trim_ws
 from clickfeed.operators.messages import (
     DECIMAL_LITERAL, delivery_audit, encode_json, frame, number_from_text, publish,
-    to_topic_records,
+    store_delivery, to_topic_records,
 )
 from clickfeed.operators.shaping import latest_by_key
 from clickfeed.schemas import DEFAULT_SCHEMA_ID, RATING_TOPIC
@@ -69,6 +69,13 @@ def rating_messages(df: DataFrame, now: str | None = None) -> DataFrame:
         F.col("accepted"), encode_json(["CustomerId", "Rating", "Timestamp"])))
 
 
+def framed_ratings(df: DataFrame, schema_id: int = DEFAULT_SCHEMA_ID,
+                   now: str | None = None) -> DataFrame:
+    """Rating messages with their framed bytes; rejected ones have none."""
+    return rating_messages(df, now).withColumn(
+        "framed", F.when(F.col("accepted"), frame(F.col("value"), schema_id)))
+
+
 RATING_FEED_COLUMNS = ["topic", "key", "CustomerId", "Rating", "Timestamp", "accepted"]
 
 
@@ -89,8 +96,7 @@ def run_rating_feed(spark: SparkSession, ratings_df: DataFrame, out_dir: str,
     are framed and published keyed by CustomerId (with the default parquet sink, a
     topic log under ``out_dir``/topic).  Returns the stored messages.
     """
-    msgs = rating_messages(ratings_df, now).withColumn(
-        "framed", F.when(F.col("accepted"), frame(F.col("value"), schema_id)))
+    msgs = framed_ratings(ratings_df, schema_id, now)
     stored = f"{out_dir}/messages"
     msgs.write.parquet(stored)
     sent = spark.read.parquet(stored)
@@ -98,6 +104,8 @@ def run_rating_feed(spark: SparkSession, ratings_df: DataFrame, out_dir: str,
      .write.parquet(f"{out_dir}/quarantine"))
     publish(to_topic_records(sent.where("accepted"), RATING_TOPIC), sink_format, sink_options,
             path=f"{out_dir}/topic")
+    if sink_format == "parquet":  # other topics are read back first, see audit_rating_feed
+        store_delivery(audit_rating_feed(spark, out_dir), out_dir)
     return sent.select(*RATING_FEED_COLUMNS)
 
 

@@ -29,6 +29,14 @@ def complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final name; fails if the name is taken."""
+    fs, p, jvm = _fs(spark, source)
+    goal = jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(goal) or not fs.rename(p, goal):
+        raise FileExistsError(f"cannot move {source} to {target}")
+
+
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the complete versions under ``root``, oldest first."""
     fs, p, _ = _fs(spark, root)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from clickfeed.operators.messages import publish, to_topic_records
 from clickfeed.session import run_dir
 from clickfeed.sources import versions
 
@@ -46,13 +49,42 @@ def scratch(spark: SparkSession, name: str) -> tuple[str, str]:
 def write_batch_once(batch: DataFrame, path: str) -> bool:
     """Write one micro-batch's output to its own folder, exactly once.
 
-    A replayed batch (after a restart) finds its folder already complete and skips
-    the write: the batch's content is the same, so nothing is lost or repeated.  A
-    folder left by an interrupted write holds only uncommitted temporary files,
-    which readers ignore, so the new write appends beside them without deleting
-    anything.  Returns whether it wrote.
+    Each try writes a hidden folder of its own, which gets its final name once it is
+    complete.  A replayed batch finds the finished folder and skips the write; files of
+    an interrupted try are never read.  Returns whether it wrote.
     """
-    if versions.complete(batch.sparkSession, path):
+    spark = batch.sparkSession
+    if versions.complete(spark, path):
         return False
-    batch.write.mode("append").parquet(path)
+    attempt = f"{path.rsplit('/', 1)[0]}/_attempt-{uuid.uuid4().hex}"
+    batch.write.parquet(attempt)
+    versions.move(spark, attempt, path)
     return True
+
+
+def publish_batch(messages: DataFrame, topic: str, out: str, batch_id: int,
+                  sink_format: str = "parquet", sink_options: dict | None = None) -> None:
+    """Store the messages of a micro-batch, then publish those that are framed.
+
+    The stored messages fix random keys, time stamps and positions, so a replay publishes
+    the same bytes.  A parquet topic log (``out``/topic) gets every batch exactly once.
+    Other sinks cannot take part in that: a batch is marked under ``out``/published after it
+    was sent, and sent again only if the job died between the two.
+    """
+    spark = messages.sparkSession
+    stored = f"{out}/messages/batch_id={batch_id}"
+    write_batch_once(messages, stored)
+    records = to_topic_records(spark.read.parquet(stored).where("framed is not null"), topic)
+    if sink_format == "parquet":
+        write_batch_once(records, f"{out}/topic/batch_id={batch_id}")
+        return
+    mark = f"{out}/published/batch_id={batch_id}"
+    if not versions.complete(spark, mark):
+        publish(records, sink_format, sink_options)
+        write_batch_once(spark.range(1), mark)
+
+
+def for_each_batch(rows: DataFrame, work, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start ``work(batch, batch_id)`` over the micro-batches of a stream."""
+    writer = rows.writeStream.foreachBatch(work).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickfeed.operators.messages import frame
 from clickfeed.plans.companies import MESSAGE_COLUMNS, customer_messages
 from clickfeed.plans.orders import SALES_COLUMNS, sales_messages
-from clickfeed.plans.ratings import RATING_FEED_COLUMNS, rating_messages
-from clickfeed.schemas import COMPANY_SCHEMA, DEFAULT_SCHEMA_ID, RATING_SCHEMA
+from clickfeed.plans.ratings import RATING_FEED_COLUMNS, framed_ratings
+from clickfeed.schemas import (
+    COMPANY_SCHEMA, CUSTOMER_TOPIC, DEFAULT_SCHEMA_ID, RATING_SCHEMA, RATING_TOPIC, SALES_TOPIC,
+)
 from clickfeed.session import path_exists
 from clickfeed.streaming.common import (
-    append_files, drain, read_files, scratch, write_batch_once,
+    drain, for_each_batch, publish_batch, read_files, scratch, write_batch_once,
 )
 
 
@@ -24,35 +27,31 @@ def _files(data_dir: str, table: str) -> str:
 
 def start_customer_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                           fmt: str = "parquet", schema_id: int = DEFAULT_SCHEMA_ID,
-                          available_now: bool = True,
-                          max_files: int | None = None) -> StreamingQuery:
+                          available_now: bool = True, max_files: int | None = None,
+                          sink_format: str = "parquet",
+                          sink_options: dict | None = None) -> StreamingQuery:
     """Publish customer messages as new extract lines arrive, in src_line order.
 
     Positions continue across micro-batches: each batch adds the line count of all
     earlier batches, read from a small per-batch count table kept next to the
-    output.  Every batch writes its own output folder once, so a batch replayed
-    after a restart finds its messages already there and never repeats them.
+    output.  See ``publish_batch`` for how often a message is published.
     """
     lines = read_files(spark, source, COMPANY_SCHEMA, fmt, max_files)
-    counts_dir, messages_dir = f"{out_dir}/batch_counts", f"{out_dir}/messages"
+    counts_dir = f"{out_dir}/batch_counts"
 
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+    def work(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        target = f"{messages_dir}/batch_id={batch_id}"
-        count_path = f"{counts_dir}/batch_id={batch_id}"
-        if not path_exists(session, f"{target}/_SUCCESS"):
-            earlier = 0
-            if path_exists(session, counts_dir):
-                earlier = (session.read.parquet(counts_dir).where(F.col("batch_id") < batch_id)
-                           .agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0])
-            write_batch_once(customer_messages(batch, schema_id, offset=earlier), target)
-        written = session.read.parquet(target).count()
-        write_batch_once(session.createDataFrame([(batch_id, written)], "batch_id long, lines long"),
-                         count_path)
-
-    writer = lines.writeStream.foreachBatch(publish_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+        earlier = 0
+        if path_exists(session, counts_dir):
+            earlier = (session.read.parquet(counts_dir).where(F.col("batch_id") < batch_id)
+                       .agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0])
+        publish_batch(customer_messages(batch, schema_id, offset=earlier), CUSTOMER_TOPIC,
+                      out_dir, batch_id, sink_format, sink_options)
+        written = session.read.parquet(f"{out_dir}/messages/batch_id={batch_id}").count()
+        write_batch_once(session.createDataFrame([(written,)], "lines long"),
+                         f"{counts_dir}/batch_id={batch_id}")
+
+    return for_each_batch(lines, work, checkpoint, available_now)
 
 
 def customer_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,17 +71,22 @@ def read_customer_stream(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_rating_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                         fmt: str = "parquet", available_now: bool = True,
-                        max_files: int | None = None) -> StreamingQuery:
+                        max_files: int | None = None, schema_id: int = DEFAULT_SCHEMA_ID,
+                        sink_format: str = "parquet",
+                        sink_options: dict | None = None) -> StreamingQuery:
     """Publish rating messages as new rating files arrive.
 
-    Each micro-batch gets its own time stamp.  Accepted messages land under
-    ``accepted=true`` (the publish side) and rejected rows, with their violations,
-    under ``accepted=false`` (the quarantine), in one exactly-once file sink.
+    Each micro-batch gets its own time stamp.  Rejected rows are stored with their
+    violations beside the accepted ones; only accepted ones are published.
     """
     opts = {"header": "true", "quote": '"', "escape": '"'} if fmt == "csv" else {}
     ratings = read_files(spark, source, RATING_SCHEMA, fmt, max_files, opts)
-    msgs = rating_messages(ratings)
-    return append_files(msgs, out, checkpoint, available_now, partition_by=["accepted"])
+
+    def work(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(framed_ratings(batch, schema_id), RATING_TOPIC, out, batch_id,
+                      sink_format, sink_options)
+
+    return for_each_batch(ratings, work, checkpoint, available_now)
 
 
 def rating_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,27 +97,31 @@ def rating_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_rating_stream(spark: SparkSession, out: str) -> DataFrame:
-    """Everything a rating stream has written, with its schema fixed (also when empty)."""
-    schema = rating_messages(spark.createDataFrame([], RATING_SCHEMA)).schema
-    return spark.read.schema(schema).parquet(out)
+    """Everything a rating stream has written, accepted or not (none before its first batch)."""
+    if not path_exists(spark, f"{out}/messages"):
+        return framed_ratings(spark.createDataFrame([], RATING_SCHEMA))
+    return spark.read.parquet(f"{out}/messages").drop("batch_id")
 
 
 def start_sales_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                        schema=None, available_now: bool = True,
-                       max_files: int | None = None) -> StreamingQuery:
-    """Publish sales messages under fresh random keys as new export files arrive.
-
-    A key is chosen once: the file sink commits each micro-batch exactly once, and
-    a replayed batch's uncommitted files are never visible to readers.
-    """
+                       max_files: int | None = None, schema_id: int = DEFAULT_SCHEMA_ID,
+                       sink_format: str = "parquet",
+                       sink_options: dict | None = None) -> StreamingQuery:
+    """Publish sales messages under random keys, each chosen once, as export files arrive."""
     if schema is None:
         schema = spark.read.parquet(source).schema
     exports = read_files(spark, source, schema, "parquet", max_files)
-    return append_files(sales_messages(exports), out, checkpoint, available_now)
+
+    def work(batch: DataFrame, batch_id: int) -> None:
+        messages = sales_messages(batch).withColumn("framed", frame(F.col("value"), schema_id))
+        publish_batch(messages, SALES_TOPIC, out, batch_id, sink_format, sink_options)
+
+    return for_each_batch(exports, work, checkpoint, available_now)
 
 
 def sales_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales messages written by the streaming sales feed."""
+    """Sales messages published by the streaming sales feed."""
     out, cp = scratch(spark, "sales_stream")
     drain(start_sales_stream(spark, _files(data_dir, "order_exports"), out, cp))
-    return spark.read.parquet(out).select(*SALES_COLUMNS)
+    return spark.read.parquet(f"{out}/messages").select(*SALES_COLUMNS)

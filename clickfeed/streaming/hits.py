@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickfeed.functions.clickstream import PURCHASE, VISIT_GAP_SECONDS, event_time, holds_code
+from clickfeed.operators.sessions import stitch_visits
 from clickfeed.operators.shaping import latest_by_key
 from clickfeed.plans.clickstream import PURCHASE_COLUMNS, purchase_rows
 from clickfeed.schemas import HIT_SCHEMA, HIT_TABLE_SCHEMA
@@ -115,30 +116,50 @@ def hit_counts_windowed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_visit_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                       lateness: str = "2 hours", gap_seconds: int = VISIT_GAP_SECONDS,
-                       available_now: bool = True,
+                       lateness: str = "2 hours", available_now: bool = True,
                        max_files: int | None = None) -> StreamingQuery:
-    """Visits per (ip, user_agent) as session windows, emitted once they close.
+    """Totals per visitor and five-minute bucket, kept current as hits arrive.
 
-    A hit exactly ``gap_seconds`` after the previous one stays in the visit, as in
-    the batch job; hits later than ``lateness`` may be dropped.
+    Each micro-batch writes the buckets it changed, so visits still open are present too;
+    hits later than ``lateness`` may be dropped.  Read the visits with ``visit_table``.
     """
     hits = (hit_stream(spark, source, "parquet", max_files)
             .withColumn("event_time", event_time("hit_time_gmt"))
             .where(F.col("event_time").isNotNull())
             .withWatermark("event_time", lateness)
             .dropDuplicatesWithinWatermark(["hit_id"]))
-    gap = f"{gap_seconds} seconds 1 microsecond"
-    visits = (hits.groupBy(F.session_window("event_time", gap), "ip", "user_agent")
-              .agg(F.min("event_time").alias("visit_start"), F.max("event_time").alias("visit_end"),
-                   F.count(F.lit(1)).alias("hits"),
-                   F.count(F.when(holds_code("event_list", PURCHASE), 1)).alias("purchase_hits"))
-              .select("ip", "user_agent", "visit_start", "visit_end", "hits", "purchase_hits"))
-    return append_files(visits, out, checkpoint, available_now)
+    seconds = F.unix_seconds("event_time")
+    buckets = (hits.groupBy(F.window("event_time", "5 minutes"), "ip", "user_agent")
+               .agg(F.min(seconds).alias("_first"), F.max(seconds).alias("_last"),
+                    F.count(F.lit(1)).alias("hits"),
+                    F.count(F.when(holds_code("event_list", PURCHASE), 1)).alias("purchase_hits"))
+               .select(F.struct(F.struct("ip", "user_agent").alias("_visitor"),
+                                F.unix_seconds("window.start").alias("_bucket")).alias("_key"),
+                       "_first", "_last", "hits", "purchase_hits"))
+
+    def work(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch, f"{out}/batch_id={batch_id}")
+
+    writer = (buckets.writeStream.outputMode("update").foreachBatch(work)
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def visit_table(spark: SparkSession, out: str, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """The visits so far, from the newest totals of every bucket."""
+    if not path_exists(spark, out):
+        return spark.createDataFrame(
+            [], "ip string, user_agent string, visit_no int, visit_start timestamp, "
+                "visit_end timestamp, hits bigint, purchase_hits bigint")
+    newest = latest_by_key(spark.read.parquet(out), "_key", ["batch_id"])
+    visits = stitch_visits(newest.select("_key.*", "_first", "_last", "hits", "purchase_hits"),
+                           [F.sum("hits").alias("hits"), F.sum("purchase_hits").alias("purchase_hits")], gap)
+    return visits.select("_visitor.*", "visit_no", F.timestamp_seconds("start_t").alias("visit_start"),
+                         F.timestamp_seconds("end_t").alias("visit_end"), "hits", "purchase_hits")
 
 
 def visit_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits written by the streaming sessionization job."""
+    """Every visit of the hit files, open ones included, kept by the streaming job."""
     out, cp = scratch(spark, "visit_stream")
     drain(start_visit_stream(spark, hit_files(data_dir), out, cp))
-    return spark.read.parquet(out)
+    return visit_table(spark, out)

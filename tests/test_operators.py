@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickfeed.operators.components import connected_components
@@ -54,10 +55,12 @@ def test_visit_summaries_match_single_pass(spark):
     expected = Counter()
     for hit_id, ip, ua, _ in rows:
         expected[(ip, ua, labels[hit_id])] += 1
-    for bucket in (300, 3600):
+    for bucket in (300, 1800):
         got = summarize_visits(df, [F.count(F.lit(1)).alias("n")], [F.sum("n").alias("n")],
                                bucket_seconds=bucket).collect()
         assert {(r._visitor.ip, r._visitor.user_agent, r.visit_no): r.n for r in got} == dict(expected)
+    with pytest.raises(ValueError, match="gap"):
+        summarize_visits(df, [], [], bucket_seconds=3600)
 
 
 def test_components_match_union_find(spark):

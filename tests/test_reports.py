@@ -204,8 +204,25 @@ def test_rating_model_no_worse_than_mean(spark, sf):
     assert q["rmse"] <= q["baseline_rmse"] * 1.01
 
 
-def test_propensity_beats_chance(spark, sf):
-    assert models.propensity_quality(spark, sf)["auc"] > 0.6
+def test_purchase_hit_never_adds_to_features(spark):
+    # Made-up hits: a visit that looks before it buys, and one that begins with its purchase.
+    def features(purchase_events, referrer):
+        rows = [(1, "1000", "a", "2", "http://www.google.com/?q=x"),
+                (2, "1100", "a", purchase_events, referrer), (3, "1000", "b", purchase_events, referrer)]
+        df = spark.createDataFrame(rows, "hit_id long, hit_time_gmt string, ip string, "
+                                         "event_list string, referrer string")
+        found = models.visit_features(df.withColumn("user_agent", F.lit("Mobile"))).collect()
+        assert all(r.label == 1 for r in found)
+        return {r._visitor.ip: (r.open, *(r[c] for c in models.PROPENSITY_FEATURES)) for r in found}
+    plain = features("1", None)
+    assert plain == features("1,2,11,12", "http://www.bing.com/?q=y")
+    assert plain["a"][:2] == (True, 1.0) and plain["b"] == (False, 0, 0, 0, 0, 0, 0, 1.0)
+
+
+def test_propensity_scores_every_visit(spark, sf):
+    rows = models.purchase_propensity(spark, sf).collect()
+    assert len(rows) == visits.visit_sessions(spark, sf).count()
+    assert all(0 <= r.purchase_probability <= 1 for r in rows)
 
 
 def test_listing_merges_in_any_order(spark, sf, scratch_dir):

@@ -3,11 +3,13 @@
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickfeed.operators.messages import audit_totals, delivery_audit, schema_violations
 from clickfeed.plans.companies import CUSTOMER_SCHEMA, customer_messages
 from clickfeed.schemas import CUSTOMER_CONTRACT, HIT_COLUMNS
+from clickfeed.session import path_exists
 from clickfeed.sources.files import (
     read_json_records, replace_json_records, scan_csv_inferred, scan_json_records, scan_tsv,
     write_delimited, write_json_records,
@@ -108,10 +110,22 @@ def test_customer_feed_run_and_audit(spark, scratch_dir):
     assert sorted(r.position for r in sent) == list(range(len(lines)))
     audit = audit_customer_feed(spark, out).collect()
     assert len(audit) == len(lines) and all(r.delivered for r in audit)
+    assert tuple(spark.read.parquet(f"{out}/delivery_totals").first()) == (len(lines), len(lines), 0)
     limited = run_customer_feed(spark, extract, f"{scratch_dir}/trial", limit=3).collect()
     assert sorted(r.position for r in limited) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("line", ['{"id": 7, "name": "x"}', '{"id": "a", "na', '{"name": "no id"}'])
+def test_customer_feed_stops_before_publishing(spark, scratch_dir, line):
+    from clickfeed.plans.companies import run_customer_feed
+    # Made-up records: a good one, and one that breaks the contract.
+    extract = f"{scratch_dir}/extract"
+    spark.createDataFrame([('{"id": "b", "src_line": 1}',), (line,)], "value string").write.text(extract)
+    with pytest.raises(ValueError, match="contract"):
+        run_customer_feed(spark, extract, f"{scratch_dir}/run")
+    assert not path_exists(spark, f"{scratch_dir}/run")
+
+
 def test_rating_feed_run_quarantines_and_audits(spark, scratch_dir):
     from clickfeed.plans.ratings import audit_rating_feed, run_rating_feed
     # Made-up rating cells, good and bad, with repeated rows.

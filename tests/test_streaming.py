@@ -80,7 +80,7 @@ def test_rating_stream_matches_batch(spark, small, scratch_dir):
     _two_runs(lambda s, o, c: feeds.start_rating_stream(spark, s, o, c), src,
               [table.iloc[i::4] for i in range(4)], out, cp)
     cols = ["key", "CustomerId", "Rating"]
-    got = spark.read.parquet(out)
+    got = feeds.read_rating_stream(spark, out)
     batch = rating_messages(spark.read.parquet(os.path.join(small, "rating_rows.parquet")))
     assert Counter(map(tuple, got.select(*cols, F.col("accepted").cast("boolean")).collect())) == \
         Counter(map(tuple, batch.select(*cols, "accepted").collect()))
@@ -95,10 +95,10 @@ def test_sales_stream_keys_never_change(spark, small, scratch_dir):
     _drop_in(src, frames[:2], 0)
     schema = spark.read.parquet(os.path.join(small, "order_exports.parquet")).schema
     drain(feeds.start_sales_stream(spark, src, out, cp, schema=schema))
-    first = {r.key for r in spark.read.parquet(out).select("key").collect()}
+    first = {r.key for r in spark.read.parquet(f"{out}/messages").select("key").collect()}
     _drop_in(src, frames[2:], 2)
     drain(feeds.start_sales_stream(spark, src, out, cp, schema=schema))
-    keys = [r.key for r in spark.read.parquet(out).select("key").collect()]
+    keys = [r.key for r in spark.read.parquet(f"{out}/messages").select("key").collect()]
     assert len(keys) == len(set(keys)) == len(table)
     assert first <= set(keys)
 
@@ -132,11 +132,22 @@ def test_visit_stream_emits_batch_visits(spark, small, scratch_dir):
     _two_runs(lambda s, o, c: hits.start_visit_stream(spark, s, o, c, lateness="30 days",
                                                        max_files=1),
               src, _split(table, "hit_id", 4), out, cp)
-    cols = ["ip", "user_agent", "visit_start", "visit_end", "hits", "purchase_hits"]
-    streamed = Counter(map(tuple, spark.read.parquet(out).select(*cols).collect()))
+    cols = ["ip", "user_agent", "visit_no", "visit_start", "visit_end", "hits", "purchase_hits"]
+    streamed = Counter(map(tuple, hits.visit_table(spark, out).select(*cols).collect()))
     batch = Counter(map(tuple, visit_sessions(spark, small).select(*cols).collect()))
-    assert streamed
-    assert not streamed - batch
+    assert streamed == batch
+
+
+def test_interrupted_batch_is_written_once(spark, scratch_dir):
+    from clickfeed.streaming.common import publish_batch
+    messages = spark.range(10).select(F.col("id").cast("string").alias("key"), F.encode(
+        F.col("id").cast("string"), "UTF-8").alias("framed"))
+    # Files of a try that never finished, made up for the test.
+    messages.write.parquet(f"{scratch_dir}/messages/_attempt-lost")
+    for _ in range(2):
+        publish_batch(messages, "t", scratch_dir, 0)
+    assert spark.read.parquet(f"{scratch_dir}/messages").count() == 10
+    assert spark.read.parquet(f"{scratch_dir}/topic").count() == 10
 
 
 def test_streams_read_text_files(spark, small, scratch_dir):
@@ -157,6 +168,6 @@ def test_streams_read_text_files(spark, small, scratch_dir):
     r_out, r_cp = f"{scratch_dir}/r_out", f"{scratch_dir}/r_cp"
     drain(feeds.start_rating_stream(spark, f"{csv}/*", r_out, r_cp, fmt="csv"))
     cols = ["key", "CustomerId", "Rating"]
-    got = spark.read.parquet(r_out).select(*cols, F.col("accepted").cast("boolean"))
+    got = feeds.read_rating_stream(spark, r_out).select(*cols, F.col("accepted").cast("boolean"))
     want = rating_messages(ratings.na.replace("", None)).select(*cols, "accepted")
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
