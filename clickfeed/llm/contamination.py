@@ -1,9 +1,10 @@
-"""Benchmark passages in documents, found by latent semantic retrieval.
+"""Benchmark passages in documents, copied or paraphrased.
 
-Documents become overlapping passages, weighted by TF-IDF over the words of the benchmark.
-A randomised SVD of all passages, computed where the passages are, gives a latent space;
-passages near a benchmark item in it are candidates.  The longest common subsequence of
-words then tells leaks, paraphrased ones too, from passages that only sound alike.
+Documents become overlapping passages.  An index of each item's rarest words gives every
+passage that can share enough words with it.  The longest common subsequence of words then
+tells a copy by itself.  A looser match counts as a paraphrase if it is also near the item in
+a latent space: a randomised SVD of all passages, weighted by TF-IDF over the words of the
+benchmark and computed where the passages are.  Chance matches of common words are not.
 
 The benchmark is a fixed test set and is held by every task; documents are not.
 """
@@ -23,12 +24,16 @@ from clickfeed.session import cut_lineage, table
 #: Words between the starts of passages; a passage is two steps long.
 STEP = 20
 DIMENSIONS = 128
-#: Least cosine of a candidate, and least share of an item's words in common order.
+#: Least cosine of a paraphrase, and least share of an item's words in common order.
 COSINE = 0.45
 SHARED = 0.6
+#: Share of an item's words that makes a copy, whatever the words around it.
+COPIED = 0.9
 #: Words in more than this share of the passages tell little; each item keeps its rarest.
 COMMON = 0.003
 RAREST = 8
+#: Rare words of an item that a text must have to be compared with it.
+SURE = 5
 
 _WORD_BYTES = np.array([c | 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or 48 <= c <= 57 or c >= 128 else 32
                         for c in range(256)], dtype=np.uint8)
@@ -94,16 +99,30 @@ class _Steps:
     firsts: np.ndarray
     first_steps: np.ndarray
 
-    def passages(self, rows: np.ndarray) -> np.ndarray:
-        """Sums of ``rows`` (one per telling word) over each passage."""
+    def step_of(self, at: np.ndarray) -> np.ndarray:
+        """The steps of the words at these places."""
+        return _step_of(at, self.firsts, self.first_steps)
+
+    def sums(self, rows: np.ndarray) -> np.ndarray:
+        """Sums of ``rows`` (one per telling word) over each step."""
         sums = np.zeros((len(self.document), rows.shape[1]), dtype=np.float32)
         if len(rows):
             starts = np.flatnonzero(np.diff(self.step, prepend=-1))
             sums[self.step[starts]] = np.add.reduceat(rows, starts)
+        return sums
+
+    def passages(self, rows: np.ndarray) -> np.ndarray:
+        """Sums of ``rows`` (one per telling word) over each passage."""
+        sums = self.sums(rows)
         sums[:-1] += sums[1:] * self.joined[:-1, None]
         return sums
 
 
+def _step_of(at: np.ndarray, firsts: np.ndarray, first_steps: np.ndarray) -> np.ndarray:
+    own = np.searchsorted(firsts, at, side="right") - 1
+    return first_steps[own] + (at - firsts[own]) // STEP
+
+
 def _steps(column: pa.Array, telling: np.ndarray):
     """Batches of a bounded number of words."""
     values = column.to_pylist()
@@ -120,8 +139,7 @@ def _steps(column: pa.Array, telling: np.ndarray):
         first_steps = np.concatenate([[0], np.cumsum(steps)])
         document = np.repeat(np.arange(len(counts)), steps)
         at = np.flatnonzero((words >= 0) & telling[words])
-        own = np.searchsorted(firsts, at, side="right") - 1
-        yield start, _Steps(words[at], first_steps[own] + (at - firsts[own]) // STEP, document,
+        yield start, _Steps(words[at], _step_of(at, firsts, first_steps), document,
                             np.append(document[1:] == document[:-1], False), words, firsts, first_steps)
         start = stop
 
@@ -188,6 +206,65 @@ def _latent(numbered: DataFrame, idf: np.ndarray, telling: np.ndarray, items: li
     return basis.astype(np.float32) * weight
 
 
+class _RareWords:
+    """Finds every passage whose surroundings can hold ``least`` of an item's words in order.
+
+    Such a text lacks at most the rest of the item's words.  So of as many of its rarest
+    words, and ``SURE`` more, it has ``SURE`` at least; few other texts have.
+    """
+
+    def __init__(self, items: list[np.ndarray], idf: np.ndarray, least: float):
+        sizes = np.array([len(item) for item in items])
+        needed = np.ceil(least * sizes - 1e-9).astype(int)
+        self.sure = np.minimum(SURE, needed)
+        rarest = [item[np.lexsort((item, -idf[item]))][:n]
+                  for item, n in zip(items, sizes - needed + self.sure, strict=True)]
+        words = np.concatenate(rarest)
+        order = np.argsort(words, kind="stable")
+        #: The items of each word, once for each time that they have it.
+        self.items = np.repeat(np.arange(len(items)), [len(r) for r in rarest])[order]
+        self.firsts = np.searchsorted(words[order], np.arange(len(idf) + 1))
+        #: Steps around a passage that the text compared with an item reaches into.
+        self.around = -(-sizes // STEP)
+
+    def candidates(self, s: _Steps) -> np.ndarray:
+        """Sorted numbers, each a passage times the number of items plus an item."""
+        uses = np.diff(self.firsts)
+        at = np.flatnonzero((s.words >= 0) & (uses > 0)[s.words])
+        step, word = np.divmod(np.unique(s.step_of(at) * len(uses) + s.words[at]), len(uses))
+        n = uses[word]
+        place = np.arange(n.sum()) + np.repeat(self.firsts[word] - np.cumsum(n) + n, n)
+        item, step = np.divmod(np.sort(self.items[place] * len(s.document) + np.repeat(step, n)), len(s.document))
+        # Runs of as many finds as an item needs, close enough for one passage.
+        last = np.arange(len(item)) + self.sure[item] - 1
+        run = np.flatnonzero(last < len(item))
+        last = last[run]
+        run, last = (x[(item[last] == item[run]) & (s.document[step[last]] == s.document[step[run]])
+                       & (step[last] - step[run] < 2 + 2 * self.around[item[run]])] for x in (run, last))
+        item, own, around = item[run], s.document[step[run]], self.around[item[run]]
+        start = np.maximum(step[last] - 1 - around, s.first_steps[own])
+        n = np.minimum(step[run] + around + 1, s.first_steps[own + 1]) - start
+        passage = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+        return np.unique(passage * len(self.sure) + np.repeat(item, n))
+
+
+def _cosines(s: _Steps, place: np.ndarray, wanted: np.ndarray, passage: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Cosine of each passage, or of the nearer of its two steps, with the item beside it.
+
+    A short item can drown in a whole passage, and one cut by a step's end in a single step.
+    """
+    sums = s.sums(place[s.terms])
+    out = np.zeros(len(item), dtype=np.float32)
+    for start in range(0, len(item), 1 << 14):
+        part = slice(start, start + (1 << 14))
+        first = sums[passage[part]]
+        second = sums[np.minimum(passage[part] + 1, len(sums) - 1)] * s.joined[passage[part], None]
+        for found in (first + second, first, second):
+            near = np.einsum("ij,ij->i", found, wanted[item[part]]) / (np.linalg.norm(found, axis=1) + 1e-9)
+            out[part] = np.maximum(out[part], near)
+    return out
+
+
 def common_words(item: np.ndarray, text: np.ndarray) -> int:
     """Length of the longest common subsequence (bit-parallel: one bit per item word)."""
     places: dict[int, int] = {}
@@ -205,7 +282,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that it contains.
 
     Returns doc_id, item_id, cosine (of its best passage) and shared: the share of the
-    item's words that the document has in the same order close together, at least 0.6.  If
+    item's words that the document has in the same order close together.  Every copy (0.9
+    shared) is found; from 0.6 on, a passage counts if its cosine is at least 0.45.  If
     the benchmark has an ``answer``, a paraphrase (less than 0.9 shared) counts only with
     all words of the answer near it.  Null and empty texts hold nothing; an empty benchmark
     gives no rows.  Rows that repeat a document are judged one by one.
@@ -224,28 +302,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     place = _latent(numbered, idf, telling, items.items)
     wanted = np.array([place[np.unique(item)].sum(axis=0) for item in items.items])
     wanted /= np.linalg.norm(wanted, axis=1, keepdims=True) + 1e-9
+    alike, copied = (_RareWords(items.items, idf, least) for least in (SHARED, COPIED))
     item_kind = benchmark.schema["item_id"].dataType
 
     def search(batches):
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for start, s in _steps(batch.column("terms"), telling):
-                if not len(s.terms):
-                    continue
-                found = s.passages(place[s.terms])
-                some = np.flatnonzero(found.any(axis=1))
-                found = found[some] / (np.linalg.norm(found[some], axis=1, keepdims=True) + 1e-9)
-                near = found @ wanted.T
-                for p, i in np.argwhere(near >= COSINE).tolist():
-                    step, item = some[p], items.items[i]
+                pairs = alike.candidates(s)
+                cosines = _cosines(s, place, wanted, *np.divmod(pairs, len(wanted)))
+                some = (cosines >= COSINE) | np.isin(pairs, copied.candidates(s))
+                for pair, cosine in zip(pairs[some].tolist(), cosines[some].tolist(), strict=True):
+                    step, i = divmod(pair, len(wanted))
+                    item = items.items[i]
                     own = s.document[step]
                     middle = s.firsts[own] + (step - s.first_steps[own] + 1) * STEP
                     reach = STEP + len(item)
                     text = s.words[max(s.firsts[own], middle - reach):min(s.firsts[own + 1], middle + reach)]
                     shared = common_words(item, text) / len(item)
-                    if shared >= SHARED and (shared >= 0.9 or np.isin(items.answers[i], text).all()):
+                    if shared >= COPIED or (shared >= SHARED and cosine >= COSINE
+                                            and np.isin(items.answers[i], text).all()):
                         key = start + own, i
-                        best[key] = max(best.get(key, (0.0, 0.0)), (shared, float(near[p, i])))
+                        best[key] = max(best.get(key, (0.0, 0.0)), (shared, cosine))
             rows = np.array([d for d, _ in best], dtype=np.int64)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").take(pa.array(rows)),

@@ -155,6 +155,16 @@ def test_leaks_are_found_and_clean_texts_left(spark, docs, empty):
     assert contamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_copies_are_found_among_other_words(spark):
+    items = [(i, words(1000 + i, 15 + i % 6)) for i in range(1000)]
+    # Made up: each copy stands between repeats of one rare word of the next item.
+    repeats = [" ".join([text.split()[0]] * (20 + i % 20)) for i, text in items]
+    planted = [(i, f"{repeats[i - 1]} {text} {repeats[i - 1]}") for i, text in items]
+    found = contamination.find_leaks(spark.createDataFrame(planted, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     pick = random.Random(4)
     for _ in range(200):
