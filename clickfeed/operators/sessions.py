@@ -80,10 +80,14 @@ def summarize_visits(hits: DataFrame, aggs: list, merges: list, visitor_cols=("i
 
 def stitch_visits(fragments: DataFrame, merges: list, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
     """Join each visitor's buckets (``_visitor``, ``_bucket``, ``_first``, ``_last``) into visits."""
+    return number_visits(fragments, gap).groupBy("_visitor", "visit_no").agg(
+        F.min("_first").alias("start_t"), F.max("_last").alias("end_t"), *merges)
+
+
+def number_visits(fragments: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Add ``visit_no`` to each visitor's buckets, for merges that depend on their order."""
     w = Window.partitionBy("_visitor").orderBy("_bucket")
     opens = F.coalesce(F.col("_first") - F.lag("_last").over(w) > gap, F.lit(True))
-    numbered = (fragments.withColumn("_opens", opens.cast("int"))
-                .withColumn("visit_no", F.sum("_opens").over(
-                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")))
-    return numbered.groupBy("_visitor", "visit_no").agg(
-        F.min("_first").alias("start_t"), F.max("_last").alias("end_t"), *merges)
+    return (fragments.withColumn("_opens", opens.cast("int"))
+            .withColumn("visit_no", F.sum("_opens").over(
+                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")))

@@ -12,13 +12,13 @@ from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAsse
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickfeed.functions.clickstream import (
     CART_ADD, CHECKOUT, PRODUCT_VIEW, PURCHASE, holds_code, referrer_domain, search_keyword,
 )
-from clickfeed.operators.sessions import summarize_visits
+from clickfeed.operators.sessions import number_visits
 from clickfeed.plans.clickstream import hit_table
 from clickfeed.plans.ratings import company_key, latest_companies, ratings, valid_rating
 from clickfeed.plans.visits import OWN_DOMAIN, timed_hits
@@ -111,37 +111,55 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
                          .alias("predicted_rating"))
 
 
-PROPENSITY_FEATURES = ["viewed", "carted", "checked_out", "search_referred", "outside_referred",
-                       "start_hour", "mobile"]
+# Counted over all hits of a visit before its first purchase.
+EARLY_COUNTS = ["views", "carts", "checkouts", "hits"]
+LANDING_FEATURES = ["search_referred", "outside_referred", "start_hour"]
+PROPENSITY_FEATURES = [*EARLY_COUNTS, *LANDING_FEATURES, "mobile"]
 
 
 def visit_features(hits: DataFrame) -> DataFrame:
-    """Per visit: features of its landing hit, whether it bought, and ``open``.
+    """Per visit: features of its hits before the first purchase, whether it bought, and ``open``.
 
     ``open`` visits have a hit before their first purchase, so there is something to
     predict from.  A visit that begins with its purchase has only the visitor's own
-    feature (``mobile``): a purchase hit never adds to the features.
+    feature (``mobile``): neither a purchase hit nor a later one adds to the features.
+
+    Hits are counted per five-minute bucket, and a visit adds up its buckets as far as the
+    one with its first purchase, so a long visit never has to fit in one task.
     """
     domain = referrer_domain("referrer")
     landing = F.struct(
-        "t", "hit_id", holds_code("event_list", PRODUCT_VIEW).alias("viewed"),
-        holds_code("event_list", CART_ADD).alias("carted"),
-        holds_code("event_list", CHECKOUT).alias("checked_out"),
-        search_keyword("referrer").isNotNull().alias("search_referred"),
+        "t", "hit_id", search_keyword("referrer").isNotNull().alias("search_referred"),
         (domain.isNotNull() & (domain != OWN_DOMAIN)).alias("outside_referred"),
         F.hour(F.timestamp_seconds("t")).alias("start_hour"))
-    bought = F.when(holds_code("event_list", PURCHASE), F.struct("t", "hit_id"))
-    visits = summarize_visits(timed_hits(hits, ["event_list", "referrer"]),
-                              [F.min(landing).alias("landing"), F.min(bought).alias("bought")],
-                              [F.min("landing").alias("landing"), F.min("bought").alias("bought")])
-    early = F.col("bought").isNull() | (F.col("bought.hit_id") != F.col("landing.hit_id"))
+    place = F.struct("t", "hit_id")
+    bucket = Window.partitionBy("_visitor", "_bucket")
+    placed = (timed_hits(hits, ["event_list", "referrer"])
+              .withColumn("_visitor", F.struct("ip", "user_agent"))
+              .withColumn("_bucket", F.floor(F.col("t") / 300))
+              .withColumn("bought", F.min(F.when(holds_code("event_list", PURCHASE), place)).over(bucket)))
+    early = F.col("bought").isNull() | (place < F.col("bought"))
+    steps = {"views": holds_code("event_list", PRODUCT_VIEW), "carts": holds_code("event_list", CART_ADD),
+             "checkouts": holds_code("event_list", CHECKOUT), "hits": F.lit(True)}
+    buckets = number_visits(placed.groupBy("_visitor", "_bucket").agg(
+        F.min("t").alias("_first"), F.max("t").alias("_last"), F.min(landing).alias("landing"),
+        F.count("bought").alias("bought"),
+        *[F.count(F.when(early & steps[c], 1)).alias(c) for c in EARLY_COUNTS]))
+    before = (Window.partitionBy("_visitor", "visit_no").orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    undecided = F.coalesce(F.sum("bought").over(before), F.lit(0)) == 0
+    visits = (buckets.withColumn("_undecided", undecided).groupBy("_visitor", "visit_no")
+              .agg(F.min("landing").alias("landing"), F.sum("bought").alias("bought"),
+                   *[F.sum(F.when(F.col("_undecided"), F.col(c)).otherwise(0)).cast("double").alias(c)
+                     for c in EARLY_COUNTS]))
+    is_open = F.col("hits") > 0
     return visits.select(
-        "_visitor", "visit_no", early.alias("open"),
-        *[F.when(early, F.col(f"landing.{c}").cast("double")).otherwise(0.0).alias(c)
-          for c in PROPENSITY_FEATURES[:-1]],
+        "_visitor", "visit_no", is_open.alias("open"), *EARLY_COUNTS,
+        *[F.when(is_open, F.col(f"landing.{c}").cast("double")).otherwise(0.0).alias(c)
+          for c in LANDING_FEATURES],
         F.coalesce(F.col("_visitor.user_agent").rlike("(?i)mobile|android|iphone"), F.lit(False))
         .cast("double").alias("mobile"),
-        F.col("bought").isNotNull().cast("double").alias("label"))
+        (F.col("bought") > 0).cast("double").alias("label"))
 
 
 def propensity_model(spark: SparkSession, data_dir: str):
@@ -150,6 +168,8 @@ def propensity_model(spark: SparkSession, data_dir: str):
     Returns (model, all visits, held-out open visits); a visitor is never on both sides.
     """
     data = cut_lineage(visit_features(hit_table(spark, data_dir)), "visit_features")
+    # A crawler's thousands of hits must not outweigh everyone else's few.
+    data = data.withColumns({c: F.log1p(c) for c in EARLY_COUNTS})
     test = held_out(F.col("_visitor"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="features"),
@@ -167,7 +187,7 @@ def propensity_quality(spark: SparkSession, data_dir: str) -> dict:
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visit's purchase probability from its landing hit, and whether it bought."""
+    """Every visit's purchase probability from its hits before a purchase, and whether it bought."""
     model, visits, _ = propensity_model(spark, data_dir)
     scored = model.transform(visits)
     return scored.select(F.col("_visitor.ip").alias("ip"),

@@ -216,7 +216,18 @@ def test_purchase_hit_never_adds_to_features(spark):
         return {r._visitor.ip: (r.open, *(r[c] for c in models.PROPENSITY_FEATURES)) for r in found}
     plain = features("1", None)
     assert plain == features("1,2,11,12", "http://www.bing.com/?q=y")
-    assert plain["a"][:2] == (True, 1.0) and plain["b"] == (False, 0, 0, 0, 0, 0, 0, 1.0)
+    assert plain["a"][:2] == (True, 1.0) and plain["b"] == (False, 0, 0, 0, 0, 0, 0, 0, 1.0)
+
+
+def test_all_hits_before_the_purchase_add_to_features(spark):
+    # Made-up hits of one visit over several buckets: view, cart, view with checkout, purchase, more views.
+    rows = [(1, "1000", "0"), (2, "1010", "2"), (3, "1400", "12"), (4, "1700", "2,11"), (5, "1710", "1,12"),
+            (6, "1720", "2"), (7, "2100", "2,12")]
+    df = spark.createDataFrame(rows, "hit_id long, hit_time_gmt string, event_list string")
+    df = df.select("*", *[F.lit(None).cast("string").alias(c) for c in ("ip", "user_agent", "referrer")])
+    for hits, label in ((df, 1), (df.where("hit_id < 5"), 0)):
+        visit, = models.visit_features(hits).collect()
+        assert (visit.views, visit.carts, visit.checkouts, visit.hits, visit.label) == (2, 1, 1, 4, label)
 
 
 def test_propensity_scores_every_visit(spark, sf):
