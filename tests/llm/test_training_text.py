@@ -186,6 +186,12 @@ def test_main_text_of_a_page():
     assert extraction.main_text(None) == extraction.main_text("") == extraction.main_text("<nav>x</nav>") == ""
 
 
+def test_short_sections_of_an_article_stay():
+    short = "".join(f"<section><p>Short {i}.</p><p>Line.</p></section>" for i in range(6))
+    page = f"<article><div><p>{'long ' * 400}</p></div>{short}</article><div><p>Other</p></div>"
+    assert extraction.main_text(page) == " ".join(["long"] * 400 + [f"Short {i}. Line." for i in range(6)])
+
+
 def test_shards_are_even_gapless_and_rebalance(spark, docs, empty, scratch_dir):
     rows = [(i, words(i, 3 + i % 40)) for i in range(900)] + [(i, "same text") for i in range(900, 1300)] + [(None, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
