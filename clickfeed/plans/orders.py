@@ -42,9 +42,9 @@ def exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price(text) -> Column:
-    """A price: trimmed digits with an optional '.' and digits, as decimal(12,2)."""
+    """A price: trimmed digits with an optional '.' and digits, as decimal(38,2)."""
     t = trim_ws(F.col(text) if isinstance(text, str) else text)
-    return F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?$"), t.try_cast("decimal(12,2)"))
+    return F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?$"), t.try_cast("decimal(38,2)"))
 
 
 def unique_orders(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -177,9 +177,9 @@ def order_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
                            ["taxful_total_price", "products_taxful_price"])
     items = F.transform(F.split("products_taxful_price", PACKED_SEP), lambda x: price(x))
     line_total = F.when(~F.exists(items, lambda x: x.isNull()),
-                        F.aggregate(items, F.lit(0).cast("decimal(22,2)"),
-                                    lambda acc, x: (acc + x).cast("decimal(22,2)"))
-                        .try_cast("decimal(12,2)"))
+                        F.aggregate(items, F.lit(0).cast("decimal(38,2)"),
+                                    lambda acc, x: (acc + x).cast("decimal(38,2)"))
+                        .try_cast("decimal(38,2)"))
     checked = orders.select("order_id", price("taxful_total_price").alias("stated_total"),
                             line_total.alias("line_total"))
     issue = (F.when(F.col("stated_total").isNull(), "missing_total")
@@ -204,7 +204,7 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = order_lines(spark, data_dir)
     return (lines.groupBy("category")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
-                 F.sum("taxful_price").try_cast("decimal(20,2)").alias("revenue")))
+                 F.sum("taxful_price").try_cast("decimal(38,2)").alias("revenue")))
 
 
 def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +213,7 @@ def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     total = price("taxful_total_price")
     return (orders.groupBy("day_of_week_i")
             .agg(F.count(F.lit(1)).alias("orders"),
-                 F.sum(total).try_cast("decimal(20,2)").alias("revenue"),
+                 F.sum(total).try_cast("decimal(38,2)").alias("revenue"),
                  (F.sum(total) / F.count(total)).cast("double").alias("avg_order")))
 
 
@@ -230,7 +230,7 @@ def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.min(order_time("order_date")).alias("first_order"),
                  F.max(order_time("order_date")).alias("last_order"),
-                 F.sum(price("taxful_total_price")).try_cast("decimal(20,2)").alias("revenue")))
+                 F.sum(price("taxful_total_price")).try_cast("decimal(38,2)").alias("revenue")))
 
 
 def manufacturer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +241,7 @@ def manufacturer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = order_lines(spark, data_dir).where(
         F.col("category").isNotNull() & F.col("manufacturer").isNotNull())
     totals = (lines.groupBy("category", "manufacturer")
-              .agg(F.coalesce(F.sum("taxful_price"), F.lit(0)).try_cast("decimal(20,2)")
+              .agg(F.coalesce(F.sum("taxful_price"), F.lit(0)).try_cast("decimal(38,2)")
                    .alias("revenue")))
     return totals.withColumn("rank", F.dense_rank().over(
         Window.partitionBy("category").orderBy(F.desc("revenue"))).cast("int"))

@@ -230,6 +230,14 @@ def test_all_hits_before_the_purchase_add_to_features(spark):
         assert (visit.views, visit.carts, visit.checkouts, visit.hits, visit.label) == (2, 1, 1, 4, label)
 
 
+def test_large_prices_keep_their_value(spark, monkeypatch):
+    rows = [(1, "12345678901.25", "12345678900.25, 1.00"), (2, "20000000000000000000.5", "1.00")]
+    df = spark.createDataFrame(rows, "order_id int, taxful_total_price string, products_taxful_price string")
+    monkeypatch.setattr(orders, "exports", lambda *_: df)
+    wrong, = orders.order_total_check(spark, "").collect()
+    assert (wrong.order_id, str(wrong.stated_total), wrong.issue) == (2, "20000000000000000000.50", "mismatch")
+
+
 def test_propensity_scores_every_visit(spark, sf):
     rows = models.purchase_propensity(spark, sf).collect()
     assert len(rows) == visits.visit_sessions(spark, sf).count()
