@@ -96,3 +96,86 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[st
     return (local.join(offsets, ["_g", "_salt"])
             .withColumn(name, (F.col("_off") + F.col("_r")).cast("bigint"))
             .drop("_g", "_salt", "_r", "_off"))
+
+
+def previous_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str], value: Column,
+                      name: str = "previous", n_chunks: int | None = None) -> DataFrame:
+    """Add ``name``: ``value`` of the row before in its group, null for a group's first row.
+
+    Groups and their rows are cut into ranges together, so a group holding a large share
+    of all rows spreads over many tasks; the last row of each range is handed to the next.
+    Group columns may be null; null is a value of its own.  ``value`` should be a struct
+    when it can be null, to tell a null value from a missing row.
+    """
+    chunked = range_chunks(df.withColumn("_value", value), [*group_cols, *order_cols], n_chunks)
+    row = F.struct(F.struct(*group_cols).alias("group"), F.col("_value").alias("value"))
+    local = chunked.withColumn("_row_before", F.lag(row).over(_chunk_window(*group_cols, *order_cols)))
+    # One row per chunk: the broadcast side is bounded by the chunk count.
+    edges = (chunked.groupBy(_CHUNK).agg(F.max_by(row, F.struct(*group_cols, *order_cols)).alias("_range_edge"))
+             .withColumn("_range_edge", F.lag("_range_edge").over(Window.orderBy(_CHUNK))))
+    before = F.coalesce("_row_before", "_range_edge")
+    same = before["group"].eqNullSafe(F.struct(*group_cols))
+    return (local.join(F.broadcast(edges), _CHUNK)
+            .withColumn(name, F.when(same, before["value"]))
+            .drop(_CHUNK, "_value", "_row_before", "_range_edge"))
+
+
+def ordinal_in_group(df: DataFrame, group_col: str, order_cols: list[str], name: str = "position",
+                     n_chunks: int | None = None) -> DataFrame:
+    """Add a gap-free, 0-based position in ``order_cols`` order inside each group.
+
+    For few groups with many rows each, such as the partitions of a topic: rows are numbered
+    inside ranges of the order and offset by the group's rows in all earlier ranges.
+    """
+    chunked = range_chunks(df, order_cols, n_chunks)
+    local = chunked.withColumn("_rn", F.row_number().over(
+        Window.partitionBy(_CHUNK, group_col).orderBy(*order_cols)))
+    offsets = (chunked.groupBy(_CHUNK, F.struct(group_col).alias("_group")).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(
+                   Window.partitionBy("_group").orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)))
+               .select(F.struct(_CHUNK, "_group").alias("_part"), "_offset"))
+    part = F.struct(F.col(_CHUNK), F.struct(group_col).alias("_group"))
+    return (local.withColumn("_own", part).join(offsets, F.col("_own") == F.col("_part"))
+            .withColumn(name, (F.col("_offset") + F.col("_rn") - 1).cast("bigint"))
+            .drop(_CHUNK, "_rn", "_own", "_part", "_offset"))
+
+
+def reflected_sum(df: DataFrame, order_cols: list[str], steps: dict[str, Column],
+                  n_chunks: int | None = None) -> DataFrame:
+    """Running sums that never fall below zero, over the whole table in order.
+
+    For each name in ``steps`` the column of that name starts at 0 and becomes, at each row,
+    the larger of 0 and itself plus the step.  That equals the plain running sum less its
+    lowest value so far (0 at first), and both are combined from one row per range, so no
+    task sees more than its range.  Steps are whole numbers and the sums exact
+    (``decimal(38,0)``).  Also adds ``<name>_zeros``: the rows so far at which it was 0.
+    """
+    exact = "decimal(38,0)"
+    chunked = range_chunks(df.withColumns({f"_s_{n}": s.cast(exact) for n, s in steps.items()}),
+                           order_cols, n_chunks)
+    upto = _chunk_window(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = chunked.withColumns({f"_p_{n}": F.sum(f"_s_{n}").over(upto).cast(exact) for n in steps})
+    local = local.withColumns({f"_m_{n}": F.min(f"_p_{n}").over(upto) for n in steps})
+    earlier = Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast(exact)
+    chunks = local.groupBy(_CHUNK).agg(
+        *[F.sum(f"_s_{n}").cast(exact).alias(f"_t_{n}") for n in steps],
+        *[F.min(f"_p_{n}").alias(f"_l_{n}") for n in steps])
+    chunks = chunks.withColumns({f"_o_{n}": F.coalesce(F.sum(f"_t_{n}").over(earlier).cast(exact), zero)
+                                 for n in steps})
+    chunks = chunks.select(_CHUNK, *[f"_o_{n}" for n in steps], *[
+        F.least(zero, F.min((F.col(f"_o_{n}") + F.col(f"_l_{n}")).cast(exact)).over(earlier)).alias(f"_b_{n}")
+        for n in steps])
+    # One row per chunk: the broadcast sides are bounded by the chunk count.
+    summed = local.join(F.broadcast(chunks), _CHUNK)
+    summed = summed.withColumns({n: (F.col(f"_o_{n}") + F.col(f"_p_{n}") - F.least(
+        F.col(f"_b_{n}"), (F.col(f"_o_{n}") + F.col(f"_m_{n}")).cast(exact))).cast(exact) for n in steps})
+    summed = cut_lineage(summed.select(*df.columns, *steps, _CHUNK), "reflected_sums")
+    zeros = summed.groupBy(_CHUNK).agg(*[F.count(F.when(F.col(n) == 0, 1)).alias(f"_z_{n}") for n in steps])
+    zeros = zeros.select(_CHUNK, *[F.coalesce(F.sum(f"_z_{n}").over(earlier), F.lit(0)).alias(f"_z_{n}")
+                                   for n in steps])
+    return (summed.join(F.broadcast(zeros), _CHUNK)
+            .withColumns({f"{n}_zeros": F.col(f"_z_{n}") + F.count(F.when(F.col(n) == 0, 1)).over(upto)
+                          for n in steps})
+            .drop(_CHUNK, *[f"_z_{n}" for n in steps]))

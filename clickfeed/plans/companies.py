@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from clickfeed.functions.clickstream import trim_ws
 from clickfeed.operators.components import connected_components
+from clickfeed.operators.history import extend_history, read_history
 from clickfeed.operators.messages import (
     assert_schema_valid, assert_valid, with_contract_violations, delivery_audit, encode_json, frame,
     publish, store_delivery, to_topic_records, unframe,
@@ -173,6 +174,16 @@ def company_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_versioned(spark, path)
 
 
+def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each company record with the extract lines between which it held.
+
+    Later portions of the extract go to the same history with ``extend_history``.
+    """
+    path = run_dir(spark, "company_history")
+    extend_history(spark, path, companies(spark, data_dir).select(*COMPANY_SCHEMA.names), "id", "src_line")
+    return read_history(spark, path, "id", "src_line")
+
+
 def name_key(name) -> F.Column:
     """A company name reduced to lower-case Unicode letters and digits."""
     return F.regexp_replace(F.lower(F.col(name)), r"[^\p{L}\p{Nd}]", "")

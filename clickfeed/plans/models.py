@@ -19,10 +19,10 @@ from clickfeed.functions.clickstream import (
     CART_ADD, CHECKOUT, PRODUCT_VIEW, PURCHASE, holds_code, referrer_domain, search_keyword,
 )
 from clickfeed.operators.sessions import number_visits
-from clickfeed.plans.clickstream import hit_table
-from clickfeed.plans.ratings import company_key, latest_companies, ratings, valid_rating
+from clickfeed.plans.journeys import browse_table
+from clickfeed.plans.ratings import latest_companies, ratings_per_company
 from clickfeed.plans.visits import OWN_DOMAIN, timed_hits
-from clickfeed.session import cut_lineage
+from clickfeed.session import cut_lineage, table
 
 
 def held_out(key: Column, share: float = 0.2) -> Column:
@@ -35,11 +35,13 @@ RATING_FEATURES = ["industry", "size", "region"]
 
 
 def rating_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid ratings (1 to 5) joined to the latest attributes of the rated company."""
+    """Average valid survey rating (1 to 5) and number of ratings per company, with its latest attributes.
+
+    A company named by a large share of all ratings is one row, weighted by their number.
+    """
     companies = latest_companies(spark, data_dir, [*RATING_FEATURES, "founded"])
-    rated = (ratings(spark, data_dir)
-             .select(company_key("CustomerId").alias("id"), valid_rating("Rating").alias("label"))
-             .where(F.col("label").isNotNull()))
+    rated = ratings_per_company(table(spark, data_dir, "survey_ratings")).select(
+        "id", (F.col("_sum") / F.col("ratings")).alias("label"), F.col("ratings").cast("double").alias("weight"))
     return rated.join(companies, "id")
 
 
@@ -63,10 +65,10 @@ def rating_features() -> Pipeline:
 def rating_regression() -> CrossValidator:
     """Ridge regression with the penalty chosen by 3-fold cross-validation, so that
     attributes carrying no signal shrink towards the mean rating."""
-    ridge = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0)
-    grid = ParamGridBuilder().addGrid(ridge.regParam, [0.1, 1.0, 10.0, 100.0]).build()
+    ridge = LinearRegression(featuresCol="features", labelCol="label", weightCol="weight", elasticNetParam=0.0)
+    grid = ParamGridBuilder().addGrid(ridge.regParam, [0.01, 0.1, 1.0, 10.0, 100.0]).build()
     return CrossValidator(estimator=ridge, estimatorParamMaps=grid,
-                          evaluator=RegressionEvaluator(labelCol="label", metricName="rmse"),
+                          evaluator=RegressionEvaluator(labelCol="label", weightCol="weight", metricName="rmse"),
                           numFolds=3, seed=11)
 
 
@@ -86,18 +88,23 @@ def rating_model(spark: SparkSession, data_dir: str):
     if train.limit(1).count() == 0:
         raise ValueError("no valid ratings of known companies to train on")
     features = rating_features().fit(train)
-    prepared = features.transform(train).select("features", "label").cache()
+    prepared = features.transform(train).select("features", "label", "weight").cache()
     regression = rating_regression().fit(prepared).bestModel
     prepared.unpersist()
     return PipelineModel(stages=[features, regression]), train, test
 
 
 def rating_model_quality(spark: SparkSession, data_dir: str) -> dict:
-    """Held-out RMSE of the model and of always predicting the training mean."""
+    """Held-out RMSE over companies' average ratings, of the model and of always predicting the mean.
+
+    Companies count by their number of ratings.
+    """
     model, train, test = rating_model(spark, data_dir)
-    rmse = RegressionEvaluator(labelCol="label", metricName="rmse").evaluate(model.transform(test))
-    mean = train.agg(F.avg("label")).first()[0]
-    base = test.agg(F.sqrt(F.avg((F.col("label") - F.lit(mean)) ** 2))).first()[0]
+    rmse = (RegressionEvaluator(labelCol="label", weightCol="weight", metricName="rmse")
+            .evaluate(model.transform(test)))
+    mean = train.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
+    squares = F.sum(F.col("weight") * (F.col("label") - F.lit(mean)) ** 2)
+    base = test.agg(F.sqrt(squares / F.sum("weight"))).first()[0]
     return {"rmse": rmse, "baseline_rmse": base}
 
 
@@ -167,7 +174,9 @@ def propensity_model(spark: SparkSession, data_dir: str):
 
     Returns (model, all visits, held-out open visits); a visitor is never on both sides.
     """
-    data = cut_lineage(visit_features(hit_table(spark, data_dir)), "visit_features")
+    data = cut_lineage(visit_features(browse_table(spark, data_dir)), "visit_features")
+    if data.where("open").limit(1).count() == 0:
+        raise ValueError("no visits with hits before a purchase to train on")
     # A crawler's thousands of hits must not outweigh everyone else's few.
     data = data.withColumns({c: F.log1p(c) for c in EARLY_COUNTS})
     test = held_out(F.col("_visitor"))

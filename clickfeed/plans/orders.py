@@ -47,6 +47,13 @@ def price(text) -> Column:
     return F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?$"), t.try_cast("decimal(38,2)"))
 
 
+def stored_amount(amount, digits: int) -> Column:
+    """An amount with ``digits`` digits, two of them decimals; one that does not fit is an error."""
+    c = F.col(amount) if isinstance(amount, str) else amount
+    text = F.concat(F.lit("amount out of range: "), c.cast("string"))
+    return F.when(c.isNotNull(), F.coalesce(c.try_cast(f"decimal({digits},2)"), F.raise_error(text)))
+
+
 def unique_orders(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row per order_id (copies are identical), narrowed to ``cols`` first."""
     return df.select("order_id", *[c for c in cols if c != "order_id"]).dropDuplicates(["order_id"])
@@ -168,7 +175,8 @@ def order_lines_of(df: DataFrame) -> DataFrame:
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct order's packed product lists exploded into product lines."""
-    return order_lines_of(exports(spark, data_dir))
+    lines = order_lines_of(exports(spark, data_dir))
+    return lines.withColumns({c: stored_amount(c, 12) for c in _PRICES})
 
 
 def order_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +192,9 @@ def order_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
                             line_total.alias("line_total"))
     issue = (F.when(F.col("stated_total").isNull(), "missing_total")
              .when(~F.col("stated_total").eqNullSafe(F.col("line_total")), "mismatch"))
-    return checked.withColumn("issue", issue).where(F.col("issue").isNotNull())
+    return checked.withColumn("issue", issue).where(F.col("issue").isNotNull()).select(
+        "order_id", stored_amount("stated_total", 12).alias("stated_total"),
+        stored_amount("line_total", 12).alias("line_total"), "issue")
 
 
 def upsert_orders(spark: SparkSession, table_path: str, df: DataFrame) -> int:
@@ -201,10 +211,10 @@ def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and revenue per product category over all order lines."""
-    lines = order_lines(spark, data_dir)
+    lines = order_lines_of(exports(spark, data_dir))
     return (lines.groupBy("category")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
-                 F.sum("taxful_price").try_cast("decimal(38,2)").alias("revenue")))
+                 stored_amount(F.sum("taxful_price"), 20).alias("revenue")))
 
 
 def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +223,7 @@ def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     total = price("taxful_total_price")
     return (orders.groupBy("day_of_week_i")
             .agg(F.count(F.lit(1)).alias("orders"),
-                 F.sum(total).try_cast("decimal(38,2)").alias("revenue"),
+                 stored_amount(F.sum(total), 20).alias("revenue"),
                  (F.sum(total) / F.count(total)).cast("double").alias("avg_order")))
 
 
@@ -230,7 +240,25 @@ def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.min(order_time("order_date")).alias("first_order"),
                  F.max(order_time("order_date")).alias("last_order"),
-                 F.sum(price("taxful_total_price")).try_cast("decimal(38,2)").alias("revenue")))
+                 stored_amount(F.sum(price("taxful_total_price")), 20).alias("revenue")))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weekly cohort of new customers, how many ordered in each later week.
+
+    A customer's cohort is the week (from Monday, UTC) of the first order by order date.
+    """
+    orders = exports(spark, data_dir).select(
+        "customer_id", F.trunc(order_time("order_date"), "week").alias("week")).dropna().distinct()
+    first = orders.groupBy("customer_id").agg(F.min("week").alias("cohort_week"))
+    weeks = (orders.join(first, "customer_id").groupBy("cohort_week", "week")
+             .agg(F.count(F.lit(1)).alias("customers")))
+    # Everyone in a cohort orders in its first week, so that week's count is the cohort's size.
+    cohort = Window.partitionBy("cohort_week")
+    size = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("customers"))).over(cohort)
+    return weeks.select(
+        "cohort_week", F.floor(F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"),
+        size.alias("cohort_size"), "customers", (F.col("customers") / size).alias("retention"))
 
 
 def manufacturer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,11 +266,10 @@ def manufacturer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rank window runs over the (category, manufacturer) totals, one row each.
     """
-    lines = order_lines(spark, data_dir).where(
+    lines = order_lines_of(exports(spark, data_dir)).where(
         F.col("category").isNotNull() & F.col("manufacturer").isNotNull())
     totals = (lines.groupBy("category", "manufacturer")
-              .agg(F.coalesce(F.sum("taxful_price"), F.lit(0)).try_cast("decimal(38,2)")
-                   .alias("revenue")))
+              .agg(stored_amount(F.coalesce(F.sum("taxful_price"), F.lit(0)), 20).alias("revenue")))
     return totals.withColumn("rank", F.dense_rank().over(
         Window.partitionBy("category").orderBy(F.desc("revenue"))).cast("int"))
 

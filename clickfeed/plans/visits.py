@@ -4,7 +4,7 @@ product conversion, co-purchases and strict search-term counts."""
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,22 +166,29 @@ def normalize_term(raw: pd.Series) -> pd.Series:
     return raw.map(one)
 
 
+def from_web() -> Column:
+    """Whether the referrer is a web address with its scheme."""
+    return F.col("referrer").rlike("^(?i)https?://")
+
+
+def search_value() -> Column:
+    """Undecoded value of the referrer's first query parameter named q, p or k; null without one."""
+    params = F.split(F.regexp_extract("referrer", r"^[^?#]*\?([^#]*)", 1), "&")
+    first = F.get(F.filter(params, lambda p: F.split(p, "=", 2)[0].isin("q", "p", "k")), 0)
+    return F.coalesce(F.get(F.split(first, "=", 2), 1), F.when(first.isNotNull(), F.lit("")))
+
+
 def referrer_search_terms_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches per (search host, normalized term), parsing referrers as URLs.
 
     Parsing is JVM-side; only the distinct (host, raw term) pairs, already counted,
     pass through the Python decoder.
     """
-    hits = unique_hits(hit_table(spark, data_dir), ["referrer"],
-                       where=F.col("referrer").rlike("^(?i)https?://"))
+    hits = unique_hits(hit_table(spark, data_dir), ["referrer"], where=from_web())
     authority = F.regexp_extract("referrer", r"^[A-Za-z]+://([^/?#]*)", 1)
     host = F.regexp_replace(F.lower(F.regexp_replace(
         F.regexp_replace(authority, r"^.*@", ""), r":[0-9]*$", "")), r"^www\.", "")
-    query = F.regexp_extract("referrer", r"^[^?#]*\?([^#]*)", 1)
-    params = F.split(query, "&")
-    first = F.get(F.filter(params, lambda p: F.split(p, "=", 2)[0].isin("q", "p", "k")), 0)
-    raw = F.coalesce(F.get(F.split(first, "=", 2), 1), F.when(first.isNotNull(), F.lit("")))
-    counted = (hits.select(host.alias("host"), raw.alias("raw")).where(F.col("raw").isNotNull())
+    counted = (hits.select(host.alias("host"), search_value().alias("raw")).where(F.col("raw").isNotNull())
                .groupBy("host", "raw").agg(F.count(F.lit(1)).alias("hits")))
     return (counted.select("host", normalize_term("raw").alias("term"), "hits")
             .where(F.col("term") != "")

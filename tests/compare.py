@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["hit_log", "company_records", "rating_rows", "order_exports", "product_listings",
-          "stock_lines"]
+          "stock_lines", "browse_hits", "survey_ratings"]
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
                        "clickfeed", "plans", "sql")

@@ -7,13 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickfeed.plans import (
-    clickstream, companies, listings, models, orders, ratings, stock, visits,
+    clickstream, companies, journeys, listings, models, orders, ratings, searches, stock, visits,
 )
 from clickfeed.streaming import feeds, hits
 from compare import data_root
 
 TABLES = ["hit_log", "company_records", "rating_rows", "order_exports", "product_listings",
-          "stock_lines"]
+          "stock_lines", "browse_hits", "survey_ratings"]
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +36,9 @@ JOBS = [
     ratings.rating_summary_by_company, ratings.ratings_unmatched, ratings.contract_reject_report,
     orders.sales_feed, orders.order_lines, orders.frequent_product_sets, orders.order_upsert,
     listings.listing_upsert, listings.product_catalog, stock.invoice_totals, stock.customer_rfm,
+    journeys.attributed_revenue, journeys.page_flow, journeys.purchase_rate_shifts,
+    journeys.referrer_removal_effect, searches.unmet_searches, companies.company_history,
+    orders.customer_retention,
     hits.purchase_referrals_stream, hits.hit_dedup_stream, hits.hit_counts_windowed_stream,
     hits.visit_sessions_stream, feeds.customer_feed_stream, feeds.rating_feed_stream,
     feeds.sales_feed_stream,

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clickfeed.plans import clickstream, companies, listings, orders, ratings, stock, visits
+from clickfeed.plans import clickstream, companies, journeys, listings, orders, ratings, stock, visits
 from compare import assert_same, data_root, sql_text
 
 QUERIES = {
@@ -31,6 +31,11 @@ QUERIES = {
     "repeat_buyers": visits.repeat_buyers,
     "product_conversion": visits.product_conversion,
     "co_purchase_pairs": visits.co_purchase_pairs,
+    "attributed_revenue": journeys.attributed_revenue,
+    "page_flow": journeys.page_flow,
+    "purchase_rate_shifts": journeys.purchase_rate_shifts,
+    "company_history": companies.company_history,
+    "customer_retention": orders.customer_retention,
     "customer_extract": companies.customer_extract,
     "reward_tier": companies.reward_tier,
     "company_upsert": companies.company_upsert,

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clickfeed.plans import clickstream, companies, models, orders, visits
+from clickfeed.plans import clickstream, companies, journeys, models, orders, visits
 from compare import data_root
 
 
@@ -199,9 +199,10 @@ def test_strict_search_terms_match_python_parser(spark, sf):
     assert got == dict(expected)
 
 
-def test_rating_model_no_worse_than_mean(spark, sf):
+def test_models_beat_constant_predictions(spark, sf):
     q = models.rating_model_quality(spark, sf)
-    assert q["rmse"] <= q["baseline_rmse"] * 1.01
+    assert q["rmse"] < 0.8 * q["baseline_rmse"]
+    assert models.propensity_quality(spark, sf)["auc"] > 0.8
 
 
 def test_purchase_hit_never_adds_to_features(spark):
@@ -230,17 +231,21 @@ def test_all_hits_before_the_purchase_add_to_features(spark):
         assert (visit.views, visit.carts, visit.checkouts, visit.hits, visit.label) == (2, 1, 1, 4, label)
 
 
-def test_large_prices_keep_their_value(spark, monkeypatch):
-    rows = [(1, "12345678901.25", "12345678900.25, 1.00"), (2, "20000000000000000000.5", "1.00")]
+def test_large_prices_are_added_up_or_refused(spark, monkeypatch):
+    rows = [(1, "12345678901.25", "12345678900.25, 1.00"), (2, "5.00", "1.00")]
     df = spark.createDataFrame(rows, "order_id int, taxful_total_price string, products_taxful_price string")
     monkeypatch.setattr(orders, "exports", lambda *_: df)
     wrong, = orders.order_total_check(spark, "").collect()
-    assert (wrong.order_id, str(wrong.stated_total), wrong.issue) == (2, "20000000000000000000.50", "mismatch")
+    assert (wrong.order_id, str(wrong.stated_total), wrong.issue) == (2, "5.00", "mismatch")
+    assert dict(orders.order_total_check(spark, "").dtypes)["stated_total"] == "decimal(12,2)"
+    monkeypatch.setattr(orders, "exports", lambda *_: df.withColumn("products_taxful_price", F.lit("1")))
+    with pytest.raises(Exception, match="amount out of range: 12345678901.25"):
+        orders.order_total_check(spark, "").collect()
 
 
 def test_propensity_scores_every_visit(spark, sf):
     rows = models.purchase_propensity(spark, sf).collect()
-    assert len(rows) == visits.visit_sessions(spark, sf).count()
+    assert len(rows) == models.visit_features(journeys.browse_table(spark, sf)).count() > 0
     assert all(0 <= r.purchase_probability <= 1 for r in rows)
 
 
