@@ -167,12 +167,12 @@ def assert_valid(messages: DataFrame, violations: str = "violations") -> None:
 
 
 def to_topic_records(messages: DataFrame, topic: str | Column, key: str = "key",
-                     value: str = "framed") -> DataFrame:
-    """The (topic, key, value) binary records a topic sink expects."""
+                     value: str = "framed", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The (topic, key, value) binary records a topic sink expects, followed by columns in ``keep``."""
     topic_col = F.lit(topic) if isinstance(topic, str) else topic
     return messages.select(topic_col.alias("topic"),
                            F.encode(F.col(key), "UTF-8").alias("key"),
-                           F.col(value).cast("binary").alias("value"))
+                           F.col(value).cast("binary").alias("value"), *keep)
 
 
 def publish(records: DataFrame, fmt: str = "kafka", options: dict | None = None,
