@@ -12,6 +12,7 @@ from clickfeed.operators.messages import (
     store_delivery, to_topic_records,
 )
 from clickfeed.operators.shaping import latest_by_key
+from clickfeed.operators.typos import one_edit_pairs
 from clickfeed.schemas import DEFAULT_SCHEMA_ID, RATING_TOPIC
 from clickfeed.session import run_dir, table
 from clickfeed.sources.files import scan_csv_inferred
@@ -79,11 +80,15 @@ def framed_ratings(df: DataFrame, schema_id: int = DEFAULT_SCHEMA_ID,
 RATING_FEED_COLUMNS = ["topic", "key", "CustomerId", "Rating", "Timestamp", "accepted"]
 
 
-def rating_feed(spark: SparkSession, data_dir: str, now: str | None = None) -> DataFrame:
-    """Every rating as a time-stamped message keyed by customer id: rejected ones
-    quarantined, accepted ones published (see ``run_rating_feed``)."""
-    return run_rating_feed(spark, ratings(spark, data_dir), run_dir(spark, "rating_feed"),
-                           now=now)
+def rating_feed(spark: SparkSession, csv_path: str, now: str | None = None) -> DataFrame:
+    """Every rating of a headered CSV as a time-stamped message keyed by customer id.
+
+    Columns are found by their names in the header, whatever their order.  Rejected ratings are
+    quarantined and accepted ones published (see ``run_rating_feed``).
+    """
+    cells = read_ratings_csv(spark, csv_path).select(
+        F.col("CustomerId").cast("string"), F.col("Rating").cast("string"))
+    return run_rating_feed(spark, cells, run_dir(spark, "rating_feed"), now=now)
 
 
 def run_rating_feed(spark: SparkSession, ratings_df: DataFrame, out_dir: str,
@@ -177,6 +182,21 @@ def ratings_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_key.join(ids.distinct(), "customer_key", "left_anti")
 
 
+def typo_matches(typed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Companies that ratings with an unknown customer id probably mean.
+
+    ``typed`` holds one row per rating with its ``typed_id``, ``lines`` the companies' ``id``.
+    One row per unknown typed id and company id one character apart, with the ratings under the
+    typed id and the number of its candidates; a single candidate is a clear match.
+    """
+    ids = lines.select("id").distinct()
+    counts = typed.groupBy("typed_id").agg(F.count(F.lit(1)).alias("ratings"))
+    unknown = counts.join(ids, F.col("typed_id") == F.col("id"), "left_anti")
+    pairs = one_edit_pairs(unknown.select("typed_id"), ids).toDF("typed_id", "id")
+    candidates = pairs.groupBy("typed_id").agg(F.count(F.lit(1)).alias("candidates"))
+    return pairs.join(counts, "typed_id").join(candidates, "typed_id").select("typed_id", "id", "ratings", "candidates")
+
+
 def rating_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ratings, rated companies and average rating per company industry."""
     per = ratings_per_company(ratings(spark, data_dir))

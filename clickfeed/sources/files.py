@@ -67,11 +67,14 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "error
     """Write a headered delimited text folder that reads back unchanged.
 
     Values are quoted as needed, quotes doubled, white space kept and nulls written
-    as empty cells.
+    as empty cells.  An empty first cell is quoted, because readers skip blank lines and a
+    row of nulls between tabs would be one.
     """
-    (df.write.mode(mode).options(**_DELIMITED)
+    first = df.columns[0]
+    cells = df.withColumn(first, F.coalesce(F.col(f"`{first}`").cast("string"), F.lit("")))
+    (cells.write.mode(mode).options(**_DELIMITED)
      .option("sep", sep).option("header", "true")
-     .option("emptyValue", "").option("nullValue", "")
+     .option("emptyValue", '""').option("nullValue", "")
      .option("quoteAll", "false").csv(path))
 
 

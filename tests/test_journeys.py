@@ -10,7 +10,8 @@ from clickfeed.operators.asof import carry_last
 from clickfeed.operators.containment import without_superset
 from clickfeed.operators.history import extend_history, read_history
 from clickfeed.operators.ordering import ordinal_in_group, previous_in_group, reflected_sum
-from clickfeed.plans import companies, journeys, searches
+from clickfeed.operators.typos import one_edit_pairs
+from clickfeed.plans import companies, journeys, ratings, searches
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +129,28 @@ def test_referrer_credit(spark):
         assert abs(got[name].credit - 3 * effect / sum(effects.values())) < 1e-12
     unsold = journeys.removal_effects(moves.where("target is not null")).collect()
     assert len(unsold) == 2 and all(r.effect is None and r.credit is None for r in unsold)
+
+
+def one_edit(a, b):
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    a, b = sorted((a, b), key=len)
+    return len(b) == len(a) + 1 and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+
+
+def test_one_edit_pairs_match_brute_force(spark):
+    pick = random.Random(2)
+    texts = ["", "a", "aa", "aaa", "é", "日本", "日木", "日", "🙂a", "🙂b", "🙂", "x" * 300, "x" * 301]
+    texts += ["".join(pick.choices("abc", k=pick.randint(1, 5))) for _ in range(120)]
+    left, right = [*texts[::2], None], [*texts[1::3], *texts[:9], None]
+    frames = [spark.createDataFrame([(t,) for t in side], "text string") for side in (left, right)]
+    got = Counter((r.left, r.right) for r in one_edit_pairs(*frames).collect())
+    assert got == Counter({(a, b) for a in left for b in right if a is not None and b is not None and one_edit(a, b)})
+
+
+def test_typo_matches_count_ratings_and_candidates(spark):
+    # Made-up ids: one with two candidates, one with one, a known id, one far from all.
+    typed = spark.createDataFrame([("acne",), ("acne",), ("blue",), ("acme",), ("zzzz",)], "typed_id string")
+    lines = spark.createDataFrame([("acme",), ("acme",), ("acne1",), ("blues",)], "id string")
+    assert {tuple(r) for r in ratings.typo_matches(typed, lines).collect()} == {
+        ("acne", "acme", 2, 2), ("acne", "acne1", 2, 2), ("blue", "blues", 1, 1)}

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from clickfeed.plans import clickstream, companies, journeys, listings, orders, ratings, stock, visits
+from clickfeed.sources.files import write_delimited
 from compare import assert_same, data_root, sql_text
 
 QUERIES = {
@@ -73,7 +74,9 @@ def test_query_matches_sql(spark, name, scale):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_rating_feed_with_fixed_stamp(spark, scale):
+def test_rating_feed_with_fixed_stamp(spark, scale, scratch_dir):
     data_dir = os.path.join(data_root(), scale)
-    df = ratings.rating_feed(spark, data_dir, now="2026-05-01 00:00:00")
+    cells = ratings.ratings(spark, data_dir).select("Rating", "CustomerId")  # not in the order of the table
+    write_delimited(cells, f"{scratch_dir}/csv")
+    df = ratings.rating_feed(spark, f"{scratch_dir}/csv", now="2026-05-01 00:00:00")
     assert_same(df, data_dir, sql_text("rating_feed_fixed_stamp"))

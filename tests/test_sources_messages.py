@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickfeed.operators.messages import audit_totals, delivery_audit, schema_violations
+from clickfeed.operators.shaping import flatten_names
 from clickfeed.plans.companies import CUSTOMER_SCHEMA, customer_messages
-from clickfeed.schemas import CUSTOMER_CONTRACT, HIT_COLUMNS
+from clickfeed.schemas import CUSTOMER_CONTRACT, HIT_COLUMNS, HIT_SCHEMA
 from clickfeed.session import path_exists
 from clickfeed.sources.files import (
     read_json_records, replace_json_records, scan_csv_inferred, scan_json_records, scan_tsv,
@@ -23,6 +24,21 @@ def _blank_as_null(row):
     return tuple(None if v == "" else v for v in row)
 
 
+def test_rows_of_nulls_survive_delimited_files(spark, scratch_dir):
+    rows = [(None,) * 12, ("", *[None] * 11), ("a", *[None] * 11), (None,) * 12, (None, " ", *[None] * 10)]
+    write_delimited(spark.createDataFrame(rows, HIT_SCHEMA), f"{scratch_dir}/hits", sep="\t")
+    back = [tuple(r) for r in scan_tsv(spark, f"{scratch_dir}/hits").collect()]
+    assert sorted(back, key=str) == sorted([*[(None,) * 12] * 3, rows[2], rows[4]], key=str)
+
+
+def test_flat_names_of_dotted_and_colliding_columns(spark):
+    row = [(1, "x", 2.5)]
+    flat = flatten_names(spark.createDataFrame(row, "`products._id` int, `geoip.city_name` string, `products.price` double"))
+    assert flat.columns == ["products_id", "geoip_city_name", "products_price"] and [tuple(r) for r in flat.collect()] == row
+    with pytest.raises(ValueError, match="products_id"):
+        flatten_names(spark.createDataFrame([(1, 2)], "`products._id` int, `products.id` int"))
+
+
 def test_tsv_round_trip(spark, scratch_dir):
     rows = [tuple(ODD_CELLS[(i + j) % len(ODD_CELLS)] for j in range(12)) for i in range(16)]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in HIT_COLUMNS))
