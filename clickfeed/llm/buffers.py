@@ -94,6 +94,7 @@ def pieces(batch: pa.RecordBatch, text: str = "text",
         yield (slice(first, last), everything[bounds[first]:bounds[last]],
                bounds[first:last + 1] - bounds[first])
         first = last
+    pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def parts(batch: pa.RecordBatch, limit: int, text: str = "text") -> Iterator[pa.RecordBatch]:

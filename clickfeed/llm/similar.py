@@ -82,7 +82,7 @@ def _frequency(info: DataFrame) -> np.ndarray:
 
 
 def _index(frequency: np.ndarray):
-    """Rows (code, odd, doc_id): ``odd`` counts the document's rare shingles.
+    """Rows (code, odd, size, doc_id): ``odd`` counts the document's rare shingles.
 
     Of equal sets in a piece only the first is indexed; copies are linked by their identity.
     """
@@ -103,8 +103,9 @@ def _index(frequency: np.ndarray):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(found).astype(np.int64)),
                      pa.array(np.repeat(odd, sizes).astype(np.int32)),
+                     pa.array(np.repeat(np.diff(firsts), sizes).astype(np.int32)),
                      ids.take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))],
-                    names=["code", "odd", "doc_id"])
+                    names=["code", "odd", "size", "doc_id"])
 
     return index
 
@@ -175,6 +176,12 @@ def _sets(batches):
                 [batch.column("doc_id").slice(rows.start, len(lists)), lists], names=["doc_id", "s"])
 
 
+def _sized(a: Column, b: Column) -> Column:
+    """Whether sets of these sizes may be similar."""
+    part, whole = shingles.SIMILAR
+    return whole * F.least(a, b).cast("long") >= part * F.greatest(a, b).cast("long")
+
+
 def _linked() -> Column:
     """Whether the sets s_a and s_b are similar enough."""
     part, whole = shingles.SIMILAR
@@ -214,15 +221,17 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     docs = buffers.in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     info = cut_lineage(docs.mapInArrow(_describe, _INFO), "shingle-sets")
     named = docs.where("doc_id is not null")
-    indexed = named.mapInArrow(_index(_frequency(info)), "code long, odd int, doc_id long")
+    indexed = named.mapInArrow(_index(_frequency(info)), "code long, odd int, size int, doc_id long")
     by_code = Window.partitionBy("code")
     shared = cut_lineage(
-        indexed.withColumn("plainest", F.first("doc_id").over(by_code.orderBy("odd", "doc_id")))
-        .withColumn("n", F.count("*").over(by_code)).where("n > 1").select("code", "doc_id", "plainest", "n"),
-        "shared-segments")
-
-    # First round: each document with the plainest one under the same segment.
-    stars = (shared.where("doc_id != plainest")
+        indexed.withColumn("first", F.first(F.struct("doc_id", "size")).over(by_code.orderBy("odd", "doc_id")))
+        .withColumn("n", F.count("*").over(by_code)).where("n > 1")
+        .select("code", "doc_id", F.col("first.doc_id").alias("plainest"), "n",
+                _sized(F.col("size"), F.col("first.size")).alias("sized")), "shared-segments")
+
+    # First round: each document with the plainest one under the same segment.  Sizes that are
+    # too far apart rule most pairs out before any fingerprint is fetched.
+    stars = (shared.where("doc_id != plainest and sized")
              .select(F.least("doc_id", "plainest").alias("a"), F.greatest("doc_id", "plainest").alias("b")).distinct())
     near = _on_both(stars, info, "n", "print").mapInArrow(_near_prints("print", BITS), _PAIR)
     links = _similar_pairs(docs, cut_lineage(near, "star-pairs"), info)
