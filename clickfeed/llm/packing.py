@@ -36,7 +36,7 @@ from clickfeed.llm import chunks
 from clickfeed.session import run_dir, table
 
 END = 2
-ROUNDS = 3
+LEAST_GAIN = 0.01  # rounds end when one saves less than this share of the symbols
 RULES_PER_ROUND = 2048
 LEAST_USES = 24  # a rule must replace that many pairs
 WORDS = 1024  # encoded in one go
@@ -63,15 +63,18 @@ def compress(ids: np.ndarray, bounds: np.ndarray, vocabulary: int):
     last[bounds[1:][bounds[1:] > bounds[:-1]] - 1] = True
     rules: list[np.ndarray] = []
     lengths = np.zeros(0, dtype=np.uint32)
-    for _ in range(ROUNDS):
+    before = 2 * len(symbols)
+    while 1 < len(symbols) <= before * (1 - LEAST_GAIN):
+        before = len(symbols)
         room = min(RULES_PER_ROUND, (1 << 16) - vocabulary - len(lengths))
-        if len(symbols) < 2 or room <= 0:
+        if room <= 0:
             break
         pairs = symbols[:-1].astype(np.uint32) << np.uint32(16) | symbols[1:]
         cells = (pairs * np.uint32(2654435761)) >> np.uint32(32 - _CELLS)
         counts = np.bincount(cells, minlength=1 << _CELLS)
-        best = np.argpartition(-counts, room)[:room]
-        best = best[counts[best] >= LEAST_USES]
+        best = np.flatnonzero(counts >= LEAST_USES)
+        if len(best) > room:
+            best = best[np.argpartition(-counts[best], room)[:room]]
         # One pair stands for each cell; others that fall into it wait for a later round.
         rule_of = np.full(1 << _CELLS, -1, dtype=np.int32)
         rule_of[best] = np.arange(len(best))
@@ -143,7 +146,7 @@ def _encode_new(encoder, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     The tokenizer splits at line ends, and the line ends' own id tells the words apart.
     """
     texts = [chunk.decode() for chunk in found]
-    word = np.array([t[:1] == " " and len(t.split()) == 1 and not t[-1].isspace() for t in texts], dtype=bool)
+    word = np.array([t[:1] == " " and t[1:].split() == [t[1:]] for t in texts], dtype=bool)
     line_end = encoder.encode("\n", add_special_tokens=False).ids
     order = np.concatenate([np.flatnonzero(word), np.flatnonzero(~word)])
     words, rest = ([texts[i] for i in np.flatnonzero(x)] for x in (word, ~word))

@@ -28,7 +28,7 @@ def texts():
     base = words(1, 60)
     near = [re.sub(r"^(\S+ ){%d}" % k, f"new{k} ", base) for k in range(1, 5)]
     return [None, "", "  \n", "a", "A", "one two three", "one  two\tthree", base, base, base.upper(), *near,
-            words(2, 60), words(3, 30_000), "é ü ß 日本 <|endoftext|>", "it's 'll  \n\n x", words(4, 5), words(4, 5)]
+            words(2, 60), words(3, 30_000), "é ü ß 日本 <|endoftext|>", "it's 'll  \n\n x", " \nfoo bar", "  \r\n \n x", words(4, 5), words(4, 5)]
 
 
 @pytest.fixture(scope="module")
@@ -239,3 +239,13 @@ def test_insults_with_inserted_letters_stay_close():
     plain, *others = toxicity._word_features(["stupid", "stuupid", "stu-pid", "stpid", "student", "table"])
     near = toxicity._kernel(others, [plain])[:, 0]
     assert near[:3].min() > 2 * near[4] and near[:2].min() > near[3]
+
+
+def test_grammar_shrinks_long_repeats():
+    ids = np.concatenate([np.tile(np.arange(100, 164), 400), np.arange(5), np.tile(np.arange(100, 164), 3)]).astype(np.int32)
+    bounds = np.array([0, 0, 25_600, 25_605, len(ids)])
+    symbols, edges, rules, lengths = packing.compress(ids, bounds, 50_000)
+    assert len(symbols) < 100 and edges[0] == edges[1] == 0
+    for i in range(4):
+        part = packing.expand(symbols[edges[i]:edges[i + 1]], rules, lengths, 50_000)
+        assert (part == ids[bounds[i]:bounds[i + 1]]).all()
