@@ -22,11 +22,12 @@ from clickfeed.session import cut_lineage, table
 
 #: Bits of a fingerprint: parity of the shingles that fall on each bit.
 BITS = 1024
-#: Sets of at least this size have a second, wider fingerprint.
+#: Sets of at least this size have a second fingerprint, of at least so many bits and no fewer
+#: than they have shingles: one that is too narrow tells large sets apart no more.
 LARGE, WIDE_BITS = 800, 4096
 #: Most documents of one segment on each side of a block, and rows of a task's blocks.
 BLOCK = 2_000
-TASK_ROWS = 20_000
+TASK_ROWS = 10_000
 #: A shingle counts as frequent from this many documents of one piece of a task.
 FREQUENT = 3
 
@@ -41,6 +42,17 @@ def _parities(document: np.ndarray, bits: np.ndarray, documents: int, size: int)
     return [x.tobytes() for x in np.packbits(odd.reshape(-1, size), axis=1)]
 
 
+def _wide_print(codes: np.ndarray) -> bytes:
+    """The wide fingerprint of one set."""
+    size = max(WIDE_BITS, 1 << (len(codes) - 1).bit_length())
+    return _parities(np.zeros(len(codes), dtype=np.int64), codes, 1, size)[0]
+
+
+def _fold(wide: bytes, size: int) -> np.ndarray:
+    """A wide fingerprint as the narrower one of ``size`` bits; widths are powers of two."""
+    return np.bitwise_xor.reduce(np.frombuffer(wide, dtype=np.uint64).reshape(-1, size // 64), axis=0)
+
+
 def _describe(batches):
     """Size, identity and fingerprint of each set; frequent shingles on the first row of a piece."""
     for batch in batches:
@@ -53,13 +65,10 @@ def _describe(batches):
                 sums = np.zeros(len(sets) + 1, dtype=np.uint64)
                 np.cumsum(buffers.mix64(sets + np.uint64(salt)), out=sums[1:])
                 codes.append((sums[firsts[1:]] - sums[firsts[:-1]]).astype(np.int64))
-            bits = buffers.mix64(sets) % np.uint64(WIDE_BITS)
+            bits = buffers.mix64(sets)
             prints = _parities(document, bits, len(sizes), BITS)
-            large = sizes >= LARGE
-            number = np.cumsum(large) - 1
-            kept = large[document]
-            some = _parities(number[document[kept]], bits[kept], int(large.sum()), WIDE_BITS)
-            wide = [some[k] if own else None for k, own in zip(number.tolist(), large.tolist(), strict=True)]
+            wide = [_wide_print(bits[a:b]) if b - a >= LARGE else None
+                    for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True)]
             seen, uses = np.unique(sets, return_counts=True)
             often = uses >= FREQUENT
             lists = [[shingles.cells(seen[often]).tolist(), uses[often].tolist()]] + [[[], []]] * (len(sizes) - 1)
@@ -121,19 +130,39 @@ def _within(prints_a: np.ndarray, prints_b: np.ndarray, n_a: np.ndarray, n_b: np
     return sized & (np.bitwise_count(prints_a ^ prints_b).sum(axis=1) <= most)
 
 
-def _prints(column, bits: int = BITS) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint64).reshape(-1, bits // 64)
+def _within_wide(wide: list[bytes], a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """The same by the wide fingerprints numbered ``a`` and ``b``, each pair at its narrower width."""
+    widths = np.array([8 * len(w) for w in wide], dtype=np.int64)
+    own = np.minimum(widths[a], widths[b])
+    near = np.zeros(len(a), dtype=bool)
+    for width in np.unique(own):
+        at = np.flatnonzero(own == width)
+        used, place = np.unique(np.concatenate([a[at], b[at]]), return_inverse=True)
+        prints = np.stack([_fold(wide[i], int(width)) for i in used])
+        near[at] = _within(prints[place[:len(at)]], prints[place[len(at):]], n_a[at], n_b[at])
+    return near
 
 
-def _near_prints(name: str, bits: int):
-    def near(batches):
-        for batch in batches:
-            if batch.num_rows:
-                prints = (_prints(batch.column(f"{name}_{side}"), bits) for side in "ab")
-                sizes = (batch.column(f"n_{side}").to_numpy() for side in "ab")
-                yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(_within(*prints, *sizes)))
+def _prints(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint64).reshape(-1, BITS // 64)
 
-    return near
+
+def _near_prints(batches):
+    """Pairs whose fingerprints may belong to similar sets."""
+    for batch in batches:
+        if batch.num_rows:
+            sizes = (batch.column(f"n_{side}").to_numpy() for side in "ab")
+            near = _within(_prints(batch.column("print_a")), _prints(batch.column("print_b")), *sizes)
+            yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(near))
+
+
+def _near_wide_prints(batches):
+    for batch in batches:
+        if batch.num_rows:
+            wide = batch.column("wide_a").to_pylist() + batch.column("wide_b").to_pylist()
+            pairs = np.arange(batch.num_rows)
+            near = _within_wide(wide, pairs, pairs + len(pairs), *(batch.column(f"n_{side}").to_numpy() for side in "ab"))
+            yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(near))
 
 
 def _block_pairs(rows: pa.Table) -> pa.Table:
@@ -145,7 +174,7 @@ def _block_pairs(rows: pa.Table) -> pa.Table:
     prints = _prints(rows.column("print"))[order]
     wide = rows.column("wide").take(pa.array(order))
     number = np.cumsum(wide.is_valid().to_numpy()) - 1
-    wide = _prints(wide.drop_null(), WIDE_BITS)
+    wide = wide.drop_null().to_pylist()
     new = np.ones(len(ids), dtype=bool)
     new[1:] = (code[1:] != code[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
     starts = np.flatnonzero(new)
@@ -158,7 +187,7 @@ def _block_pairs(rows: pa.Table) -> pa.Table:
         both = np.flatnonzero(np.minimum(sizes[at], sizes[at + step]) >= LARGE)
         x, y = at[both], at[both] + step
         near = np.ones(len(at), dtype=bool)
-        near[both] = _within(wide[number[x]], wide[number[y]], sizes[x], sizes[y])
+        near[both] = _within_wide(wide, number[x], number[y], sizes[x], sizes[y])
         at = at[near]  # ordered by id, so the smaller comes first
         found.append(np.column_stack([ids[at], ids[at + step], sizes[at], sizes[at + step]]))
         step += 1
@@ -202,7 +231,7 @@ def _similar_pairs(docs: DataFrame, pairs: DataFrame, info: DataFrame) -> DataFr
     large = F.least("n_a", "n_b") >= LARGE
     wide = _on_both(pairs.where(large).select("a", "b"), info.where("wide is not null"), "n", "wide")
     pairs = cut_lineage(pairs.where(~large).select("a", "b").union(
-        wide.mapInArrow(_near_prints("wide", WIDE_BITS), _PAIR).select("a", "b")).distinct(), "near-pairs")
+        wide.mapInArrow(_near_wide_prints, _PAIR).select("a", "b")).distinct(), "near-pairs")
     ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
     compared, _ = bloom.split_by_keys(docs, "doc_id", ids)
     sets = cut_lineage(compared.mapInArrow(_sets, "doc_id long, s array<long>"), "compared-sets")
@@ -233,7 +262,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     # too far apart rule most pairs out before any fingerprint is fetched.
     stars = (shared.where("doc_id != plainest and sized")
              .select(F.least("doc_id", "plainest").alias("a"), F.greatest("doc_id", "plainest").alias("b")).distinct())
-    near = _on_both(stars, info, "n", "print").mapInArrow(_near_prints("print", BITS), _PAIR)
+    near = _on_both(stars, info, "n", "print").mapInArrow(_near_prints, _PAIR)
     links = _similar_pairs(docs, cut_lineage(near, "star-pairs"), info)
 
     copies = info.where("n > 0 and doc_id is not null")
