@@ -77,18 +77,25 @@ def assign_shards(docs: DataFrame, shards: int = 16, slots: int = SLOTS,
     rows = cut_lineage(docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64(text), F.lit(slots)).cast("int").alias("virtual_slot")), "sized-documents")
+        F.xxhash64(text).alias("text_hash"))
+        .withColumn("virtual_slot", F.pmod("text_hash", F.lit(slots)).cast("int")), "sized-documents")
     totals = rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
+    fair = sum(r["bytes"] for r in totals) / shards
+    apart = {r["virtual_slot"] for r in totals if r["bytes"] > fair}
+    # Only texts whose copies fill more than a shard are divided by document; there are fewer of
+    # them than shards.  In a slot that is too large, all other copies of a text stay together.
+    large = [r["text_hash"] for r in rows.where(F.col("virtual_slot").isin(apart)).groupBy("text_hash")
+             .agg(F.sum("size").alias("bytes")).where(F.col("bytes") > fair).collect()] if apart else []
+    together = F.col("virtual_slot").isin(apart) & ~F.col("text_hash").isin(large)
+    member = F.when(together, F.xxhash64("text_hash", F.lit("part"))).otherwise(F.xxhash64("doc_id"))
     crowd = max(1, CROWDED * sum(r["n"] for r in totals) // slots)
     divided = [(r["virtual_slot"], -(-r["n"] // crowd)) for r in totals]
     # One row per slot: the number of slots bounds what is broadcast.
     parts = spark.createDataFrame(divided, "virtual_slot int, parts int")
     rows = (rows.join(F.broadcast(parts), "virtual_slot")
-            .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")).drop("parts"))
+            .withColumn("part", F.pmod(member, F.col("parts")).cast("int")).drop("parts", "text_hash"))
     cells = rows.groupBy("virtual_slot", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
 
-    fair = sum(r["bytes"] for r in totals) / shards
-    apart = {r["virtual_slot"] for r in totals if r["bytes"] > fair}
     sizes: dict[tuple[int, int], int] = {}
     for r in cells:
         unit = (r["virtual_slot"], r["part"] if r["virtual_slot"] in apart else -1)
