@@ -115,6 +115,7 @@ def _scorer(langs: list[str], logs: np.ndarray):
         for batch in batches:
             best = np.full(batch.num_rows, len(langs))
             share = np.zeros(batch.num_rows)
+            fit = np.full(batch.num_rows, -np.inf)
             for rows, data, bounds in buffers.pieces(batch):
                 grams, edges, letters = _ngrams(data, bounds)
                 known = (np.diff(letters) > 0) & (len(langs) > 0)
@@ -127,28 +128,32 @@ def _scorer(langs: list[str], logs: np.ndarray):
                               * np.minimum(n, OBSERVATIONS)[:, None])
                 best[rows] = np.where(known, mean.argmax(axis=1), len(langs))
                 share[rows] = np.where(known, 1 / odds.sum(axis=1), 0)
+                fit[rows] = np.where(known, mean.max(axis=1) + np.log(BUCKETS), -np.inf)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "lang_pred": pa.array(names[best], pa.string()),
-                "score": pa.array(share, pa.float64())})
+                "score": pa.array(share, pa.float64()), "fit": pa.array(fit, pa.float64())})
 
     return score
 
 
 def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """doc_id, lang_pred and score (0 to 1) for every row.
+    """doc_id, lang_pred, score (0 to 1) and fit for every row.
 
+    ``fit`` says how much likelier the average n-gram is in the predicted language than by
+    chance, as a logarithm; text in none of the languages has a fit below 0.
     A null, empty or letterless text gets ``und`` with score 0, and so does every text if
     the model knows no language.  Whole texts count, however long.
     """
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, fit double"
     return docs.select("doc_id", "text").mapInArrow(_scorer(*model), schema)
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """Documents in one of the languages that ``docs`` are labelled with.
 
-    Texts without any letter have no language and go; all columns stay.  If no document is
-    labelled, nothing can be judged and all stay.
+    A text goes if it has no letter, or if its n-grams are no likelier in its best language than
+    by chance, as in code, encoded data or an unknown language; all columns stay.  If no
+    document is labelled, nothing can be judged and all stay.
     """
     langs, logs = learn(docs)
     if not langs:
@@ -160,8 +165,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
             ids = pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text")],
                                              names=["doc_id", "text"])
             for found in decide([ids]):
-                mask = pa.array([x != "und" for x in found.column("lang_pred").to_pylist()], pa.bool_())
-                yield batch.filter(mask)
+                yield batch.filter(pa.array(found.column("fit").to_numpy() > 0))
 
     return docs.mapInArrow(keep, docs.schema)
 

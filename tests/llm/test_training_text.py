@@ -249,3 +249,39 @@ def test_grammar_shrinks_long_repeats():
     for i in range(4):
         part = packing.expand(symbols[edges[i]:edges[i + 1]], rules, lengths, 50_000)
         assert (part == ids[bounds[i]:bounds[i + 1]]).all()
+
+
+def test_shards_keep_equal_texts_together_beside_a_large_group(spark):
+    texts = ["large text " * 20] * 3000 + [f"text {i % 600}" for i in range(1800)]
+    found = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), 4, slots=64).toPandas()
+    homes = found.groupby("text_crc32")["shard"].nunique()
+    assert homes[homes.index != zlib.crc32(texts[0].encode())].max() == 1
+    assert found.groupby("shard")["size"].sum().max() < 1.2 * found["size"].sum() / 4
+
+
+def test_names_and_open_tags_do_not_hide_the_article():
+    text = extraction.main_text
+    assert text('<article class="post has-sidebar"><p>Real text.</p></article>') == "Real text."
+    assert text('<p class="ad">Buy now<p>Article text') == "Article text"
+    assert text('<article><ul><li class="share">Send<li>One<li><p>Two<li>Three</ul><p>End</article>') == "One Two Three End"
+    assert text('<main><table><tr><td class="ads">x<td>A<tr><td>B</table>C</main>') == "A B C"
+    for name in ("ad", "cookie-banner", "site-header", "comments", "big related-links", "sidebar_2"):
+        assert text(f'<main><div class="{name}">no</div><p>yes</p></main>') == "yes"
+
+
+def test_pages_with_nulls_and_clashing_columns(spark):
+    schema = "page_id int, url string, html string, text int, n_chars string"
+    pages = spark.createDataFrame([(1, None, None, 1, "x"), (None, "u", "<p>Aé</p>", 1, "x"), (3, "u", "", None, None)], schema)
+    assert sorted(map(tuple, extraction.extract_pages(pages).collect()), key=str) == [
+        (1, None, "", 0), (3, "u", "", 0), (None, "u", "Aé", 2)]
+    assert extraction.extract_pages(pages.limit(0)).count() == 0
+
+
+def test_text_in_no_language_goes(spark):
+    pick = random.Random(1)
+    known = [(i, " ".join(pick.choices("the cat sat on a mat and saw that rat".split(), k=30)), "en") for i in range(40)]
+    odd = [(50, "Тихо падает снег на поля", None), (51, "0xdeadbeef 1f3a9c7b zqxj", None), (52, "12 34", None), (53, None, None),
+           (54, "that cat", None)]
+    docs = spark.createDataFrame([*known, *odd], "doc_id int, text string, lang string")
+    assert {r["doc_id"] for r in languages.keep_identified(docs).collect()} == {*range(40), 54}
+    assert languages.keep_identified(docs.where("lang is null")).count() == 5
