@@ -41,7 +41,7 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     total = np.zeros(len(codes), dtype=np.uint64)
     for k in range(SHINGLE):
         shifted = np.zeros_like(codes)
-        shifted[:len(codes) - k] = codes[k:]
+        shifted[:max(0, len(codes) - k)] = codes[k:]
         shifted[left <= k] = 0
         total = buffers.mix64(total + np.uint64(k + 1)) + shifted
     first = np.zeros(len(codes), dtype=bool)

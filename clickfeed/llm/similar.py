@@ -2,9 +2,10 @@
 
 Every set of shingles is indexed under a few segments of the shingle universe (see
 ``shingles``), rarest first, so that passages which many documents share cost little.
-Documents under one segment are candidates.  They are compared in two rounds that never
-form all pairs of a group: first each with the plainest document of its segment, then only
-those that are still in different groups, in blocks of bounded size and behind a
+Documents under one segment are candidates.  They are compared in three rounds that never
+form all pairs of a group: first each with the plainest document of its segment, then with
+one of about its own size, then only those that are still in different groups, in blocks of
+bounded size and behind a
 fingerprint test that passes all similar pairs.  Every reported link is checked on the
 whole sets.
 """
@@ -25,9 +26,11 @@ BITS = 1024
 #: Sets of at least this size have a second fingerprint, of at least so many bits and no fewer
 #: than they have shingles: one that is too narrow tells large sets apart no more.
 LARGE, WIDE_BITS = 800, 4096
+#: Documents of about the same size differ by less than this factor.
+SIZE_STEP = 1.2
 #: Most documents of one segment on each side of a block, and rows of a task's blocks.
 BLOCK = 2_000
-TASK_ROWS = 10_000
+TASK_ROWS = 20_000
 #: A shingle counts as frequent from this many documents of one piece of a task.
 FREQUENT = 3
 
@@ -130,17 +133,32 @@ def _within(prints_a: np.ndarray, prints_b: np.ndarray, n_a: np.ndarray, n_b: np
     return sized & (np.bitwise_count(prints_a ^ prints_b).sum(axis=1) <= most)
 
 
-def _within_wide(wide: list[bytes], a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
-    """The same by the wide fingerprints numbered ``a`` and ``b``, each pair at its narrower width."""
-    widths = np.array([8 * len(w) for w in wide], dtype=np.int64)
-    own = np.minimum(widths[a], widths[b])
-    near = np.zeros(len(a), dtype=bool)
-    for width in np.unique(own):
-        at = np.flatnonzero(own == width)
-        used, place = np.unique(np.concatenate([a[at], b[at]]), return_inverse=True)
-        prints = np.stack([_fold(wide[i], int(width)) for i in used])
-        near[at] = _within(prints[place[:len(at)]], prints[place[len(at):]], n_a[at], n_b[at])
-    return near
+class _WidePrints:
+    """Wide fingerprints, compared at the narrower width of each pair."""
+
+    def __init__(self, prints: list[bytes]) -> None:
+        self.prints = prints
+        self.widths = np.array([8 * len(p) for p in prints], dtype=np.int64)
+        self.folded: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def _at(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Fingerprints of at least this width folded to it, and the row of each."""
+        if width not in self.folded:
+            wide = np.flatnonzero(self.widths >= width)
+            row = np.zeros(len(self.prints), dtype=np.int64)
+            row[wide] = np.arange(len(wide))
+            self.folded[width] = row, np.stack([_fold(self.prints[i], width) for i in wide])
+        return self.folded[width]
+
+    def within(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+        """Whether the sets numbered ``a`` and ``b``, of these sizes, may be similar."""
+        own = np.minimum(self.widths[a], self.widths[b])
+        near = np.zeros(len(a), dtype=bool)
+        for width in np.unique(own).tolist():
+            at = np.flatnonzero(own == width)
+            row, prints = self._at(width)
+            near[at] = _within(prints[row[a[at]]], prints[row[b[at]]], n_a[at], n_b[at])
+        return near
 
 
 def _prints(column) -> np.ndarray:
@@ -161,7 +179,7 @@ def _near_wide_prints(batches):
         if batch.num_rows:
             wide = batch.column("wide_a").to_pylist() + batch.column("wide_b").to_pylist()
             pairs = np.arange(batch.num_rows)
-            near = _within_wide(wide, pairs, pairs + len(pairs), *(batch.column(f"n_{side}").to_numpy() for side in "ab"))
+            near = _WidePrints(wide).within(pairs, pairs + len(pairs), *(batch.column(f"n_{side}").to_numpy() for side in "ab"))
             yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(near))
 
 
@@ -174,7 +192,7 @@ def _block_pairs(rows: pa.Table) -> pa.Table:
     prints = _prints(rows.column("print"))[order]
     wide = rows.column("wide").take(pa.array(order))
     number = np.cumsum(wide.is_valid().to_numpy()) - 1
-    wide = wide.drop_null().to_pylist()
+    wide = _WidePrints(wide.drop_null().to_pylist())
     new = np.ones(len(ids), dtype=bool)
     new[1:] = (code[1:] != code[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
     starts = np.flatnonzero(new)
@@ -187,7 +205,7 @@ def _block_pairs(rows: pa.Table) -> pa.Table:
         both = np.flatnonzero(np.minimum(sizes[at], sizes[at + step]) >= LARGE)
         x, y = at[both], at[both] + step
         near = np.ones(len(at), dtype=bool)
-        near[both] = _within_wide(wide, number[x], number[y], sizes[x], sizes[y])
+        near[both] = wide.within(number[x], number[y], sizes[x], sizes[y])
         at = at[near]  # ordered by id, so the smaller comes first
         found.append(np.column_stack([ids[at], ids[at + step], sizes[at], sizes[at + step]]))
         step += 1
@@ -238,6 +256,13 @@ def _similar_pairs(docs: DataFrame, pairs: DataFrame, info: DataFrame) -> DataFr
     return cut_lineage(_on_both(pairs, sets, "s").where(_linked()).select("a", "b").distinct(), "links")
 
 
+def _links_to_centres(docs: DataFrame, rows: DataFrame, centre: str, info: DataFrame) -> DataFrame:
+    """Similar pairs of a ``doc_id`` and the ``centre`` in the same row."""
+    pairs = rows.select(F.least("doc_id", centre).alias("a"), F.greatest("doc_id", centre).alias("b")).distinct()
+    near = _on_both(pairs, info, "n", "print").mapInArrow(_near_prints, _PAIR)
+    return _similar_pairs(docs, cut_lineage(near, "star-pairs"), info)
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs``.
 
@@ -255,15 +280,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     shared = cut_lineage(
         indexed.withColumn("first", F.first(F.struct("doc_id", "size")).over(by_code.orderBy("odd", "doc_id")))
         .withColumn("n", F.count("*").over(by_code)).where("n > 1")
-        .select("code", "doc_id", F.col("first.doc_id").alias("plainest"), "n",
+        .select("code", "doc_id", F.col("first.doc_id").alias("plainest"), "n", "size",
                 _sized(F.col("size"), F.col("first.size")).alias("sized")), "shared-segments")
 
     # First round: each document with the plainest one under the same segment.  Sizes that are
     # too far apart rule most pairs out before any fingerprint is fetched.
-    stars = (shared.where("doc_id != plainest and sized")
-             .select(F.least("doc_id", "plainest").alias("a"), F.greatest("doc_id", "plainest").alias("b")).distinct())
-    near = _on_both(stars, info, "n", "print").mapInArrow(_near_prints, _PAIR)
-    links = _similar_pairs(docs, cut_lineage(near, "star-pairs"), info)
+    links = _links_to_centres(docs, shared.where("doc_id != plainest and sized"), "plainest", info)
 
     copies = info.where("n > 0 and doc_id is not null")
     sets = ["code_a", "code_b", "n"]
@@ -274,14 +296,32 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     edges = cut_lineage(edges, "similarity-edges")
     first = connected_components(edges.select("doc_id"), edges, "doc_id", "attr")
 
-    # Second round: documents under one segment whose groups are still apart.
+    # Second round: of documents under one segment whose groups are still apart, each with the
+    # first one of about its size.  Near copies differ little in size, and the plainest document
+    # of a segment they share with others may be none of them.
     component = F.coalesce("component", "doc_id")
-    rest = (shared.where("doc_id != plainest and n > 2").join(first, "doc_id", "left")
-            .select("code", "doc_id", component.alias("component"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     apart = F.min("component").over(by_code) < F.max("component").over(by_code)
+
+    def still_apart(groups: DataFrame) -> DataFrame:
+        # Near copies share many segments.  Segments with the same documents are compared once:
+        # each is named by its members.
+        count = F.count("*").over(by_code)
+        members = F.xxhash64(F.bit_xor(F.xxhash64("doc_id")).over(by_code), count)
+        return (shared.where("doc_id != plainest and n > 2").join(groups, "doc_id", "left")
+                .select("code", "doc_id", "size", component.alias("component"))
+                .withColumn("apart", apart).where("apart")
+                .select(members.alias("code"), "doc_id", "size", "component",
+                        F.ceil(count / BLOCK).cast("int").alias("blocks")).distinct())
+
+    alike = Window.partitionBy("code", F.floor(F.log("size") / np.log(SIZE_STEP)))
+    centred = (still_apart(first).withColumn("centre", F.min(F.struct("doc_id", "component")).over(alike))
+               .where("component != centre.component").select("doc_id", F.col("centre.doc_id").alias("centre")))
+    first = cut_lineage(_joined(first, _links_to_centres(docs, centred, "centre", info)), "similar-sizes")
+
+    # Third round: those that are apart even so, in blocks.
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     blocks = cut_lineage(
-        rest.withColumn("apart", apart).where("apart").withColumn("block", block)
+        still_apart(first).withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("code", "doc_id", "component", F.least("block", "other").alias("low"),
                 F.greatest("block", "other").alias("high")), "blocks")

@@ -285,3 +285,10 @@ def test_text_in_no_language_goes(spark):
     docs = spark.createDataFrame([*known, *odd], "doc_id int, text string, lang string")
     assert {r["doc_id"] for r in languages.keep_identified(docs).collect()} == {*range(40), 54}
     assert languages.keep_identified(docs.where("lang is null")).count() == 5
+
+
+@pytest.mark.parametrize("count", range(8))
+def test_a_few_words_are_a_whole_set(count):
+    data = np.frombuffer(" ".join("abcdefgh"[:count]).encode(), dtype=np.uint8)
+    sets, firsts = similar.shingles.shingle_sets(data, np.array([0, len(data)]))
+    assert len(sets) == firsts[1] == (0 if count == 0 else max(1, count - 4))
