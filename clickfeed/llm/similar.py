@@ -31,6 +31,8 @@ SIZE_STEP = 1.2
 #: Most documents of one segment on each side of a block, and rows of a task's blocks.
 BLOCK = 2_000
 TASK_ROWS = 20_000
+#: Segments of a document that its rows carry, to tell pairs that another segment reports.
+CARRIED = 32
 #: A shingle counts as frequent from this many documents of one piece of a task.
 FREQUENT = 3
 
@@ -183,12 +185,34 @@ def _near_wide_prints(batches):
             yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(near))
 
 
+def _least_segments(lists: pa.ListArray) -> np.ndarray:
+    """One row of ``CARRIED`` segments per document; short lists repeat their last one."""
+    bounds = lists.offsets.to_numpy()
+    at = bounds[:-1, None] + np.arange(CARRIED)
+    return lists.values.to_numpy()[np.minimum(at, bounds[1:, None] - 1)]
+
+
+def _reported_before(code: np.ndarray, least: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the documents ``a`` and ``b`` are seen to share a segment before this one.
+
+    Every segment that two documents share puts them to the same tests, so that their first
+    one reports the pair.  Documents carry a bounded number of segments; a pair whose first
+    common one is not among them is reported more than once, never less.
+    """
+    found = np.zeros(len(a), dtype=bool)
+    for start in range(0, len(a), 4096):
+        x, y = least[a[start:start + 4096]], least[b[start:start + 4096]]
+        earlier = x < code[a[start:start + 4096], None]
+        found[start:start + 4096] = ((x[:, :, None] == y[:, None, :]).any(axis=2) & earlier).any(axis=1)
+    return found
+
+
 def _block_pairs(rows: pa.Table) -> pa.Table:
     """Pairs of different groups under one segment and block that pass the fingerprint test."""
-    code, low, high, component, ids, sizes = (
-        rows.column(c).to_numpy() for c in ("code", "low", "high", "component", "doc_id", "n"))
-    order = np.lexsort((ids, high, low, code))
-    code, low, high, component, ids, sizes = (x[order] for x in (code, low, high, component, ids, sizes))
+    columns = [rows.column(c).to_numpy() for c in ("code", "low", "high", "block", "component", "doc_id", "n")]
+    order = np.lexsort((columns[5], *columns[2::-1]))
+    code, low, high, block, component, ids, sizes = (x[order] for x in columns)
+    least = _least_segments(rows.column("least").combine_chunks())[order]
     prints = _prints(rows.column("print"))[order]
     wide = rows.column("wide").take(pa.array(order))
     number = np.cumsum(wide.is_valid().to_numpy()) - 1
@@ -199,14 +223,17 @@ def _block_pairs(rows: pa.Table) -> pa.Table:
     ends = np.repeat(np.append(starts[1:], len(ids)), np.diff(np.append(starts, len(ids))))
     found, left, step = [np.zeros((0, 4), dtype=np.int64)], np.arange(len(ids)), 1
     while len(left := left[left + step < ends[left]]):
-        at = left[component[left] != component[left + step]]
+        # Documents of one block meet where it is paired with itself.
+        at = left[(component[left] != component[left + step])
+                  & ((block[left] != block[left + step]) | (low[left] == high[left]))]
         near = _within(prints[at], prints[at + step], sizes[at], sizes[at + step])
         at = at[near]
         both = np.flatnonzero(np.minimum(sizes[at], sizes[at + step]) >= LARGE)
         x, y = at[both], at[both] + step
         near = np.ones(len(at), dtype=bool)
         near[both] = wide.within(number[x], number[y], sizes[x], sizes[y])
-        at = at[near]  # ordered by id, so the smaller comes first
+        at = at[near]
+        at = at[~_reported_before(code, least, at, at + step)]  # ordered by id: the smaller comes first
         found.append(np.column_stack([ids[at], ids[at + step], sizes[at], sizes[at + step]]))
         step += 1
     pairs = np.unique(np.concatenate(found), axis=0)
@@ -324,11 +351,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         still_apart(first).withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("code", "doc_id", "component", F.least("block", "other").alias("low"),
-                F.greatest("block", "other").alias("high")), "blocks")
+                F.greatest("block", "other").alias("high"), "block"), "blocks")
+    least = blocks.groupBy("doc_id").agg(F.slice(F.array_sort(F.collect_set("code")), 1, CARRIED).alias("least"))
     tasks = max(1, blocks.count() // TASK_ROWS)
     task = F.pmod(F.xxhash64("code", "low", "high"), F.lit(tasks))
     prints = info.where("doc_id is not null").select("doc_id", "n", "print", "wide")
-    pairs = (blocks.join(prints, "doc_id").groupBy(task.alias("task"))
+    pairs = (blocks.join(prints.join(least, "doc_id"), "doc_id").groupBy(task.alias("task"))
              .applyInArrow(_block_pairs, _PAIR).distinct())
     more = _similar_pairs(docs, cut_lineage(pairs, "block-pairs"), info)
     groups = _joined(first, more)

@@ -292,3 +292,10 @@ def test_a_few_words_are_a_whole_set(count):
     data = np.frombuffer(" ".join("abcdefgh"[:count]).encode(), dtype=np.uint8)
     sets, firsts = similar.shingles.shingle_sets(data, np.array([0, len(data)]))
     assert len(sets) == firsts[1] == (0 if count == 0 else max(1, count - 4))
+
+
+def test_a_pair_is_reported_under_its_first_common_segment_only():
+    least = np.array([[1, 4, 7], [1, 4, 9], [4, 9, 9]])
+    a, b = np.array([0, 0, 0, 1]), np.array([1, 1, 2, 2])
+    assert similar._reported_before(np.array([4, 4, 4]), least, a, b).tolist() == [True, True, False, False]
+    assert similar._reported_before(np.array([1, 1, 1]), least, a[:1], b[:1]).tolist() == [False]
