@@ -21,7 +21,9 @@ from clickfeed.schemas import (
     COMPANY_SCHEMA, CUSTOMER_COLUMNS, CUSTOMER_CONTRACT, CUSTOMER_TOPIC, DEFAULT_SCHEMA_ID,
 )
 from clickfeed.session import run_dir, table
-from clickfeed.sources.files import read_json_records, replace_json_records, scan_json_records
+from clickfeed.sources.files import (
+    json_array_items, read_json_records, replace_json_records, scan_json_records,
+)
 
 CUSTOMER_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CUSTOMER_COLUMNS])
 
@@ -115,9 +117,13 @@ MESSAGE_COLUMNS = ["topic", "key", "position", *CUSTOMER_COLUMNS, "rewardstatus"
 
 def run_customer_feed(spark: SparkSession, extract_path: str, out_dir: str,
                       sink_format: str = "parquet", sink_options: dict | None = None,
-                      schema_id: int = DEFAULT_SCHEMA_ID, limit: int | None = None) -> DataFrame:
+                      schema_id: int = DEFAULT_SCHEMA_ID, limit: int | None = None,
+                      array_file: bool = False) -> DataFrame:
     """The customer feed job over a JSON-records company extract.
 
+    The extract holds one record per line or, with ``array_file``, one top-level array per
+    file, whose elements are first stored line by line in the shared folder.
+
     ``limit`` publishes only the first lines by src_line (a trial run); by default
     every line is published.
 
@@ -127,6 +133,10 @@ def run_customer_feed(spark: SparkSession, extract_path: str, out_dir: str,
     framed records to the customer topic, and returns the stored messages.
     With the default parquet sink the topic log goes to ``out_dir``/topic.
     """
+    if array_file:
+        lines_path = run_dir(spark, "customer_extract")
+        json_array_items(spark, extract_path).write.text(lines_path)
+        extract_path = lines_path
     records = spark.read.text(extract_path).where(trim_ws("value") != "")
     assert_valid(with_contract_violations(records, "value", CUSTOMER_CONTRACT))
     lines = scan_json_records(spark, extract_path, schema=COMPANY_SCHEMA)

@@ -105,6 +105,17 @@ def scan_json_records(spark: SparkSession, path: str, schema=None,
     return reader.json(path)
 
 
+def json_array_items(spark: SparkSession, path: str) -> DataFrame:
+    """The JSON text of every element, as it was written, of files holding one top-level array.
+
+    One row per element, column ``value``, without line breaks.  A file that is no array stops
+    the job.  Each file is read by one task; split large extracts over several files.
+    """
+    items = F.from_json("value", "array<string>", {"mode": "FAILFAST"})
+    return (spark.read.text(path, wholetext=True).select(F.explode(items).alias("item"))
+            .select(F.regexp_replace(F.coalesce("item", F.lit("null")), r"[\r\n]+", " ").alias("value")))
+
+
 def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of JSON Lines records, writing null fields explicitly."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)

@@ -142,6 +142,29 @@ def test_customer_feed_stops_before_publishing(spark, scratch_dir, line):
     assert not path_exists(spark, f"{scratch_dir}/run")
 
 
+def test_customer_feed_reads_array_files(spark, scratch_dir):
+    from clickfeed.plans.companies import run_customer_feed
+    # Made-up companies, with escapes, a null and a nested list that the feed leaves out.
+    made = [{"id": "a", "name": 'say "hi"\n', "src_line": 2}, {"id": "b", "name": None, "src_line": 1, "tags": [1, {"x": "]"}]},
+            {"id": "ü", "name": "c, d", "src_line": 3}]
+    with open(f"{scratch_dir}/extract.json", "w", encoding="utf-8") as file:
+        json.dump(made, file, indent=2, ensure_ascii=False)
+    sent = run_customer_feed(spark, f"{scratch_dir}/extract.json", f"{scratch_dir}/run", array_file=True).collect()
+    assert [(r.id, r.name) for r in sorted(sent, key=lambda r: r.position)] == [
+        ("b", None), ("a", 'say "hi"\n'), ("ü", "c, d")]
+
+
+@pytest.mark.parametrize("text", ['[{"id": "a"}, {"id": 7}]', '[{"id": "a"}, null]', '[{"id": "a"}, {"id": "b"'])
+def test_customer_feed_refuses_bad_array_files(spark, scratch_dir, text):
+    from clickfeed.plans.companies import run_customer_feed
+    # Made-up arrays: a number for an id, an element that is no record, and one cut short.
+    with open(f"{scratch_dir}/extract.json", "w", encoding="utf-8") as file:
+        file.write(text)
+    with pytest.raises(Exception, match="contract|MALFORMED"):
+        run_customer_feed(spark, f"{scratch_dir}/extract.json", f"{scratch_dir}/run", array_file=True)
+    assert not path_exists(spark, f"{scratch_dir}/run")
+
+
 def test_rating_feed_run_quarantines_and_audits(spark, scratch_dir):
     from clickfeed.plans.ratings import audit_rating_feed, run_rating_feed
     # Made-up rating cells, good and bad, with repeated rows.
