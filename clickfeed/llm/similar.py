@@ -32,7 +32,7 @@ SIZE_STEP = 1.2
 BLOCK = 2_000
 TASK_ROWS = 20_000
 #: Segments of a document that its rows carry, to tell pairs that another segment reports.
-CARRIED = 32
+CARRIED = 8
 #: A shingle counts as frequent from this many documents of one piece of a task.
 FREQUENT = 3
 
@@ -308,11 +308,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         indexed.withColumn("first", F.first(F.struct("doc_id", "size")).over(by_code.orderBy("odd", "doc_id")))
         .withColumn("n", F.count("*").over(by_code)).where("n > 1")
         .select("code", "doc_id", F.col("first.doc_id").alias("plainest"), "n", "size",
-                _sized(F.col("size"), F.col("first.size")).alias("sized")), "shared-segments")
+                _sized(F.col("size"), F.col("first.size")).alias("sized"))
+        .where("doc_id != plainest and (sized or n > 2)"), "shared-segments")
 
     # First round: each document with the plainest one under the same segment.  Sizes that are
     # too far apart rule most pairs out before any fingerprint is fetched.
-    links = _links_to_centres(docs, shared.where("doc_id != plainest and sized"), "plainest", info)
+    links = _links_to_centres(docs, shared.where("sized"), "plainest", info)
 
     copies = info.where("n > 0 and doc_id is not null")
     sets = ["code_a", "code_b", "n"]
@@ -334,7 +335,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         # each is named by its members.
         count = F.count("*").over(by_code)
         members = F.xxhash64(F.bit_xor(F.xxhash64("doc_id")).over(by_code), count)
-        return (shared.where("doc_id != plainest and n > 2").join(groups, "doc_id", "left")
+        return (shared.where("n > 2").join(groups, "doc_id", "left")
                 .select("code", "doc_id", "size", component.alias("component"))
                 .withColumn("apart", apart).where("apart")
                 .select(members.alias("code"), "doc_id", "size", "component",
