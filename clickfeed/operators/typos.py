@@ -2,31 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _deletions(text: Column) -> Column:
-    """The text without its first, second, ... character, each with the place of that character."""
+def _keyed(texts: DataFrame) -> DataFrame:
+    """Each text under a hash of itself and of every text that leaves out one of its characters."""
+    text = F.col(texts.columns[0])
     places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.struct(
-        i.alias("at"), F.concat(F.substring(text, 1, i - 1), F.substring(text, i + 1, F.length(text))).alias("rest")))
+    shorter = F.transform(places, lambda i: F.xxhash64(F.concat(
+        F.substring(text, 1, i - 1), F.substring(text, i + 1, F.length(text)))))
+    return texts.select(text, F.explode(F.array_distinct(F.concat(F.array(F.xxhash64(text)), shorter))).alias("_key"))
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs (``left``, ``right``) of texts one inserted, left out or replaced character apart.
 
     Each table has one column of text; characters are Unicode code points.  Texts meet only
-    where one equals the other without a character, or both are equal without the character at
-    the same place, so no text is compared with all others.  Equal texts are no pair; each
-    pair appears once.
+    where they are equal once each has lost one character or none, so no text is compared with
+    all others.  Equal texts are no pair; each pair appears once.
     """
     a = left.toDF("left").where("left is not null").distinct()
     b = right.toDF("right").where("right is not null").distinct()
-    a_less = a.select("left", F.explode(_deletions(F.col("left"))).alias("_a"))
-    b_less = b.select("right", F.explode(_deletions(F.col("right"))).alias("_b"))
-    replaced = a_less.join(b_less, (F.col("_a") == F.col("_b")) & (F.col("left") != F.col("right")))
-    inserted = a.join(b_less, F.col("left") == F.col("_b.rest"))
-    left_out = a_less.join(b, F.col("_a.rest") == F.col("right"))
-    pairs = [p.select("left", "right") for p in (replaced, inserted, left_out)]
-    return pairs[0].unionByName(pairs[1]).unionByName(pairs[2]).distinct()
+    # A text has as many keys as characters.  Spark judges the table by its size before that and
+    # would broadcast it, so the merge join is asked for: it holds neither side in memory.
+    met = _keyed(a).join(_keyed(b).hint("merge"), "_key")
+    return met.where(F.levenshtein("left", "right", 1) == 1).select("left", "right").distinct()

@@ -3,7 +3,7 @@ company extract."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickfeed.functions.clickstream import trim_ws
@@ -193,8 +193,8 @@ def typo_matches(typed: DataFrame, lines: DataFrame) -> DataFrame:
     counts = typed.groupBy("typed_id").agg(F.count(F.lit(1)).alias("ratings"))
     unknown = counts.join(ids, F.col("typed_id") == F.col("id"), "left_anti")
     pairs = one_edit_pairs(unknown.select("typed_id"), ids).toDF("typed_id", "id")
-    candidates = pairs.groupBy("typed_id").agg(F.count(F.lit(1)).alias("candidates"))
-    return pairs.join(counts, "typed_id").join(candidates, "typed_id").select("typed_id", "id", "ratings", "candidates")
+    candidates = F.count(F.lit(1)).over(Window.partitionBy("typed_id")).alias("candidates")
+    return pairs.select("*", candidates).join(counts, "typed_id").select("typed_id", "id", "ratings", "candidates")
 
 
 def rating_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:

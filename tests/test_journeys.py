@@ -148,6 +148,14 @@ def test_one_edit_pairs_match_brute_force(spark):
     assert got == Counter({(a, b) for a in left for b in right if a is not None and b is not None and one_edit(a, b)})
 
 
+def test_one_edit_pairs_are_never_broadcast(spark):
+    # A text becomes as many rows as it has characters, which no estimate of its table's size shows.
+    texts = spark.createDataFrame([("acme",), ("acne",)], "text string")
+    pairs = one_edit_pairs(texts, texts)
+    assert pairs.count() == 2
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_typo_matches_count_ratings_and_candidates(spark):
     # Made-up ids: one with two candidates, one with one, a known id, one far from all.
     typed = spark.createDataFrame([("acne",), ("acne",), ("blue",), ("acme",), ("zzzz",)], "typed_id string")
