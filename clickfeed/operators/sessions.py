@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfeed.functions.clickstream import VISIT_GAP_SECONDS
-from clickfeed.session import cut_lineage
+from clickfeed.session import cut_lineage, spread
 
 
 def assign_visits(hits: DataFrame, visitor_cols=("ip", "user_agent"), t: str = "t",
@@ -61,25 +61,29 @@ def assign_visits(hits: DataFrame, visitor_cols=("ip", "user_agent"), t: str = "
 
 def summarize_visits(hits: DataFrame, aggs: list, merges: list, visitor_cols=("ip", "user_agent"),
                      t: str = "t", gap: int = VISIT_GAP_SECONDS,
-                     bucket_seconds: int = 300) -> DataFrame:
+                     bucket_seconds: int = 300, tasks: int | None = None) -> DataFrame:
     """One row per visit: ``_visitor``, ``visit_no``, ``start_t``, ``end_t`` and merged aggregates.
 
     ``aggs`` are aggregate Columns over hits, computed per bucket; ``merges`` are
     aggregate Columns over those bucket columns (for example ``F.sum("hits")`` for
     a count, ``F.min`` for a first value), computed per visit.  Both must be
     decomposable (sum, min, max, count).  A bucket may be no longer than the gap, so
-    that no visit ends inside one.
+    that no visit ends inside one.  ``tasks`` is the number of tasks to share the hits
+    (``tasks_for``); without it Spark's settings decide.
     """
     if bucket_seconds > gap + 1:
         raise ValueError("a bucket may be no longer than the gap between visits")
-    fragments = (hits.withColumn("_visitor", F.struct(*visitor_cols))
-                 .groupBy("_visitor", F.floor(F.col(t) / bucket_seconds).alias("_bucket"))
+    placed = (hits.withColumn("_visitor", F.struct(*visitor_cols))
+              .withColumn("_bucket", F.floor(F.col(t) / bucket_seconds)))
+    fragments = (spread(placed, tasks, "_visitor", "_bucket").groupBy("_visitor", "_bucket")
                  .agg(F.min(t).alias("_first"), F.max(t).alias("_last"), *aggs))
-    return stitch_visits(fragments, merges, gap)
+    return stitch_visits(fragments, merges, gap, tasks)
 
 
-def stitch_visits(fragments: DataFrame, merges: list, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
+def stitch_visits(fragments: DataFrame, merges: list, gap: int = VISIT_GAP_SECONDS,
+                  tasks: int | None = None) -> DataFrame:
     """Join each visitor's buckets (``_visitor``, ``_bucket``, ``_first``, ``_last``) into visits."""
+    fragments = spread(fragments, tasks, "_visitor")
     return number_visits(fragments, gap).groupBy("_visitor", "visit_no").agg(
         F.min("_first").alias("start_t"), F.max("_last").alias("end_t"), *merges)
 

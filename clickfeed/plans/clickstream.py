@@ -13,7 +13,7 @@ from clickfeed.functions.clickstream import (
 )
 from clickfeed.operators.ordering import prior_max
 from clickfeed.operators.sketches import misra_gries
-from clickfeed.session import cut_lineage, run_dir
+from clickfeed.session import cut_lineage, run_dir, spread
 from clickfeed.sources.files import read_hits
 
 PURCHASE_COLUMNS = ["events_types", "product_attributes", "Total_Revenue", "search1", "domain_name"]
@@ -61,16 +61,17 @@ def extract_purchases(spark: SparkSession, hit_path: str) -> DataFrame:
     return purchase_rows(read_hits(spark, hit_path))
 
 
-def unique_hits(hits: DataFrame, cols: list[str], where=None) -> DataFrame:
+def unique_hits(hits: DataFrame, cols: list[str], where=None, tasks: int | None = None) -> DataFrame:
     """Hits with a redelivered copy removed, narrowed to ``cols`` (plus hit_id).
 
     Copies of a hit are identical, so filtering and narrowing before the dedup
-    shuffle gives the same rows and moves far less data.
+    shuffle gives the same rows and moves far less data.  ``tasks`` is the number of
+    tasks to share the hits; without it Spark's settings decide.
     """
     narrow = hits.select("hit_id", *[c for c in cols if c != "hit_id"])
     if where is not None:
         narrow = narrow.where(where)
-    return narrow.dropDuplicates(["hit_id"])
+    return spread(narrow, tasks, "hit_id").dropDuplicates(["hit_id"])
 
 
 def unique_purchase_rows(hits: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from clickfeed.functions.clickstream import (
 )
 from clickfeed.operators.sessions import assign_visits, summarize_visits
 from clickfeed.plans.clickstream import hit_table, unique_hits
-from clickfeed.session import ship_with_tasks
+from clickfeed.session import ship_with_tasks, tasks_for
 
 ship_with_tasks(__name__)
 
@@ -22,9 +22,9 @@ ship_with_tasks(__name__)
 OWN_DOMAIN = "www.shop.example"
 
 
-def timed_hits(hits: DataFrame, cols: list[str]) -> DataFrame:
+def timed_hits(hits: DataFrame, cols: list[str], tasks: int | None = None) -> DataFrame:
     """Distinct hits with a valid epoch-seconds time ``t``, narrowed to ``cols``."""
-    narrow = unique_hits(hits, ["hit_time_gmt", "ip", "user_agent", *cols])
+    narrow = unique_hits(hits, ["hit_time_gmt", "ip", "user_agent", *cols], tasks=tasks)
     return (narrow.withColumn("t", event_seconds("hit_time_gmt")).drop("hit_time_gmt")
             .where(F.col("t").isNotNull()))
 
@@ -34,6 +34,13 @@ def visit_hits(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame
     return assign_visits(timed_hits(hit_table(spark, data_dir), cols))
 
 
+def visit_summary(spark: SparkSession, data_dir: str, cols: list[str], aggs: list, merges: list) -> DataFrame:
+    """One row per visit of the hit log (``summarize_visits``), from hits narrowed to ``cols``."""
+    hits = hit_table(spark, data_dir)
+    tasks = tasks_for(hits)
+    return summarize_visits(timed_hits(hits, cols, tasks), aggs, merges, tasks=tasks)
+
+
 def _visitor_out():
     return [F.col("_visitor.ip").alias("ip"), F.col("_visitor.user_agent").alias("user_agent")]
 
@@ -44,9 +51,8 @@ def _purchase_count():
 
 def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per visit: bounds, hit count and purchase hits."""
-    hits = timed_hits(hit_table(spark, data_dir), ["event_list"])
-    visits = summarize_visits(
-        hits, [F.count(F.lit(1)).alias("hits"), _purchase_count()],
+    visits = visit_summary(
+        spark, data_dir, ["event_list"], [F.count(F.lit(1)).alias("hits"), _purchase_count()],
         [F.sum("hits").alias("hits"), F.sum("purchase_hits").alias("purchase_hits")])
     return visits.select(*_visitor_out(), "visit_no",
                          F.timestamp_seconds("start_t").alias("visit_start"),
@@ -56,14 +62,13 @@ def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_touch_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each buying visit to the first outside referrer of the visit."""
-    hits = timed_hits(hit_table(spark, data_dir), ["event_list", "referrer"])
     domain = referrer_domain("referrer")
     outside = F.col("referrer").isNotNull() & domain.isNotNull() & (domain != OWN_DOMAIN)
     first = F.min(F.when(outside, F.struct(
         F.col("t"), F.col("hit_id"), domain.alias("d"),
         search_keyword("referrer").alias("s")))).alias("touch")
-    visits = summarize_visits(
-        hits, [_purchase_count(), first],
+    visits = visit_summary(
+        spark, data_dir, ["event_list", "referrer"], [_purchase_count(), first],
         [F.sum("purchase_hits").alias("purchase_hits"), F.min("touch").alias("touch")])
     return visits.where(F.col("purchase_hits") > 0).select(
         *_visitor_out(), "visit_no", F.col("touch.d").alias("first_domain"),
@@ -71,9 +76,8 @@ def first_touch_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _visit_flags(spark: SparkSession, data_dir: str, codes: dict[str, int]) -> DataFrame:
-    hits = timed_hits(hit_table(spark, data_dir), ["event_list"])
-    return summarize_visits(
-        hits, [F.max(holds_code("event_list", c)).alias(n) for n, c in codes.items()],
+    return visit_summary(
+        spark, data_dir, ["event_list"], [F.max(holds_code("event_list", c)).alias(n) for n, c in codes.items()],
         [F.max(n).alias(n) for n in codes]).withColumnRenamed("start_t", "_start")
 
 
@@ -104,9 +108,8 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors who bought in more than one visit: visits, buying visits, purchase hits."""
-    hits = timed_hits(hit_table(spark, data_dir), ["event_list"])
-    visits = summarize_visits(hits, [_purchase_count()],
-                              [F.sum("purchase_hits").alias("purchase_hits")])
+    visits = visit_summary(spark, data_dir, ["event_list"], [_purchase_count()],
+                           [F.sum("purchase_hits").alias("purchase_hits")])
     per_visitor = (visits.groupBy("_visitor")
                    .agg(F.count(F.lit(1)).alias("visits"),
                         F.count(F.when(F.col("purchase_hits") > 0, 1)).alias("buying_visits"),

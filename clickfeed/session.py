@@ -67,6 +67,20 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+#: Rows that one task of a wide aggregation or window takes, so that its memory stays the same at any size.
+ROWS_PER_TASK = 100_000
+
+
+def tasks_for(stored: DataFrame) -> int:
+    """The number of tasks to share the rows of a stored table, one for each core at least."""
+    return max(stored.sparkSession.sparkContext.defaultParallelism, -(-stored.count() // ROWS_PER_TASK))
+
+
+def spread(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``df`` dealt over ``tasks`` tasks by ``keys``; unchanged without a number."""
+    return df.repartition(tasks, *keys) if tasks else df
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as a parquet table in the shared folder and read it back.
 

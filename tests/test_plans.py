@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from clickfeed import session
 from clickfeed.plans import clickstream, orders, ratings, stock, visits
 from compare import data_root
 
@@ -44,6 +45,14 @@ def test_visit_reports_scan_hits_once(spark, small, job):
     assert plan(job(spark, small)).count("FileScan parquet") == 1
 
 
+@pytest.mark.parametrize("job", [visits.cart_abandonment])
+def test_visits_take_more_tasks_for_more_hits(spark, small, monkeypatch, job):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    shares = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan(job(spark, small)))
+    # Copies, buckets and visitors are each dealt by the number of hits, not by a fixed setting.
+    assert len(shares) >= 2 and all(int(n) > 8 for n in shares)
+
+
 @pytest.mark.parametrize("job", [
     clickstream.revenue_by_keyword, clickstream.daily_purchase_hits, clickstream.hit_dedup,
     visits.visit_sessions, visits.product_conversion, visits.co_purchase_pairs,
