@@ -45,7 +45,8 @@ def test_visit_reports_scan_hits_once(spark, small, job):
     assert plan(job(spark, small)).count("FileScan parquet") == 1
 
 
-@pytest.mark.parametrize("job", [visits.cart_abandonment, visits.visit_sessions, visits.repeat_buyers])
+@pytest.mark.parametrize("job", [visits.cart_abandonment, visits.visit_sessions, visits.repeat_buyers,
+                                 visits.conversion_funnel])
 def test_visits_take_more_tasks_for_more_hits(spark, small, monkeypatch, job):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
     shares = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan(job(spark, small)))
