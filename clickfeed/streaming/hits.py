@@ -14,7 +14,7 @@ from clickfeed.operators.sessions import stitch_visits
 from clickfeed.operators.shaping import latest_by_key
 from clickfeed.plans.clickstream import PURCHASE_COLUMNS, purchase_rows
 from clickfeed.schemas import HIT_SCHEMA, HIT_TABLE_SCHEMA
-from clickfeed.session import path_exists
+from clickfeed.session import path_exists, spread, tasks_for
 from clickfeed.sources.files import conform_hits
 from clickfeed.streaming.common import (
     append_files, drain, read_files, scratch, write_batch_once,
@@ -151,9 +151,11 @@ def visit_table(spark: SparkSession, out: str, gap: int = VISIT_GAP_SECONDS) ->
         return spark.createDataFrame(
             [], "ip string, user_agent string, visit_no int, visit_start timestamp, "
                 "visit_end timestamp, hits bigint, purchase_hits bigint")
-    newest = latest_by_key(spark.read.parquet(out), "_key", ["batch_id"])
+    updates = spark.read.parquet(out)
+    tasks = tasks_for(updates)
+    newest = latest_by_key(spread(updates, tasks, "_key"), "_key", ["batch_id"])
     visits = stitch_visits(newest.select("_key.*", "_first", "_last", "hits", "purchase_hits"),
-                           [F.sum("hits").alias("hits"), F.sum("purchase_hits").alias("purchase_hits")], gap)
+                           [F.sum("hits").alias("hits"), F.sum("purchase_hits").alias("purchase_hits")], gap, tasks)
     return visits.select("_visitor.*", "visit_no", F.timestamp_seconds("start_t").alias("visit_start"),
                          F.timestamp_seconds("end_t").alias("visit_end"), "hits", "purchase_hits")
 

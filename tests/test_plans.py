@@ -9,6 +9,7 @@ import pytest
 
 from clickfeed import session
 from clickfeed.plans import clickstream, orders, ratings, stock, visits
+from clickfeed.streaming import hits
 from compare import data_root
 
 
@@ -46,7 +47,7 @@ def test_visit_reports_scan_hits_once(spark, small, job):
 
 
 @pytest.mark.parametrize("job", [visits.cart_abandonment, visits.visit_sessions, visits.repeat_buyers,
-                                 visits.conversion_funnel])
+                                 visits.conversion_funnel, hits.visit_sessions_stream])
 def test_visits_take_more_tasks_for_more_hits(spark, small, monkeypatch, job):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
     shares = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan(job(spark, small)))
