@@ -4,7 +4,8 @@ A streaming parser turns each page into lines (blocks of text) with their text l
 number of tags.  The ratios are smoothed over neighbouring lines with a Gaussian, and the
 regions of the page whose lines lie above a threshold are its content, with the short
 lines inside them.  Parts that say what they are (menus, footers, adverts, comments ...)
-never take part.
+never take part; on pages that mark their content as article or main, only that does, each
+such element as one region.
 """
 
 from __future__ import annotations
@@ -101,10 +102,11 @@ class _Lines(HTMLParser):
                 self.line[0].append(" ")
         if tag in _EMPTY:
             return
-        if tag in _REGIONS:
+        marked = main or tag in _MAIN or ("role", "main") in attrs
+        if not main and (marked or tag in _REGIONS):  # a marked element is one region, short sections too
             self.regions += 1
             region = self.regions
-        main = main or tag in _MAIN or ("role", "main") in attrs
+        main = marked
         self.open.append((tag, skip or self._skipped(tag, attrs, main), region, main))
 
     def handle_endtag(self, tag: str) -> None:
@@ -135,8 +137,7 @@ def main_text(html: str | None) -> str:
     lines = [(" ".join("".join(parts).split()), tags, region, main)
              for parts, tags, region, main in parser.lines]
     lines = [line for line in lines if line[0]]
-    if any(main for *_, main in lines):  # marked as content by the page itself, short lines too
-        return " ".join(text for text, *_, main in lines if main)
+    lines = [line for line in lines if line[-1]] or lines
     if not lines:
         return ""
     ratio = np.array([len(text) / tags for text, tags, *_ in lines])

@@ -192,6 +192,12 @@ def test_short_sections_of_an_article_stay():
     assert extraction.main_text(page) == " ".join(["long"] * 400 + [f"Short {i}. Line." for i in range(6)])
 
 
+def test_marked_elements_are_chosen_by_their_ratio():
+    story = "<article><h1>Title</h1><p>" + "long " * 80 + "</p><section><p>Short.</p></section></article>"
+    links = "<article>" + "".join(f"<p><a href='/{i}'><b>More {i}</b></a></p>" for i in range(8)) + "</article>"
+    assert extraction.main_text(story + links) == " ".join(["Title", *["long"] * 80, "Short."])
+
+
 def test_shards_are_even_gapless_and_rebalance(spark, docs, empty, scratch_dir):
     rows = [(i, words(i, 3 + i % 40)) for i in range(900)] + [(i, "same text") for i in range(900, 1300)] + [(None, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
