@@ -240,6 +240,20 @@ def test_classifiers_take_odd_rows(spark, docs, empty):
     assert found[0] == found[1] == found[2] == "und" and found[7] != "und"
 
 
+def test_quality_is_learnt_from_every_label(spark):
+    # Made-up features: the weights are those of the loss over all pairs, the split lies between the kinds.
+    draw = np.random.default_rng(5)
+    good, bad = draw.normal(0.6, 1, (300, 3)), draw.normal(0, 1, (200, 3))
+    rows = [(1, x.tolist()) for x in good] + [(0, x.tolist()) for x in bad]
+    found = quality.rank(spark.createDataFrame(rows, "label int, x array<double>").repartition(5))
+    both = np.vstack([good, bad])
+    gap = ((good[:, None] - bad[None]) / found.scale).reshape(-1, 3)
+    p = 1 / (1 + np.exp(gap @ found.weights))
+    assert np.abs(gap.T @ p / len(gap) - 1e-3 * found.weights).max() < 1e-3
+    assert np.allclose(found.scale, both.std(axis=0), atol=1e-5)
+    assert ((both / found.scale) @ found.weights < found.split).sum() == 200
+
+
 def test_insults_with_inserted_letters_stay_close():
     """Made-up insults: the kernel ranks altered spellings above other words."""
     plain, *others = toxicity._word_features(["stupid", "stuupid", "stu-pid", "stpid", "student", "table"])
