@@ -1,7 +1,8 @@
 """Groups of similar documents: an exact join on the Jaccard similarity of word shingles.
 
-Every set of shingles is indexed under a few segments of the shingle universe (see
-``shingles``), rarest first, so that passages which many documents share cost little.
+Of documents with equal sets only the first is compared with others.  Its set of shingles is
+indexed under a few segments of the shingle universe (see ``shingles``), rarest first, so that
+passages which many documents share cost little.
 Documents under one segment are candidates.  They are compared in three rounds that never
 form all pairs of a group: first each with the plainest document of its segment, then with
 one of about its own size, then only those that are still in different groups, in blocks of
@@ -31,6 +32,8 @@ SIZE_STEP = 1.2
 #: Most documents of one segment on each side of a block, and rows of a task's blocks.
 BLOCK = 2_000
 TASK_ROWS = 20_000
+#: Rows of segments with the same first document that stay together in one task.
+SHARE = TASK_ROWS // 4
 #: Segments of a document that its rows carry, to tell pairs that another segment reports.
 CARRIED = 8
 #: A shingle counts as frequent from this many documents of one piece of a task.
@@ -290,6 +293,21 @@ def _links_to_centres(docs: DataFrame, rows: DataFrame, centre: str, info: DataF
     return _similar_pairs(docs, cut_lineage(near, "star-pairs"), info)
 
 
+def _equal_sets(info: DataFrame) -> DataFrame:
+    """Documents with equal sets: ``doc_id`` and the ``first`` of them."""
+    sets = ["code_a", "code_b", "n"]
+    found = info.where("n > 0 and doc_id is not null").select("doc_id", *sets)
+    repeated = found.groupBy(*sets).agg(F.min("doc_id").alias("first"), F.count("*").alias("times")).where("times > 1")
+    return cut_lineage(found.join(repeated, sets).select("doc_id", "first"), "equal-sets")
+
+
+def _without_copies(docs: DataFrame, equal: DataFrame, info: DataFrame) -> DataFrame:
+    """``docs`` without those whose set an earlier one has; an id with several texts keeps them all."""
+    several = info.groupBy("doc_id").agg(F.count("*").alias("texts")).where("texts > 1")
+    copies = equal.where("doc_id != first").select("doc_id").join(several, "doc_id", "left_anti")
+    return bloom.split_by_keys(docs, "doc_id", cut_lineage(copies, "copies"))[1]
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs``.
 
@@ -301,7 +319,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     docs = buffers.in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     info = cut_lineage(docs.mapInArrow(_describe, _INFO), "shingle-sets")
-    named = docs.where("doc_id is not null")
+    equal = _equal_sets(info)
+    named = _without_copies(docs.where("doc_id is not null"), equal, info)
     indexed = named.mapInArrow(_index(_frequency(info)), "code long, odd int, size int, doc_id long")
     by_code = Window.partitionBy("code")
     shared = cut_lineage(
@@ -315,12 +334,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     # too far apart rule most pairs out before any fingerprint is fetched.
     links = _links_to_centres(docs, shared.where("sized"), "plainest", info)
 
-    copies = info.where("n > 0 and doc_id is not null")
-    sets = ["code_a", "code_b", "n"]
-    repeated = copies.groupBy(*sets).agg(F.count("*").alias("times")).where("times > 1").drop("times")
-    edges = copies.join(repeated, sets).select("doc_id", F.concat_ws(":", F.lit("set"), *sets).alias("attr"))
+    edges = equal.select("doc_id", F.col("first").alias("attr"))
     for side in ("a", "b"):
-        edges = edges.union(links.select(side, F.concat_ws(":", F.lit("id"), "a").alias("attr")))
+        edges = edges.union(links.select(side, F.col("a").alias("attr")))
     edges = cut_lineage(edges, "similarity-edges")
     first = connected_components(edges.select("doc_id"), edges, "doc_id", "attr")
 
@@ -330,34 +346,43 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     component = F.coalesce("component", "doc_id")
     apart = F.min("component").over(by_code) < F.max("component").over(by_code)
 
-    def still_apart(groups: DataFrame) -> DataFrame:
-        # Near copies share many segments.  Segments with the same documents are compared once:
-        # each is named by its members.
-        count = F.count("*").over(by_code)
-        members = F.xxhash64(F.bit_xor(F.xxhash64("doc_id")).over(by_code), count)
-        return (shared.where("n > 2").join(groups, "doc_id", "left")
-                .select("code", "doc_id", "size", component.alias("component"))
-                .withColumn("apart", apart).where("apart")
-                .select(members.alias("code"), "doc_id", "size", "component",
-                        F.ceil(count / BLOCK).cast("int").alias("blocks")).distinct())
+    def still_apart(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        return (rows.join(groups, "doc_id", "left").withColumn("component", component)
+                .withColumn("apart", apart).where("apart").drop("apart"))
+
+    # Near copies share many segments.  Segments with the same documents are compared once:
+    # each is named by its members.
+    count = F.count("*").over(by_code)
+    members = F.xxhash64(F.bit_xor(F.xxhash64("doc_id")).over(by_code), count)
+    segments = cut_lineage(
+        still_apart(shared.where("n > 2").select("code", "doc_id", "size"), first)
+        .select(members.alias("code"), "doc_id", "size", "component",
+                F.ceil(count / BLOCK).cast("int").alias("blocks")).distinct(), "segments-apart")
 
     alike = Window.partitionBy("code", F.floor(F.log("size") / np.log(SIZE_STEP)))
-    centred = (still_apart(first).withColumn("centre", F.min(F.struct("doc_id", "component")).over(alike))
+    centred = (segments.withColumn("centre", F.min(F.struct("doc_id", "component")).over(alike))
                .where("component != centre.component").select("doc_id", F.col("centre.doc_id").alias("centre")))
     first = cut_lineage(_joined(first, _links_to_centres(docs, centred, "centre", info)), "similar-sizes")
 
-    # Third round: those that are apart even so, in blocks.
+    # Third round: those that are apart even so, in blocks.  Segments of one passage have mostly
+    # the same documents; where their first one is the same they go to the same task, so that
+    # the fingerprints of a document travel to few tasks.
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     blocks = cut_lineage(
-        still_apart(first).withColumn("block", block)
+        still_apart(segments.drop("component"), first)
+        .withColumn("start", F.min("doc_id").over(by_code)).withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("code", "doc_id", "component", F.least("block", "other").alias("low"),
+        .select("code", "doc_id", "component", "start", F.least("block", "other").alias("low"),
                 F.greatest("block", "other").alias("high"), "block"), "blocks")
     least = blocks.groupBy("doc_id").agg(F.slice(F.array_sort(F.collect_set("code")), 1, CARRIED).alias("least"))
     tasks = max(1, blocks.count() // TASK_ROWS)
-    task = F.pmod(F.xxhash64("code", "low", "high"), F.lit(tasks))
+    shares = cut_lineage(blocks.groupBy("start").agg(F.ceil(F.count("*") / SHARE).alias("shares"))
+                         .where("shares > 1"), "block-shares")
+    share = F.pmod(F.xxhash64("code", "low", "high"), F.coalesce("shares", F.lit(1)))
+    task = F.pmod(F.xxhash64("start", share), F.lit(tasks))
     prints = info.where("doc_id is not null").select("doc_id", "n", "print", "wide")
-    pairs = (blocks.join(prints.join(least, "doc_id"), "doc_id").groupBy(task.alias("task"))
+    pairs = (blocks.join(F.broadcast(shares), "start", "left")  # one row for SHARE blocks at most
+             .join(prints.join(least, "doc_id"), "doc_id").groupBy(task.alias("task"))
              .applyInArrow(_block_pairs, _PAIR).distinct())
     more = _similar_pairs(docs, cut_lineage(pairs, "block-pairs"), info)
     groups = _joined(first, more)

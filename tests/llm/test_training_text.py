@@ -98,6 +98,22 @@ def test_similar_groups_of_many_edited_copies(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(group))
 
 
+def test_only_the_first_of_equal_documents_is_compared(spark, monkeypatch):
+    """Made-up copies in several partitions; one id has a copy and an edited text of another group."""
+    bases = [words(s, 60) for s in (31, 32, 33)]
+    made = [(k, bases[k % 3]) for k in range(30)] + [(40, bases[0]), (40, bases[1] + " more")]
+    compared, compare = set(), similar._links_to_centres
+
+    def watch(docs, rows, centre, info):
+        compared.update(x for r in rows.select("doc_id", centre).collect() for x in r)
+        return compare(docs, rows, centre, info)
+
+    monkeypatch.setattr(similar, "_links_to_centres", watch)
+    rows = similar.similar_groups(spark.createDataFrame(made, "doc_id long, text string").repartition(4)).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in rows} == {(k, 2 if k % 3 == 2 else 0) for k in range(30)} | {(40, 0)}
+    assert {1, 40} <= compared <= {0, 1, 2, 40}
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs TOKENIZER_DIR")
 def test_merge_replay_equals_the_reference_encoder(docs, texts, empty):
     import tiktoken
