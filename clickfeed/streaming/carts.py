Cart reminders: group hits into sessions instead of joining them to themselves

Symptom: cart_reminder_stream spent most of its CPU time on reading and deduplicating the same hits twice and on the state of a join.
Evidence: on 1.47 M hits (25 MB) it read 2.98 M rows and took 435 JVM and 49 GC seconds per input GB, in two scans, two deduplications and a stream-stream join.
Fix: a cart is left behind when it is the last hit of a session, so one session window per visitor replaces the join. The state has another layout: start with a new checkpoint.
Effect: at 1 GB of input CPU 950 -> 573 s, shuffle 0.32 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.16 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 0 -> 34 MB; at 6 GB of input CPU 1810 -> 1163 s, shuffle 1.74 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 0.98 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 0 -> 36 MB.

@@ -26,26 +26,24 @@ def start_cart_reminders(spark: SparkSession, source: str, out: str, checkpoint:
                          available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Append a reminder for each cart hit that no cart or purchase hit of its visitor follows in time.
 
-    Cart hits are joined to the hits that may follow them.  One without a match is appended
-    once, when no such hit can come any more: hits later than ``lateness`` are ignored.  Copies
-    of a hit count once.  State holds only hits of the last ``patience`` plus ``lateness``.
+    Such hits of a visitor form a session while the next one comes within ``patience``, so only
+    the last hit of a session can be a cart left behind.  A session is appended once, when no hit
+    can join it any more: hits later than ``lateness`` are ignored.  Copies of a hit count once.
+    State holds only hits of the last ``patience`` plus ``lateness``.
     """
     hits = (hit_stream(spark, source, "parquet", max_files)
-            .select("hit_id", F.struct("ip", "user_agent").alias("visitor"), "product_list",
-                    event_time("hit_time_gmt").alias("at"), holds_code("event_list", PURCHASE).alias("buys"),
-                    holds_code("event_list", CART_ADD).alias("carts"))
+            .select("hit_id", "ip", "user_agent", "product_list", event_time("hit_time_gmt").alias("at"),
+                    holds_code("event_list", PURCHASE).alias("buys"), holds_code("event_list", CART_ADD).alias("carts"))
             .where("at is not null").withWatermark("at", f"{lateness} seconds")
             # Every hit moves the clock on.  A filter without the time would run before the watermark.
             .where(F.when(F.col("buys") | F.col("carts"), F.col("at")).isNotNull())
             .dropDuplicatesWithinWatermark(["hit_id"]))
-    carts = hits.where("not buys").select("hit_id", "visitor", "product_list", F.col("at").alias("cart_time"))
-    after = hits.select(F.col("hit_id").alias("next_id"), F.col("visitor").alias("next_visitor"),
-                        F.col("at").alias("next_time"))
-    follows = ((F.col("visitor") == F.col("next_visitor")) & (F.col("next_time") >= F.col("cart_time"))
-               & (F.col("next_time") <= F.col("cart_time") + F.expr(f"interval {patience} seconds"))
-               & ((F.col("next_time") > F.col("cart_time")) | (F.col("next_id") > F.col("hit_id"))))
-    left = carts.join(after, follows, "left_outer").where("next_id is null")
-    return append_files(left.select("hit_id", "visitor.*", "cart_time", "product_list"), out, checkpoint, available_now)
+    # Times are whole seconds: with half a second more, a hit just at the end of the patience still follows.
+    session = F.session_window("at", f"{patience} seconds 500 milliseconds")
+    last = F.max(F.struct(F.col("at").alias("cart_time"), "hit_id", "buys", "product_list")).alias("last")
+    left = hits.groupBy("ip", "user_agent", session).agg(last).where("not last.buys")
+    return append_files(left.select("last.hit_id", "ip", "user_agent", "last.cart_time", "last.product_list"),
+                        out, checkpoint, available_now)
 
 
 def reminders(spark: SparkSession, out: str) -> DataFrame:

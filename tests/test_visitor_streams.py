@@ -43,6 +43,26 @@ def test_reminders_wait_for_late_hits(spark, scratch_dir):
     assert sorted(r.hit_id for r in carts.reminders(spark, out).collect()) == [0, 4, 7, 8, 11]
 
 
+def test_reminders_read_hits_once_and_ignore_late_ones(spark, scratch_dir):
+    # Made-up hits: (seconds, address, events).  Each list arrives on its own.
+    batches = [[(50_000, None, "12"), (50_000, "a", "12"), (51_800, "a", "12"), (50_000, "b", "12"), (100_000, "z", None)],
+               [(100_001, "z", None)],
+               # Too late: a cart hit that would be left behind, and a purchase after a reminder.
+               [(77_000, "c", "12"), (50_100, "b", "1"), (78_500, "d", "12"), (200_000, "z", None)]]
+    ids = iter(range(100))
+    tables = [pd.DataFrame([{"hit_id": next(ids), **dict.fromkeys(HIT_COLUMNS), "hit_time_gmt": str(t), "ip": ip, "event_list": e}
+                            for t, ip, e in rows]).astype(dict.fromkeys(HIT_COLUMNS, "string[pyarrow]")) for rows in batches]
+    source, out, checkpoint = (f"{scratch_dir}/{n}" for n in ("source", "out", "checkpoint"))
+    read = 0
+    for i, table in enumerate(tables):
+        drop_in(source, [table], i)
+        query = carts.start_cart_reminders(spark, source, out, checkpoint)
+        drain(query)
+        read += sum(p.numInputRows for p in query.recentProgress)
+    assert sorted(r.hit_id for r in carts.reminders(spark, out).collect()) == [0, 2, 3, 8]
+    assert read == sum(map(len, tables))
+
+
 def test_reminders_across_restart_equal_one_run(spark, data_root, scratch_dir):
     path = f"{data_root}/sf0.01/browse_hits.parquet"
     source, out, checkpoint = (f"{scratch_dir}/{n}" for n in ("source", "out", "checkpoint"))
