Quarantine: shuffle only hits whose id comes again

Symptom: hit_quarantine shuffled every whole hit to drop the few that were delivered twice.
Evidence: on 2.02 M hits (48 MB) it shuffled 281 MB and took 661 JVM seconds per input GB, mostly to sort and move hits that come once.
Fix: a first pass shuffles the ids alone and marks those that come again in a table of at most 262,144 words, which is broadcast; only hits with a marked id are shuffled whole. The file is read three times, once for its ids alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 744 -> 507 s, shuffle 2.88 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.01 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 772 -> 202 MB; at 6 GB of input CPU 2474 -> 2071 s, shuffle 17.25 -> 2.12 GB, spill 9.63 -> 1.01 GB, read 2.91 -> 6.04 GB, longest task 34 -> 40 s, peak JVM execution memory of a task 1443 -> 739 MB; with hot keys, at 1 GB of input CPU 666 -> 510 s, shuffle 2.85 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.98 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 805 -> 202 MB.

@@ -7,6 +7,11 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickfeed.session import cut_lineage
+
+#: Cells that ``drop_repeats`` hashes repeated keys to, 64 to a word: at most 262,144 words are broadcast.
+REPEAT_CELLS = 1 << 24
+
 
 def select_existing(df: DataFrame, names: list[str]) -> DataFrame:
     """Keep the listed columns that exist, in list order; absent names are ignored."""
@@ -73,6 +78,24 @@ def latest_by_key(df: DataFrame, key: str, order: list) -> DataFrame:
                          for c in df.columns])
 
 
+def drop_repeats(df: DataFrame, key: str) -> DataFrame:
+    """One row for each value of ``key``, null being a value, where few rows come again.
+
+    A first pass shuffles the keys alone and marks the cells of those that come again.  Rows in
+    no marked cell are the only ones of their key and stay where they are; just the others are
+    shuffled.  The broadcast marks are bounded: the more keys come again, the more rows share a
+    marked cell by chance and are shuffled too, with the same result.
+    """
+    cell = F.pmod(F.xxhash64(key), F.lit(REPEAT_CELLS))
+    again = df.groupBy(key).count().where("count > 1").select(cell.alias("_cell"))
+    words = cut_lineage(again.groupBy(F.expr("_cell div 64").alias("_word"))
+                        .agg(F.expr("bit_or(shiftleft(1L, int(_cell % 64)))").alias("_bits")), "repeated-keys")
+    marked = (df.withColumn("_cell", cell).join(F.broadcast(words), F.expr("_cell div 64 = _word"), "left")
+              .withColumn("_again", F.expr("coalesce(getbit(_bits, int(_cell % 64)) = 1, false)")))
+    single, repeated = (marked.where(c).select(*[F.col(f"`{n}`") for n in df.columns]) for c in ("not _again", "_again"))
+    return single.unionByName(repeated.dropDuplicates([key]))
+
+
 def head_rows(df: DataFrame, order: list, n: int) -> DataFrame:
     """The first ``n`` rows in ``order`` (a top-n; only n rows per task are kept)."""
     return df.orderBy(*order).limit(n)

@@ -12,6 +12,7 @@ from clickfeed.functions.clickstream import (
     purchase_tokens, referrer_domain, revenue_amount, search_keyword, split_list, trim_ws,
 )
 from clickfeed.operators.ordering import prior_max
+from clickfeed.operators.shaping import drop_repeats
 from clickfeed.operators.sketches import misra_gries
 from clickfeed.session import cut_lineage, run_dir, spread
 from clickfeed.sources.files import read_hits
@@ -260,7 +261,7 @@ def read_quarantine(spark: SparkSession, out_dir: str, hits_schema) -> DataFrame
 
 def hit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine failing hits (each distinct hit once) and return them with reasons."""
-    hits = hit_table(spark, data_dir).dropDuplicates(["hit_id"])
+    hits = drop_repeats(hit_table(spark, data_dir), "hit_id")
     out = run_dir(spark, "hit_quarantine")
     write_quarantine(hits, out)
     return read_quarantine(spark, out, tag_quarantine(hits).schema).select("hit_id", "reasons")

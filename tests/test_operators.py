@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from clickfeed.operators import shaping
 from clickfeed.operators.components import connected_components
 from clickfeed.operators.itemsets import frequent_itemsets
 from clickfeed.operators.sessions import assign_visits, summarize_visits
@@ -148,3 +149,15 @@ def test_insert_new_keys_is_idempotent(spark, scratch_dir):
     assert insert_new_keys(spark, path, df, "order_id") == 5
     assert insert_new_keys(spark, path, df, "order_id") == 0
     assert sorted(r.order_id for r in spark.read.parquet(path).collect()) == list(range(10))
+
+
+@pytest.mark.parametrize("cells", [shaping.REPEAT_CELLS, 64, 1])
+def test_repeats_leave_one_row_of_each_key(spark, monkeypatch, cells):
+    """Also with so few cells that keys share them."""
+    monkeypatch.setattr(shaping, "REPEAT_CELLS", cells)
+    rows = [(k, None if k % 7 == 0 else f" {k} ", "") for k in range(-50, 150)] + [(None, None, "x")]
+    df = spark.createDataFrame(rows + rows[::5] + rows[:3] * 40 + rows[-1:], "id long, `a.b` string, c string")
+    kept = shaping.drop_repeats(df, "id")
+    assert kept.schema == df.schema
+    assert Counter(map(tuple, kept.collect())) == Counter(rows)
+    assert shaping.drop_repeats(df.limit(0), "id").collect() == []

@@ -40,6 +40,19 @@ def test_revenue_by_domain_shuffles_twice_and_reads_four_columns(spark, small):
         ["event_list", "hit_id", "product_list", "referrer"]
 
 
+def shuffles_only_repeated_hits(hits) -> bool:
+    """Whether the first part of a union, the hits that come once, is not shuffled."""
+    parts = re.search(r"Union\n(\s*:-.*?\n)(\s*\+-.*)", plan(hits), re.S)
+    return bool(parts) and "hashpartitioning" not in parts[1] and "hashpartitioning" in parts[2]
+
+
+def test_quarantine_shuffles_only_repeated_hits(spark, small, monkeypatch):
+    written, write = [], clickstream.write_quarantine
+    monkeypatch.setattr(clickstream, "write_quarantine", lambda hits, out: written.append(hits) or write(hits, out))
+    clickstream.hit_quarantine(spark, small)
+    assert shuffles_only_repeated_hits(written[0])
+
+
 @pytest.mark.parametrize("job", [visits.visit_sessions, visits.first_touch_referrals,
                                  visits.conversion_funnel, visits.repeat_buyers])
 def test_visit_reports_scan_hits_once(spark, small, job):
