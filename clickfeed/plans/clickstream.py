Hit deduplication: shuffle only hits whose id comes again

Symptom: hit_dedup shuffled every whole hit to drop the few that were delivered twice.
Evidence: on 2.02 M hits (48 MB) it shuffled 281 MB and took 606 JVM seconds per input GB; 2.00 M of these hits come once or keep one copy anyway.
Fix: as in hit_quarantine, a first pass finds the ids that come again, and only their hits are shuffled whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 644 -> 375 s, shuffle 2.88 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 1.00 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 772 -> 202 MB; at 6 GB of input CPU 2577 -> 1669 s, shuffle 17.25 -> 2.12 GB, spill 9.85 -> 1.01 GB, read 2.87 -> 6.00 GB, longest task 51 -> 23 s, peak JVM execution memory of a task 1376 -> 739 MB; with hot keys, at 1 GB of input CPU 492 -> 352 s, shuffle 2.85 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.97 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 805 -> 202 MB.

@@ -215,7 +215,7 @@ def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 def hit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit once: redelivered copies (same hit_id, same content) removed."""
-    return hit_table(spark, data_dir).dropDuplicates(["hit_id"])
+    return drop_repeats(hit_table(spark, data_dir), "hit_id")
 
 
 # Quarantine reasons, listed in ascending order so the reason arrays come out sorted.

@@ -53,6 +53,10 @@ def test_quarantine_shuffles_only_repeated_hits(spark, small, monkeypatch):
     assert shuffles_only_repeated_hits(written[0])
 
 
+def test_dedup_shuffles_only_repeated_hits(spark, small):
+    assert shuffles_only_repeated_hits(clickstream.hit_dedup(spark, small))
+
+
 @pytest.mark.parametrize("job", [visits.visit_sessions, visits.first_touch_referrals,
                                  visits.conversion_funnel, visits.repeat_buyers])
 def test_visit_reports_scan_hits_once(spark, small, job):
