Quarantine: write both tables without sorting the hits

Symptom: since its hits are no longer shuffled, hit_quarantine sorted each whole file split by table before writing, and spilled more than before on large files.
Evidence: on 20.2 M hits (466 MB, splits of up to 128 MB) it spilled 2246 MB (1054 MB when it still shuffled all hits), with 916 MB in the largest task (906 MB).
Fix: let a task keep a file open for each of the two tables during this write; Spark then has no need to sort. The session's setting is put back afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 744 -> 507 s, shuffle 2.88 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.01 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 772 -> 202 MB; at 6 GB of input CPU 2474 -> 2071 s, shuffle 17.25 -> 2.12 GB, spill 9.63 -> 1.01 GB, read 2.91 -> 6.04 GB, longest task 34 -> 40 s, peak JVM execution memory of a task 1443 -> 739 MB; with hot keys, at 1 GB of input CPU 666 -> 510 s, shuffle 2.85 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.98 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 805 -> 202 MB.

@@ -249,7 +249,14 @@ def write_quarantine(hits: DataFrame, out_dir: str) -> tuple[str, str]:
     Returns the folders of the clean table and of the quarantine table (a folder is
     absent when no hit belongs to it).
     """
-    tag_quarantine(hits).write.partitionBy("table").parquet(out_dir)
+    # A task that may open more files than the two tables need does not sort its hits by table.
+    conf, setting = hits.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, 3)
+    try:
+        tag_quarantine(hits).write.partitionBy("table").parquet(out_dir)
+    finally:
+        conf.set(setting, before)
     return f"{out_dir}/table=clean", f"{out_dir}/table=quarantine"
 
 

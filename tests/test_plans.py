@@ -53,6 +53,17 @@ def test_quarantine_shuffles_only_repeated_hits(spark, small, monkeypatch):
     assert shuffles_only_repeated_hits(written[0])
 
 
+def test_quarantine_opens_both_tables_at_once(spark, small, monkeypatch, scratch_dir):
+    """Spark sorts when a task has as many files open as it may; the session keeps its own setting."""
+    setting, tag, seen = "spark.sql.maxConcurrentOutputFileWriters", clickstream.tag_quarantine, []
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(clickstream, "tag_quarantine", lambda hits: seen.append(spark.conf.get(setting)) or tag(hits))
+    hits = clickstream.hit_table(spark, small)
+    tables = clickstream.write_quarantine(hits, f"{scratch_dir}/out")
+    assert int(seen[0]) > 2 and spark.conf.get(setting) == before
+    assert sum(spark.read.parquet(t).count() for t in tables) == hits.count()
+
+
 def test_dedup_shuffles_only_repeated_hits(spark, small):
     assert shuffles_only_repeated_hits(clickstream.hit_dedup(spark, small))
 
